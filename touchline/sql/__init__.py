@@ -1,0 +1,18 @@
+"""DuckDB statements that state what each query returns, one ``<query>.sql`` file per query.
+
+They run over the same tables registered as views under their names and serve as independent
+checks of the Spark jobs.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def statements() -> dict[str, str]:
+    folder = resources.files(__package__)
+    return {
+        p.name.removesuffix(".sql"): p.read_text(encoding="utf-8")
+        for p in folder.iterdir()
+        if p.name.endswith(".sql")
+    }
