@@ -56,7 +56,7 @@ def _text(n: Column) -> Column:
 def _utc_value(n: Column) -> Column:
     text = _text(n)
     local = F.regexp_replace(text, r"(Z|[+-]00:?00)$", "")
-    return F.try_to_timestamp(local, F.lit("yyyy-MM-dd'T'HH:mm[:ss][.SSSSSS]")).cast("timestamp_ntz")
+    return local.try_cast("timestamp_ntz")
 
 
 def violation(field: Field, n: Column) -> Column:

@@ -34,7 +34,7 @@ FORM_COLUMNS = [
     "form_goal_difference",
 ]
 SCORER_COLUMNS = [
-    F.col("goals_rank").alias("rank"),
+    "goals_rank AS rank",
     "player_name",
     "team_name",
     "goals",
@@ -102,7 +102,7 @@ def _scorer_order() -> list[Column]:
 
 def top_scorers(players: DataFrame, n: int = TOP_SCORERS) -> DataFrame:
     """The ``n`` leading scorers by goals."""
-    return players.orderBy(*_scorer_order()).limit(n).select(*SCORER_COLUMNS)
+    return players.orderBy(*_scorer_order()).limit(n).selectExpr(*SCORER_COLUMNS)
 
 
 def scoped_top_scorers(players: DataFrame, n: int = TOP_SCORERS) -> DataFrame:
@@ -112,7 +112,7 @@ def scoped_top_scorers(players: DataFrame, n: int = TOP_SCORERS) -> DataFrame:
         players.withColumn("_place", F.row_number().over(w))
         .filter(F.col("_place") <= n)
         .orderBy(*SCOPE, "_place")
-        .select(*SCOPE, *SCORER_COLUMNS)
+        .selectExpr(*SCOPE, *SCORER_COLUMNS)
     )
 
 
