@@ -45,52 +45,50 @@ def is_json_null(n: Column) -> Column:
     return F.is_variant_null(n)
 
 
-def _is_integer(n: Column, sql_type: str) -> Column:
-    return (F.schema_of_variant(n) == F.lit("BIGINT")) & F.try_variant_get(n, "$", sql_type).isNotNull()
+def json_type(n: Column) -> Column:
+    """Spark's name for the JSON type of a variant value: BIGINT, STRING, DECIMAL(p,s), VOID..."""
+    return F.schema_of_variant(n)
 
 
-def _text(n: Column) -> Column:
+def text_of(n: Column) -> Column:
     return F.try_variant_get(n, "$", "string")
 
 
-def _utc_value(n: Column) -> Column:
-    text = _text(n)
+def _utc_value(text: Column) -> Column:
     local = F.regexp_replace(text, r"(Z|[+-]00:?00)$", "")
     return local.try_cast("timestamp_ntz")
 
 
-def violation(field: Field, n: Column) -> Column:
+def value(field: Field, n: Column, text: Column | None = None) -> Column:
+    """The typed value of a field; NULL for an absent key or JSON null (0 for absent counts)."""
+    if field.kind == "utc":
+        return _utc_value(text_of(n) if text is None else text)
+    if field.absent_is_zero:
+        return count_value(n, field.sql_type)
+    return F.try_variant_get(n, "$", field.sql_type)
+
+
+def violation(field: Field, n: Column, jtype: Column, text: Column, typed: Column) -> Column:
     """The reason code this field gives, or NULL when it passes.
 
-    Codes are 'absent:P', 'null:P', 'type:P' and 'length:P' for the field's path P.
+    ``jtype``, ``text`` and ``typed`` are the field's JSON type, text and typed value, computed
+    once beforehand. Codes are 'absent:P', 'null:P', 'type:P' and 'length:P' for path P.
     """
-    absent = n.isNull()
-    null = is_json_null(n)
-    is_string = F.schema_of_variant(n) == F.lit("STRING")
+    is_string = jtype == F.lit("STRING")
     if field.kind == "int":
-        wrong_type = ~_is_integer(n, field.sql_type)
+        wrong_type = ~((jtype == F.lit("BIGINT")) & typed.isNotNull())
     elif field.kind == "str":
         wrong_type = ~is_string
     else:
-        text = _text(n)
-        wrong_type = ~is_string | ~text.rlike(UTC_TIMESTAMP_PATTERN) | _utc_value(n).isNull()
-    code = F.when(absent, F.lit(f"absent:{field.path}") if field.required else F.lit(None))
-    code = code.when(null, F.lit(None) if field.nullable else F.lit(f"null:{field.path}"))
+        wrong_type = ~is_string | ~text.rlike(UTC_TIMESTAMP_PATTERN) | typed.isNull()
+    code = F.when(n.isNull(), F.lit(f"absent:{field.path}") if field.required else F.lit(None))
+    code = code.when(jtype == F.lit("VOID"), F.lit(None) if field.nullable else F.lit(f"null:{field.path}"))
     code = code.when(wrong_type, F.lit(f"type:{field.path}"))
     if field.limit is not None:
-        code = code.when(F.char_length(_text(n)) > field.limit, F.lit(f"length:{field.path}"))
+        code = code.when(F.char_length(text) > field.limit, F.lit(f"length:{field.path}"))
     return code
 
 
-def value(field: Field, n: Column) -> Column:
-    """The typed value of a field that passed ``violation``; NULL for an absent key or JSON null."""
-    if field.kind == "utc":
-        return _utc_value(n)
-    if field.absent_is_zero:
-        return count_value(n, field.sql_type)
-    return F.try_variant_get(n, "$", field.sql_type)
-
-
 def count_value(n: Column, sql_type: str = "int") -> Column:
     """A count that is 0 when the key is absent and NULL when it holds JSON null."""
     return F.when(n.isNull(), F.lit(0).cast(sql_type)).otherwise(F.try_variant_get(n, "$", sql_type))

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.json import Field, node, reasons, value, violation
+from touchline.functions.json import Field, json_type, node, reasons, text_of, value, violation
 
 META = ["competition", "season", "batch_id", "fetched_at", "landed_at", "pos"]
 
@@ -93,11 +93,31 @@ def checked_records(feed: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """
     parsed = spread(feed).select(*META, F.try_parse_json("record").alias("_v"))
     nodes = parsed.select(*META, *[node(F.col("_v"), f.path).alias(f"_n{i}") for i, f in enumerate(fields)])
-    return nodes.select(
+    # Each field's JSON type, text and typed value are computed once here, in a projection
+    # (where Spark shares repeated subexpressions), and only read by the checks below.
+    parts = []
+    for i, f in enumerate(fields):
+        n = F.col(f"_n{i}")
+        parts += [n, json_type(n).alias(f"_j{i}"), text_of(n).alias(f"_s{i}")]
+    parts_df = nodes.select(*META, *parts)
+    typed = parts_df.select(
         *META,
-        reasons([violation(f, F.col(f"_n{i}")) for i, f in enumerate(fields)]).alias("reasons"),
-        *[value(f, F.col(f"_n{i}")).alias(f.column) for i, f in enumerate(fields)],
+        *[c for i in range(len(fields)) for c in (f"_n{i}", f"_j{i}", f"_s{i}")],
+        *[value(f, F.col(f"_n{i}"), F.col(f"_s{i}")).alias(f"_t{i}") for i, f in enumerate(fields)],
     )
+    checks = F.struct(
+        reasons(
+            [
+                violation(f, F.col(f"_n{i}"), F.col(f"_j{i}"), F.col(f"_s{i}"), F.col(f"_t{i}"))
+                for i, f in enumerate(fields)
+            ]
+        ).alias("reasons"),
+        *[F.col(f"_t{i}").alias(f.column) for i, f in enumerate(fields)],
+    )
+    # Emitted through a one-element generator: a later filter on the reasons cannot be pushed
+    # below it, where it would inline the parse into the filter and parse each record again
+    # for every path it tests.
+    return typed.select(*META, F.inline(F.array(checks)))
 
 
 def counted_scorers(feed: DataFrame, limit: int = SCORER_POSITIONS_COUNTED) -> DataFrame:
