@@ -20,24 +20,50 @@ def _spec(column: str, descending: bool):
     return c.desc_nulls_first() if descending else c.asc_nulls_last()
 
 
-def competition_rank(
+def rank_table(
     df: DataFrame,
     order: Sequence[tuple[str, bool]],
     name: str,
     partition_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Add ``name``: 1 + rows sorting strictly before each row within its partition.
+    """One row per distinct (partition, sort key) of ``df`` with its rank in column ``name``.
 
-    ``order`` is a list of ``(column, descending)``; ties share a rank and gaps follow.
+    The columns are ``_rk_0 .. _rk_n`` for the partition and sort columns, then ``name``.
     """
     keys = list(partition_by) + [c for c, _ in order]
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows_at_key"))
     ahead = Window.partitionBy(*partition_by).orderBy(*[_spec(c, d) for c, d in order]).rowsBetween(
         Window.unboundedPreceding, -1
     )
-    ranks = counts.select(
+    return counts.select(
         *[F.col(k).alias(f"_rk_{i}") for i, k in enumerate(keys)],
         (F.coalesce(F.sum("_rows_at_key").over(ahead), F.lit(0)) + 1).cast("bigint").alias(name),
     )
-    cond = [df[k].eqNullSafe(ranks[f"_rk_{i}"]) for i, k in enumerate(keys)]
-    return df.join(ranks, cond, "inner").drop(*[f"_rk_{i}" for i in range(len(keys))])
+
+
+def competition_ranks(df: DataFrame, ranks: Sequence[tuple[Sequence[tuple[str, bool]], str, Sequence[str]]]) -> DataFrame:
+    """Add several ranks, each ``(order, name, partition_by)``, all counted on ``df`` itself.
+
+    Every rank table is built from ``df`` (not from the result of an earlier join), so the
+    plan holds one small aggregation per rank and one null-safe join each.
+    """
+    out = df
+    for order, name, partition_by in ranks:
+        keys = list(partition_by) + [c for c, _ in order]
+        table = rank_table(df, order, name, partition_by)
+        cond = [out[k].eqNullSafe(table[f"_rk_{i}"]) for i, k in enumerate(keys)]
+        out = out.join(table, cond, "inner").drop(*[f"_rk_{i}" for i in range(len(keys))])
+    return out
+
+
+def competition_rank(
+    df: DataFrame,
+    order: Sequence[tuple[str, bool]],
+    name: str,
+    partition_by: Sequence[str] = (),
+) -> DataFrame:
+    """Add ``name``: 1 + rows sorting strictly before each row within its partition.
+
+    ``order`` is a list of ``(column, descending)``; ties share a rank and gaps follow.
+    """
+    return competition_ranks(df, [(order, name, partition_by)])

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.numeric import exact_ratio
-from touchline.functions.ranking import competition_rank
+from touchline.functions.ranking import competition_rank, competition_ranks
 from touchline.functions.text import collated, sorts_before
 
 SCOPE = ("competition", "season")
@@ -161,11 +161,38 @@ def fct_player_performance(stg_scorers: DataFrame, stg_teams: DataFrame, scope:
 
     ``stg_scorers`` must carry competition and season when ``scope`` is set.
     """
+    part = _scope(scope)
+    players = stg_scorers.select(
+        *part,
+        "player_id",
+        "player_name",
+        "nationality",
+        "team_id",
+        "team_name",
+        "goals",
+        "assists",
+        "penalties",
+        "non_penalty_goals",
+        "goal_contributions",
+        exact_ratio(F.col("penalties"), F.col("goals"), 1, percent=True).alias("penalty_pct"),
+    )
+    # Ranks are counted on the scorer rows; the team lookup (team_id is the teams' key, so it
+    # adds no rows) is joined afterwards.
+    ranked = competition_ranks(
+        players,
+        [
+            ([("goals", True)], "goals_rank", part),
+            ([("assists", True)], "assists_rank", part),
+            ([("goal_contributions", True)], "contributions_rank", part),
+            ([("goals", True)], "team_goals_rank", part + ["team_id"]),
+        ],
+    )
     teams = stg_teams.select(
         F.col("team_id").alias("_t_team_id"), F.col("short_name").alias("team_short_name"), "venue"
     )
-    players = stg_scorers.join(teams, stg_scorers["team_id"] == teams["_t_team_id"], "left").select(
-        *_scope(scope),
+    joined = ranked.join(teams, ranked["team_id"] == teams["_t_team_id"], "left")
+    return joined.select(
+        *part,
         "player_id",
         "player_name",
         "nationality",
@@ -178,14 +205,12 @@ def fct_player_performance(stg_scorers: DataFrame, stg_teams: DataFrame, scope:
         "penalties",
         "non_penalty_goals",
         "goal_contributions",
-        exact_ratio(F.col("penalties"), F.col("goals"), 1, percent=True).alias("penalty_pct"),
+        "penalty_pct",
+        "goals_rank",
+        "assists_rank",
+        "contributions_rank",
+        "team_goals_rank",
     )
-    part = _scope(scope)
-    players = competition_rank(players, [("goals", True)], "goals_rank", part)
-    players = competition_rank(players, [("assists", True)], "assists_rank", part)
-    players = competition_rank(players, [("goal_contributions", True)], "contributions_rank", part)
-    players = competition_rank(players, [("goals", True)], "team_goals_rank", part + ["team_id"])
-    return players
 
 
 def fct_form_table(stg_matches: DataFrame, n: int = FORM_MATCHES, scope: bool = False) -> DataFrame:
