@@ -38,9 +38,14 @@ def empty(spark, schema: StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def fold_matches(stored: DataFrame, checked: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(new raw_matches, refused batches) from checked match records."""
-    rejected = feeds.rejected_batches(checked)
+def fold_matches(
+    stored: DataFrame, checked: DataFrame, rejected: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """(new raw_matches, refused batches) from checked match records.
+
+    ``rejected`` overrides the refused batches when ``checked`` holds only part of them.
+    """
+    rejected = feeds.rejected_batches(checked) if rejected is None else rejected
     accepted = feeds.accepted_records(checked, feeds.MATCH_FIELDS, rejected)
     table = keyed_upsert(
         stored, accepted, ["match_id"], MATCH_KEPT, MATCH_OVERWRITTEN, FETCH_ORDER, RAW_MATCHES.fieldNames()
@@ -48,9 +53,11 @@ def fold_matches(stored: DataFrame, checked: DataFrame) -> tuple[DataFrame, Data
     return table, rejected
 
 
-def fold_scorers(stored: DataFrame, checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+def fold_scorers(
+    stored: DataFrame, checked: DataFrame, rejected: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """(new raw_scorers, refused batches) from checked, counted scorer records."""
-    rejected = feeds.rejected_batches(checked)
+    rejected = feeds.rejected_batches(checked) if rejected is None else rejected
     accepted = feeds.accepted_records(checked, feeds.SCORER_FIELDS, rejected).withColumn(
         "id", surrogate_id("competition", "season", "player_id")
     )
@@ -66,9 +73,11 @@ def fold_scorers(stored: DataFrame, checked: DataFrame) -> tuple[DataFrame, Data
     return table, rejected
 
 
-def fold_teams(stored: DataFrame, checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+def fold_teams(
+    stored: DataFrame, checked: DataFrame, rejected: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """(new raw_teams, refused batches) from checked team records of all competitions."""
-    rejected = feeds.rejected_batches(checked)
+    rejected = feeds.rejected_batches(checked) if rejected is None else rejected
     accepted = feeds.accepted_records(checked, feeds.TEAM_FIELDS, rejected)
     table = keyed_upsert(
         stored, accepted, ["team_id"], TEAM_KEPT, TEAM_OVERWRITTEN, FETCH_ORDER, RAW_TEAMS.fieldNames()

@@ -8,6 +8,7 @@ scan as pushed filters.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchline.schemas import FEED_SCHEMA, RAW_SCHEMAS
 
@@ -23,9 +24,20 @@ def table_path(folder: str, table: str) -> str:
     return f"{folder.rstrip('/')}/{table}.parquet"
 
 
-def read_feed(spark: SparkSession, folder: str, feed: str) -> DataFrame:
-    """A landing feed (match_feed, standings_feed, scorer_feed or team_feed)."""
-    return spark.read.schema(FEED_SCHEMA).parquet(table_path(folder, feed))
+def read_feed(
+    spark: SparkSession, folder: str, feed: str, competition: str | None = None, season: int | None = None
+) -> DataFrame:
+    """A landing feed (match_feed, standings_feed, scorer_feed or team_feed).
+
+    ``competition`` and ``season`` narrow the scan; the filters are pushed into the Parquet
+    reader, so only matching row groups (or partitions, for a partitioned landing) are read.
+    """
+    df = spark.read.schema(FEED_SCHEMA).parquet(table_path(folder, feed))
+    if competition is not None:
+        df = df.filter(F.col("competition") == competition)
+    if season is not None:
+        df = df.filter(F.col("season") == season)
+    return df
 
 
 def read_raw(spark: SparkSession, folder: str, table: str) -> DataFrame:

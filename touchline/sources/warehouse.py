@@ -66,6 +66,13 @@ class Warehouse:
         commit.coalesce(1).write.mode("append").parquet(self._commits_path)
         return self.spark.read.parquet(path)
 
+    def register(self, *names: str) -> None:
+        """Publish the current version of each table as a temporary view for ``spark.sql``."""
+        for name in names:
+            df = self.table(name)
+            if df is not None:
+                df.createOrReplaceTempView(name)
+
     def create_if_absent(self, name: str, initial: DataFrame) -> DataFrame:
         """The current version of ``name``, first writing ``initial`` when there is none."""
         current = self.table(name)

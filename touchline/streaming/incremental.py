@@ -1,13 +1,21 @@
 """Keep raw tables current by reading landed feeds as a stream.
 
-Each micro-batch appends its landed rows to a history folder in the warehouse and then refolds
-the raw table from the table as it stood before the stream began plus the whole history, using
-the same fold as the batch ingest. The result is therefore independent of how the rows were cut
-into micro-batches, of landing order (rows apply in fetch order), of replays (a replayed
-micro-batch only appends copies, which cannot change a fold) and of restarts from the
-checkpoint. A batch whose records span micro-batches is refused whole as soon as any of its
-records is invalid, and the quarantine table is rewritten from history so each batch appears
-once. ``ingested_at`` comes from the data, never the wall clock.
+The stream reads landed feed files in landing order, in micro-batches of any size, and survives
+stops and restarts through its checkpoint. Its result always equals the batch ingest over the
+table as it stood before the stream began plus every row landed since, whatever the cut into
+micro-batches, the landing order (rows apply in fetch order), replays (a replayed micro-batch
+only adds copies, which cannot change a fold) or restarts. ``ingested_at`` comes from the data,
+never the wall clock.
+
+Matches, scorers and teams are refused per record, so each micro-batch is checked once and its
+typed rows are appended to a history of checked rows in the warehouse. Only the keys the
+micro-batch touches (its own keys, and the keys of batches it refuses for the first time) are
+refolded from that history; every other row of the table is carried over. Refusal only grows,
+so the quarantine is the union of what each micro-batch refuses, one row per batch.
+
+A standings batch is judged on all its blocks and on the matchdays of the match feed, which may
+land later, so the standings stream keeps the landed rows of both feeds and refolds the
+(small) standings table from them on every micro-batch.
 """
 
 from __future__ import annotations
@@ -22,7 +30,7 @@ from touchline.schemas import FEED_SCHEMA, RAW_SCHEMAS
 from touchline.sources.landing import read_raw
 from touchline.sources.warehouse import Warehouse
 
-# Per entity: the raw table, and the feeds its stream reads.
+# Per entity: the raw table and the feeds its stream reads.
 ENTITIES = {
     "matches": ("raw_matches", ("match_feed",)),
     "standings": ("raw_standings", ("standings_feed", "match_feed")),
@@ -30,6 +38,13 @@ ENTITIES = {
     "teams": ("raw_teams", ("team_feed",)),
 }
 
+# Per record-checked entity: field rules, table key, fold, and which landed rows count.
+RECORD_RULES = {
+    "matches": (feeds.MATCH_FIELDS, ["match_id"], ingest.fold_matches, lambda rows: rows),
+    "scorers": (feeds.SCORER_FIELDS, ["competition", "season", "player_id"], ingest.fold_scorers, feeds.counted_scorers),
+    "teams": (feeds.TEAM_FIELDS, ["team_id"], ingest.fold_teams, lambda rows: rows),
+}
+
 
 def feed_stream(spark: SparkSession, landing_folder: str, feed: str, max_files: int | None = None) -> DataFrame:
     """Landed files named ``<feed>*.parquet`` in ``landing_folder``, read as a stream."""
@@ -39,35 +54,79 @@ def feed_stream(spark: SparkSession, landing_folder: str, feed: str, max_files:
     return reader.parquet(landing_folder).withColumn("feed", F.lit(feed))
 
 
-def _history(warehouse: Warehouse, feed: str) -> str:
-    return f"{warehouse.root}/_landed/{feed}"
+def _quarantine_name(table: str) -> str:
+    return f"quarantine_{table.removeprefix('raw_')}"
+
+
+def apply_checked_records(warehouse: Warehouse, entity: str, rows: DataFrame, epoch_id: int) -> DataFrame:
+    """Fold one micro-batch of landed rows into the entity's raw table; returns the table."""
+    spark = warehouse.spark
+    table, (feed,) = ENTITIES[entity]
+    fields, key, fold, counted = RECORD_RULES[entity]
+    history_path = f"{warehouse.root}/_checked/{feed}"
+    (
+        feeds.checked_records(counted(rows), fields)
+        .withColumn("epoch", F.lit(epoch_id))
+        .write.mode("append")
+        .partitionBy("epoch")
+        .parquet(history_path)
+    )
+    history = spark.read.parquet(history_path)
+    arrived = history.filter(F.col("epoch") == epoch_id).drop("epoch")
+    history = history.drop("epoch")
+
+    quarantine_name = _quarantine_name(table)
+    before = warehouse.table(quarantine_name)
+    refused_now = feeds.rejected_batches(arrived).select(*ingest.QUARANTINE_COLUMNS)
+    # ``before`` reads an immutable version folder, so it still shows the earlier quarantine
+    # after the new version is written.
+    if before is None:
+        refused = warehouse.replace(quarantine_name, refused_now)
+        first_refused = refused.select("batch_id")
+    else:
+        first_refused = refused_now.select("batch_id").join(before.select("batch_id"), "batch_id", "left_anti")
+        merged = before.select(*ingest.QUARANTINE_COLUMNS).unionByName(refused_now)
+        merged = merged.groupBy("batch_id").agg(
+            F.min("competition").alias("competition"),
+            F.min("season").alias("season"),
+            F.array_sort(F.array_distinct(F.flatten(F.collect_list("reasons")))).alias("reasons"),
+        )
+        refused = warehouse.replace(quarantine_name, merged)
+
+    has_key = F.lit(True)
+    for k in key:
+        has_key = has_key & F.col(k).isNotNull()
+    touched = (
+        arrived.select(*key)
+        .unionByName(history.join(first_refused, "batch_id", "left_semi").select(*key))
+        .filter(has_key)
+        .distinct()
+    )
+    base = warehouse.table(f"base_{table}")
+    current = warehouse.table(table)
+    recomputed, _ = fold(
+        base.join(touched, key, "left_semi"), history.join(touched, key, "left_semi"), refused.select("batch_id")
+    )
+    return warehouse.replace(table, current.join(touched, key, "left_anti").unionByName(recomputed))
 
 
-def _read_history(warehouse: Warehouse, feed: str) -> DataFrame:
+def _read_landed(warehouse: Warehouse, feed: str) -> DataFrame:
     try:
-        return warehouse.spark.read.schema(FEED_SCHEMA).parquet(_history(warehouse, feed))
+        return warehouse.spark.read.schema(FEED_SCHEMA).parquet(f"{warehouse.root}/_landed/{feed}")
     except AnalysisException:
         return warehouse.spark.createDataFrame([], FEED_SCHEMA)
 
 
-def refold(warehouse: Warehouse, entity: str) -> DataFrame:
-    """Rebuild the entity's raw table and quarantine from the base table plus all history."""
-    table, feed_names = ENTITIES[entity]
-    base = warehouse.table(f"base_{table}")
-    history = {f: _read_history(warehouse, f) for f in feed_names}
-    if entity == "matches":
-        checked = feeds.checked_records(history["match_feed"], feeds.MATCH_FIELDS)
-        new_table, rejected = ingest.fold_matches(base, checked)
-    elif entity == "scorers":
-        checked = feeds.checked_records(feeds.counted_scorers(history["scorer_feed"]), feeds.SCORER_FIELDS)
-        new_table, rejected = ingest.fold_scorers(base, checked)
-    elif entity == "teams":
-        checked = feeds.checked_records(history["team_feed"], feeds.TEAM_FIELDS)
-        new_table, rejected = ingest.fold_teams(base, checked)
-    else:
-        new_table, rejected = ingest.fold_standings(base, history["standings_feed"], history["match_feed"])
-    warehouse.replace(f"quarantine_{table.removeprefix('raw_')}", rejected.select(*ingest.QUARANTINE_COLUMNS))
-    return warehouse.replace(table, new_table)
+def apply_standings(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+    """Keep one micro-batch of standings and match rows, then refold the standings table."""
+    for f in ("standings_feed", "match_feed"):
+        rows.filter(F.col("feed") == f).drop("feed").write.mode("append").parquet(f"{warehouse.root}/_landed/{f}")
+    base = warehouse.table("base_raw_standings")
+    new_table, rejected = ingest.fold_standings(
+        base, _read_landed(warehouse, "standings_feed"), _read_landed(warehouse, "match_feed")
+    )
+    warehouse.replace("quarantine_standings", rejected.select(*ingest.QUARANTINE_COLUMNS))
+    return warehouse.replace("raw_standings", new_table)
 
 
 def start(
@@ -82,13 +141,14 @@ def start(
 ):
     """Start the stream for ``entity``; returns the StreamingQuery.
 
-    The first start records the raw table as it stands (``seed``, or empty) as the base that
-    every refold starts from; later starts reuse it.
+    The first start records the raw table as it stands (``seed``, or empty) as the base of
+    every refold; later starts reuse it.
     """
     table, feed_names = ENTITIES[entity]
     schema = RAW_SCHEMAS[table]
     initial = seed.select(*schema.fieldNames()) if seed is not None else spark.createDataFrame([], schema)
-    warehouse.create_if_absent(f"base_{table}", initial)
+    base = warehouse.create_if_absent(f"base_{table}", initial)
+    warehouse.create_if_absent(table, base)
 
     stream = None
     for f in feed_names:
@@ -96,10 +156,10 @@ def start(
         stream = s if stream is None else stream.unionByName(s)
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        for f in feed_names:
-            rows = batch.filter(F.col("feed") == f).drop("feed")
-            rows.write.mode("append").parquet(_history(warehouse, f))
-        refold(warehouse, entity)
+        if entity == "standings":
+            apply_standings(warehouse, batch)
+        else:
+            apply_checked_records(warehouse, entity, batch.drop("feed"), epoch_id)
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -120,7 +180,4 @@ def run_until_caught_up(
     seed = read_raw(spark, seed_folder, table) if seed_folder else None
     query = start(spark, warehouse, landing_folder, entity, checkpoint, seed=seed, max_files=max_files)
     query.awaitTermination()
-    current = warehouse.table(table)
-    if current is None:
-        current = warehouse.replace(table, warehouse.table(f"base_{table}"))
-    return current
+    return warehouse.table(table)
