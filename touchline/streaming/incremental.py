@@ -107,7 +107,9 @@ def apply_checked_records(warehouse: Warehouse, entity: str, rows: DataFrame, ep
     recomputed, _ = fold(
         base.join(touched, key, "left_semi"), history.join(touched, key, "left_semi"), refused.select("batch_id")
     )
-    return warehouse.replace(table, current.join(touched, key, "left_anti").unionByName(recomputed))
+    columns = RAW_SCHEMAS[table].fieldNames()
+    carried = current.join(touched, key, "left_anti").select(*columns)
+    return warehouse.replace(table, carried.unionByName(recomputed.select(*columns)))
 
 
 def _read_landed(warehouse: Warehouse, feed: str) -> DataFrame:
