@@ -199,6 +199,22 @@ def current_matchday(match_feed: DataFrame) -> DataFrame:
     )
 
 
+def matchdays_from_checked(checked_matches: DataFrame) -> DataFrame:
+    """``current_matchday`` from already checked match records, sparing a second parse.
+
+    A matchday counts when present, an integer (no 'type:matchday' reason) and not 0; the
+    record's other reasons do not matter.
+    """
+    md = F.when(
+        ~F.array_contains("reasons", "type:matchday") & (F.col("matchday") != 0), F.col("matchday")
+    )
+    return checked_matches.groupBy("batch_id").agg(
+        F.min("competition").alias("competition"),
+        F.min("season").alias("season"),
+        F.max(md).alias("current_matchday"),
+    )
+
+
 # ---------------------------------------------------------------------------------------------
 # Standings
 
@@ -254,11 +270,14 @@ def _total_entries(first_total: DataFrame) -> DataFrame:
     )
 
 
-def standings_batches(standings_feed: DataFrame, match_feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+def standings_batches(
+    standings_feed: DataFrame, match_feed: DataFrame | None = None, matchdays: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Per standings batch its reasons for refusal (empty when accepted), and the TOTAL entries.
 
-    Returns ``(batches, entries)``: batches has batch_id, competition, season, matchday and
-    reasons; entries has one row per entry of each batch's first TOTAL table.
+    The matchday comes from ``matchdays`` (batch_id, current_matchday) when given, else from
+    ``match_feed``. Returns ``(batches, entries)``: batches has batch_id, competition, season,
+    matchday and reasons; entries has one row per entry of each batch's first TOTAL table.
     """
     info = standings_feed.groupBy("batch_id").agg(
         F.min("competition").alias("competition"), F.min("season").alias("season")
@@ -267,7 +286,9 @@ def standings_batches(standings_feed: DataFrame, match_feed: DataFrame) -> tuple
     per_batch = entries.groupBy("batch_id").agg(
         F.count("entry").alias("n_entries"), F.max("bad_entry").alias("any_bad")
     )
-    matchdays = current_matchday(match_feed).select("batch_id", F.col("current_matchday").alias("matchday"))
+    if matchdays is None:
+        matchdays = current_matchday(match_feed)
+    matchdays = matchdays.select("batch_id", F.col("current_matchday").alias("matchday"))
     batches = info.join(per_batch, "batch_id", "left").join(matchdays, "batch_id", "left")
     batches = batches.select(
         "batch_id",

@@ -85,9 +85,11 @@ def fold_teams(
     return table, rejected
 
 
-def fold_standings(stored: DataFrame, standings_feed: DataFrame, match_feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+def fold_standings(
+    stored: DataFrame, standings_feed: DataFrame, match_feed: DataFrame | None, matchdays: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """(new raw_standings, refused batches): each accepted batch's first TOTAL table."""
-    batches, entries = feeds.standings_batches(standings_feed, match_feed)
+    batches, entries = feeds.standings_batches(standings_feed, match_feed, matchdays)
     accepted = feeds.accepted_standings(batches, entries).withColumn(
         "id", surrogate_id("competition", "season", "team_id")
     )
@@ -131,8 +133,15 @@ def _checked(feed: DataFrame, fields) -> DataFrame:
     return feeds.checked_records(feed, fields).persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def ingest_matches(warehouse: Warehouse, match_feed: DataFrame, initial: DataFrame | None = None) -> DataFrame:
-    """Fold landed match records into ``raw_matches``; returns the table as written."""
+def ingest_matches(
+    warehouse: Warehouse, match_feed: DataFrame | None, initial: DataFrame | None = None, checked: DataFrame | None = None
+) -> DataFrame:
+    """Fold landed match records into ``raw_matches``; returns the table as written.
+
+    ``checked`` passes match records already checked (and kept) by the caller.
+    """
+    if checked is not None:
+        return _run(warehouse, "raw_matches", RAW_MATCHES, initial, fold_matches, checked)
     checked = _checked(match_feed, feeds.MATCH_FIELDS)
     try:
         return _run(warehouse, "raw_matches", RAW_MATCHES, initial, fold_matches, checked)
@@ -159,7 +168,16 @@ def ingest_teams(warehouse: Warehouse, team_feed: DataFrame, initial: DataFrame
 
 
 def ingest_standings(
-    warehouse: Warehouse, standings_feed: DataFrame, match_feed: DataFrame, initial: DataFrame | None = None
+    warehouse: Warehouse,
+    standings_feed: DataFrame,
+    match_feed: DataFrame | None,
+    initial: DataFrame | None = None,
+    matchdays: DataFrame | None = None,
 ) -> DataFrame:
-    """Fold each landed standings payload's TOTAL table into ``raw_standings``."""
-    return _run(warehouse, "raw_standings", RAW_STANDINGS, initial, fold_standings, standings_feed, match_feed)
+    """Fold each landed standings payload's TOTAL table into ``raw_standings``.
+
+    Matchdays come from ``matchdays`` when given, else from ``match_feed``.
+    """
+    return _run(
+        warehouse, "raw_standings", RAW_STANDINGS, initial, fold_standings, standings_feed, match_feed, matchdays
+    )

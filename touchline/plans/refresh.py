@@ -1,16 +1,22 @@
 """The daily refresh: four feeds in, raw tables, staging, marts and the column-test report out.
 
-Staging models stay lazy views over the freshly written raw tables, so each mart plan reads the
-raw Parquet directly with its filters and columns pushed into the scan. Marts are written, then
-tested as written, as the report must describe what readers will see.
+The four ingests are independent and run as concurrent Spark jobs, as do the six mart writes,
+so small jobs overlap instead of queueing. The match feed is parsed once: the match ingest
+and the standings matchdays share the checked records. Staging models stay lazy views over
+the freshly written raw tables, so each mart plan reads the raw Parquet directly with its
+filters and columns pushed into the scan. Marts are written, then tested as written.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators import marts, quality, staging
+from touchline.operators import feeds, marts, quality, staging
 from touchline.plans import ingest
 from touchline.sources.landing import read_feed, read_raw
 from touchline.sources.warehouse import Warehouse
@@ -18,6 +24,13 @@ from touchline.sources.warehouse import Warehouse
 RAW_TABLES = ("raw_matches", "raw_standings", "raw_scorers", "raw_teams")
 
 
+def concurrently(jobs: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+    """Run independent Spark jobs from parallel driver threads; returns their results by name."""
+    with ThreadPoolExecutor(max_workers=max(1, len(jobs))) as pool:
+        futures = {name: pool.submit(job) for name, job in jobs.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def build_staging(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return {
         "stg_matches": staging.stg_matches(raw["raw_matches"]),
@@ -40,12 +53,12 @@ def build_marts(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 def write_marts(warehouse: Warehouse, built: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Replace each mart in full; returns the marts read back."""
-    return {name: warehouse.replace(name, df) for name, df in built.items()}
+    """Replace each mart in full (concurrently); returns the marts read back."""
+    return concurrently({name: (lambda n=name, df=df: warehouse.replace(n, df)) for name, df in built.items()})
 
 
-def daily_refresh(warehouse: Warehouse, landing_folder: str, seed_folder: str | None = None) -> DataFrame:
-    """Run the whole refresh and return the report of all 41 column tests.
+def ingest_all(warehouse: Warehouse, landing_folder: str, seed_folder: str | None = None) -> dict[str, DataFrame]:
+    """Ingest the four feeds of ``landing_folder``; returns the raw tables as written.
 
     ``seed_folder`` supplies raw tables for a warehouse that has none yet.
     """
@@ -54,17 +67,37 @@ def daily_refresh(warehouse: Warehouse, landing_folder: str, seed_folder: str |
     def seed(table: str) -> DataFrame | None:
         return read_raw(spark, seed_folder, table) if seed_folder else None
 
-    match_feed = read_feed(spark, landing_folder, "match_feed")
-    raw = {
-        "raw_matches": ingest.ingest_matches(warehouse, match_feed, seed("raw_matches")),
-        "raw_standings": ingest.ingest_standings(
-            warehouse, read_feed(spark, landing_folder, "standings_feed"), match_feed, seed("raw_standings")
-        ),
-        "raw_scorers": ingest.ingest_scorers(
-            warehouse, read_feed(spark, landing_folder, "scorer_feed"), seed("raw_scorers")
-        ),
-        "raw_teams": ingest.ingest_teams(warehouse, read_feed(spark, landing_folder, "team_feed"), seed("raw_teams")),
-    }
+    checked_matches = feeds.checked_records(read_feed(spark, landing_folder, "match_feed"), feeds.MATCH_FIELDS)
+    checked_matches = checked_matches.persist(StorageLevel.MEMORY_AND_DISK)
+    matchdays = feeds.matchdays_from_checked(checked_matches)
+    try:
+        return concurrently(
+            {
+                "raw_matches": lambda: ingest.ingest_matches(
+                    warehouse, None, seed("raw_matches"), checked=checked_matches
+                ),
+                "raw_standings": lambda: ingest.ingest_standings(
+                    warehouse,
+                    read_feed(spark, landing_folder, "standings_feed"),
+                    None,
+                    seed("raw_standings"),
+                    matchdays=matchdays,
+                ),
+                "raw_scorers": lambda: ingest.ingest_scorers(
+                    warehouse, read_feed(spark, landing_folder, "scorer_feed"), seed("raw_scorers")
+                ),
+                "raw_teams": lambda: ingest.ingest_teams(
+                    warehouse, read_feed(spark, landing_folder, "team_feed"), seed("raw_teams")
+                ),
+            }
+        )
+    finally:
+        checked_matches.unpersist()
+
+
+def daily_refresh(warehouse: Warehouse, landing_folder: str, seed_folder: str | None = None) -> DataFrame:
+    """Run the whole refresh and return the report of all 41 column tests."""
+    raw = ingest_all(warehouse, landing_folder, seed_folder)
     written = write_marts(warehouse, build_marts(raw))
     staging_report = quality.quality_report(build_staging(raw), quality.STAGING_TESTS)
     mart_report = quality.quality_report(written, quality.MART_TESTS)

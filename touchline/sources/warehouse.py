@@ -2,7 +2,8 @@
 
 Plain Parquet has no transactions, and a table cannot be overwritten while the same job reads
 it. Each write therefore goes to a fresh version folder; only after it has fully succeeded is a
-one-row commit appended to ``_commits``, and readers take the newest committed version. A job
+one-row commit written to its own folder under ``_commits``, and readers take the newest
+committed version. Commits never share a folder, so jobs may write concurrently. A job
 that fails mid-write leaves the previous version current. Old versions are kept, so a reader
 that started earlier is never cut off.
 """
@@ -39,7 +40,7 @@ class Warehouse:
 
     def _commits(self) -> DataFrame | None:
         try:
-            return self.spark.read.schema(_COMMITS).parquet(self._commits_path)
+            return self.spark.read.schema(_COMMITS).parquet(f"{self._commits_path}/*")
         except AnalysisException:
             return None
 
@@ -63,7 +64,7 @@ class Warehouse:
         path = f"{self.root}/{name}/v{version}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(path)
         commit = self.spark.createDataFrame([(name, version, path)], _COMMITS)
-        commit.coalesce(1).write.mode("append").parquet(self._commits_path)
+        commit.coalesce(1).write.mode("errorifexists").parquet(f"{self._commits_path}/{path.rsplit('/', 1)[-1]}-{name}")
         return self.spark.read.parquet(path)
 
     def register(self, *names: str) -> None:
