@@ -58,12 +58,29 @@ DIRECTORY_COLUMNS = [
 ]
 
 
+def _settled(columns: Sequence[str]) -> list[Column]:
+    """Every output column ascending, NULL last: a final tiebreak so equal keys keep one order."""
+    return [F.col(c).asc_nulls_last() for c in columns]
+
+
+LEAGUE_COLUMNS = [
+    "position", "team_name", "played", "won", "draw", "lost", "goals_for", "goals_against", "goal_difference", "points",
+]
+PERFORMANCE_COLUMNS = [
+    "team_name", "total_games", "total_wins", "total_draws", "total_losses", "total_goals_for",
+    "total_goals_against", "goal_difference", "total_points", "points_per_game", "home_wins", "away_wins",
+]
+SCORER_OUTPUT = [
+    "goals_rank", "player_name", "team_name", "goals", "assists", "penalties", "non_penalty_goals",
+    "goal_contributions", "penalty_pct", "team_goals_rank",
+]
+
+
 def league_table(stg_standings: DataFrame) -> DataFrame:
     """Standings by position, missing positions last."""
-    return stg_standings.orderBy(F.col("position").asc_nulls_last(), F.col("team_id").asc_nulls_last()).select(
-        "position", "team_name", "played", "won", "draw", "lost", "goals_for", "goals_against",
-        "goal_difference", "points",
-    )
+    return stg_standings.orderBy(
+        F.col("position").asc_nulls_last(), F.col("team_id").asc_nulls_last(), *_settled(LEAGUE_COLUMNS)
+    ).select(*LEAGUE_COLUMNS)
 
 
 def _form_order() -> list[Column]:
@@ -72,7 +89,7 @@ def _form_order() -> list[Column]:
 
 def form_table(form: DataFrame) -> DataFrame:
     """The form table by rank."""
-    return form.orderBy(*_form_order()).select(*FORM_COLUMNS)
+    return form.orderBy(*_form_order(), *_settled(FORM_COLUMNS)).select(*FORM_COLUMNS)
 
 
 def top_form(form: DataFrame, n: int = TOP_FORM) -> DataFrame:
@@ -97,6 +114,7 @@ def _scorer_order() -> list[Column]:
         F.col("player_id").asc_nulls_last(),
         F.col("team_id").asc_nulls_last(),
         F.col("team_name").asc_nulls_last(),
+        *_settled(SCORER_OUTPUT),
     ]
 
 
@@ -135,10 +153,9 @@ def scorer_goal_breakdown(players: DataFrame, n: int = BREAKDOWN_SCORERS) -> Dat
 
 def team_performance_table(perf: DataFrame) -> DataFrame:
     """Season records by points."""
-    return perf.orderBy(F.col("total_points").desc_nulls_first(), F.col("team_id").asc_nulls_last()).select(
-        "team_name", "total_games", "total_wins", "total_draws", "total_losses", "total_goals_for",
-        "total_goals_against", "goal_difference", "total_points", "points_per_game", "home_wins", "away_wins",
-    )
+    return perf.orderBy(
+        F.col("total_points").desc_nulls_first(), F.col("team_id").asc_nulls_last(), *_settled(PERFORMANCE_COLUMNS)
+    ).select(*PERFORMANCE_COLUMNS)
 
 
 def _keep_tiers(directory: DataFrame, tiers: Sequence[str] | None) -> DataFrame:
@@ -151,17 +168,17 @@ def _keep_tiers(directory: DataFrame, tiers: Sequence[str] | None) -> DataFrame:
 
 def teams_directory(dim: DataFrame) -> DataFrame:
     """The team directory by current position, teams without a standing last."""
-    return dim.orderBy(F.col("current_position").asc_nulls_last(), F.col("team_id").asc_nulls_last()).select(
-        *DIRECTORY_COLUMNS
-    )
+    return dim.orderBy(
+        F.col("current_position").asc_nulls_last(), F.col("team_id").asc_nulls_last(), *_settled(DIRECTORY_COLUMNS)
+    ).select(*DIRECTORY_COLUMNS)
 
 
 def teams_by_founding(dim: DataFrame, tiers: Sequence[str] | None = None) -> DataFrame:
     """Directory teams of the chosen tiers (all when None, none when empty), oldest first."""
     kept = _keep_tiers(dim, tiers)
-    return kept.orderBy(F.col("founded").asc_nulls_last(), F.col("team_id").asc_nulls_last()).select(
-        *DIRECTORY_COLUMNS
-    )
+    return kept.orderBy(
+        F.col("founded").asc_nulls_last(), F.col("team_id").asc_nulls_last(), *_settled(DIRECTORY_COLUMNS)
+    ).select(*DIRECTORY_COLUMNS)
 
 
 def team_names(dim: DataFrame) -> DataFrame:

@@ -18,7 +18,26 @@ SCORER_COLUMNS = (
     "goals_rank AS rank, player_name, team_name, goals, assists, penalties, non_penalty_goals, "
     "goal_contributions, penalty_pct, team_goals_rank"
 )
-SCORER_ORDER = "goals DESC NULLS FIRST, player_id ASC NULLS LAST, team_id ASC NULLS LAST, team_name ASC NULLS LAST"
+
+
+def settled(columns: str) -> str:
+    """Every output column ascending, NULL last: the final tiebreak the reports use."""
+    return ", ".join(f"{c.strip()} ASC NULLS LAST" for c in columns.split(","))
+
+
+SCORER_OUTPUT = (
+    "goals_rank, player_name, team_name, goals, assists, penalties, non_penalty_goals, goal_contributions, "
+    "penalty_pct, team_goals_rank"
+)
+SCORER_ORDER = (
+    "goals DESC NULLS FIRST, player_id ASC NULLS LAST, team_id ASC NULLS LAST, team_name ASC NULLS LAST, "
+    + settled(SCORER_OUTPUT)
+)
+LEAGUE_COLUMNS = "position, team_name, played, won, draw, lost, goals_for, goals_against, goal_difference, points"
+PERFORMANCE_COLUMNS = (
+    "team_name, total_games, total_wins, total_draws, total_losses, total_goals_for, total_goals_against, "
+    "goal_difference, total_points, points_per_game, home_wins, away_wins"
+)
 DIRECTORY_COLUMNS = (
     "team_name, short_name, venue, founded, years_since_founding, current_position, current_points, "
     "matches_played, league_tier"
@@ -26,13 +45,13 @@ DIRECTORY_COLUMNS = (
 
 LEAGUE_TABLE_SQL = f"""
 WITH s AS ({STG_STANDINGS_SQL})
-SELECT position, team_name, played, won, draw, lost, goals_for, goals_against, goal_difference, points
-FROM s ORDER BY position ASC NULLS LAST, team_id ASC NULLS LAST
+SELECT {LEAGUE_COLUMNS}
+FROM s ORDER BY position ASC NULLS LAST, team_id ASC NULLS LAST, {settled(LEAGUE_COLUMNS)}
 """
 
 FORM_TABLE_SQL = f"""
 WITH f AS ({fct_form_table_sql()})
-SELECT {FORM_COLUMNS} FROM f ORDER BY form_rank, team_id
+SELECT {FORM_COLUMNS} FROM f ORDER BY form_rank ASC NULLS LAST, team_id ASC NULLS LAST, team_name ASC NULLS LAST, {settled(FORM_COLUMNS)}
 """
 
 TOP_FORM_SQL = f"""
@@ -70,20 +89,19 @@ ORDER BY place, measure DESC
 
 TEAM_PERFORMANCE_TABLE_SQL = f"""
 WITH p AS ({fct_team_performance_sql()})
-SELECT team_name, total_games, total_wins, total_draws, total_losses, total_goals_for, total_goals_against,
-       goal_difference, total_points, points_per_game, home_wins, away_wins
-FROM p ORDER BY total_points DESC NULLS FIRST, team_id ASC NULLS LAST
+SELECT {PERFORMANCE_COLUMNS}
+FROM p ORDER BY total_points DESC NULLS FIRST, team_id ASC NULLS LAST, {settled(PERFORMANCE_COLUMNS)}
 """
 
 TEAMS_DIRECTORY_SQL = f"""
 WITH d AS ({dim_teams_sql()})
-SELECT {DIRECTORY_COLUMNS} FROM d ORDER BY current_position ASC NULLS LAST, team_id ASC NULLS LAST
+SELECT {DIRECTORY_COLUMNS} FROM d ORDER BY current_position ASC NULLS LAST, team_id ASC NULLS LAST, {settled(DIRECTORY_COLUMNS)}
 """
 
 TEAMS_BY_FOUNDING_SQL = f"""
 WITH d AS ({dim_teams_sql()})
 SELECT {DIRECTORY_COLUMNS} FROM d WHERE league_tier IN ('Champions League', 'Relegation Zone')
-ORDER BY founded ASC NULLS LAST, team_id ASC NULLS LAST
+ORDER BY founded ASC NULLS LAST, team_id ASC NULLS LAST, {settled(DIRECTORY_COLUMNS)}
 """
 
 TEAM_NAMES_SQL = f"""
