@@ -111,10 +111,13 @@ def fct_team_performance(stg_matches: DataFrame, scope: bool = False) -> DataFra
     """
     keys = _scope(scope) + ["team_id"]
     code = F.col("result_code")
+    # The side is read back from an aggregate (not the grouping key), so the split below stays
+    # above the aggregation and both sides reuse one exchange and one scan.
     sides = (
         team_match_log(stg_matches, scope)
         .groupBy(*keys, "is_home", "team_name")
         .agg(
+            F.max("is_home").alias("home_side"),
             F.count(F.lit(1)).alias("games"),
             F.count_if(code == "W").alias("wins"),
             F.count_if(code == "D").alias("draws"),
@@ -123,8 +126,8 @@ def fct_team_performance(stg_matches: DataFrame, scope: bool = False) -> DataFra
             F.sum("goals_against").alias("ga"),
         )
     )
-    home = sides.filter(F.col("is_home")).drop("is_home")
-    away = sides.filter(~F.col("is_home")).drop("is_home")
+    home = sides.filter(F.col("home_side")).drop("is_home", "home_side")
+    away = sides.filter(~F.col("home_side")).drop("is_home", "home_side")
     h = home.alias("h")
     a = away.alias("a")
     joined = h.join(a, [F.col(f"h.{k}") == F.col(f"a.{k}") for k in keys], "inner")
