@@ -25,23 +25,33 @@ def rank_table(
     order: Sequence[tuple[str, bool]],
     name: str,
     partition_by: Sequence[str] = (),
+    share_input: bool = False,
 ) -> DataFrame:
     """One row per distinct (partition, sort key) of ``df`` with its rank in column ``name``.
 
     The columns are ``_rk_0 .. _rk_n`` for the partition and sort columns, then ``name``.
+    With ``share_input`` the count reads every column of ``df``, so that this branch and the
+    one the rank is joined back to plan the same shuffle below ``df`` and Spark runs it once.
     """
     keys = list(partition_by) + [c for c, _ in order]
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows_at_key"))
+    extra = [F.max(F.struct(*df.columns)).alias("_whole_row")] if share_input else []
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows_at_key"), *extra)
     ahead = Window.partitionBy(*partition_by).orderBy(*[_spec(c, d) for c, d in order]).rowsBetween(
         Window.unboundedPreceding, -1
     )
-    return counts.select(
-        *[F.col(k).alias(f"_rk_{i}") for i, k in enumerate(keys)],
-        (F.coalesce(F.sum("_rows_at_key").over(ahead), F.lit(0)) + 1).cast("bigint").alias(name),
-    )
+    rank = (F.coalesce(F.sum("_rows_at_key").over(ahead), F.lit(0)) + 1).cast("bigint")
+    if share_input:
+        # Reads the whole-row maximum (never NULL for a group that has rows), which keeps every
+        # input column alive in this branch.
+        rank = F.when(F.col("_whole_row").isNotNull(), rank)
+    return counts.select(*[F.col(k).alias(f"_rk_{i}") for i, k in enumerate(keys)], rank.alias(name))
 
 
-def competition_ranks(df: DataFrame, ranks: Sequence[tuple[Sequence[tuple[str, bool]], str, Sequence[str]]]) -> DataFrame:
+def competition_ranks(
+    df: DataFrame,
+    ranks: Sequence[tuple[Sequence[tuple[str, bool]], str, Sequence[str]]],
+    share_input: bool = False,
+) -> DataFrame:
     """Add several ranks, each ``(order, name, partition_by)``, all counted on ``df`` itself.
 
     Every rank table is built from ``df`` (not from the result of an earlier join), so the
@@ -50,7 +60,7 @@ def competition_ranks(df: DataFrame, ranks: Sequence[tuple[Sequence[tuple[str, b
     out = df
     for order, name, partition_by in ranks:
         keys = list(partition_by) + [c for c, _ in order]
-        table = rank_table(df, order, name, partition_by)
+        table = rank_table(df, order, name, partition_by, share_input)
         cond = [out[k].eqNullSafe(table[f"_rk_{i}"]) for i, k in enumerate(keys)]
         out = out.join(table, cond, "inner").drop(*[f"_rk_{i}" for i in range(len(keys))])
     return out
@@ -61,9 +71,10 @@ def competition_rank(
     order: Sequence[tuple[str, bool]],
     name: str,
     partition_by: Sequence[str] = (),
+    share_input: bool = False,
 ) -> DataFrame:
     """Add ``name``: 1 + rows sorting strictly before each row within its partition.
 
     ``order`` is a list of ``(column, descending)``; ties share a rank and gaps follow.
     """
-    return competition_ranks(df, [(order, name, partition_by)])
+    return competition_ranks(df, [(order, name, partition_by)], share_input)

@@ -245,7 +245,11 @@ def fct_form_table(stg_matches: DataFrame, n: int = FORM_MATCHES, scope: bool =
         ).alias("form_string"),
     )
     form = form.withColumn("form_goal_difference", F.col("form_goals_for") - F.col("form_goals_against"))
-    return competition_rank(form, [("form_points", True), ("form_goal_difference", True)], "form_rank", part)
+    # The form rows come from a scan, a window and an aggregation; sharing the input lets the
+    # rank counts reuse that work instead of repeating it.
+    return competition_rank(
+        form, [("form_points", True), ("form_goal_difference", True)], "form_rank", part, share_input=True
+    )
 
 
 def canonical_pair(stg_matches: DataFrame, scope: bool = False) -> DataFrame:
