@@ -175,6 +175,11 @@ def goals_histogram(spark: SparkSession, folder: str) -> DataFrame:
     return reports.goals_histogram(_stg_matches(spark, folder))
 
 
+def monthly_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """All monthly goal figures in calendar order."""
+    return reports.monthly_trends(fct_monthly_goals(spark, folder))
+
+
 def monthly_home_away(spark: SparkSession, folder: str) -> DataFrame:
     return reports.monthly_home_away(fct_monthly_goals(spark, folder))
 

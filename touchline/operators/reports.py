@@ -158,7 +158,8 @@ def team_performance_table(perf: DataFrame) -> DataFrame:
     ).select(*PERFORMANCE_COLUMNS)
 
 
-def _keep_tiers(directory: DataFrame, tiers: Sequence[str] | None) -> DataFrame:
+def filter_tiers(directory: DataFrame, tiers: Sequence[str] | None) -> DataFrame:
+    """Directory rows of the chosen tiers: all when None, none for an empty list; exact match."""
     if tiers is None:
         return directory
     if len(tiers) == 0:
@@ -175,7 +176,7 @@ def teams_directory(dim: DataFrame) -> DataFrame:
 
 def teams_by_founding(dim: DataFrame, tiers: Sequence[str] | None = None) -> DataFrame:
     """Directory teams of the chosen tiers (all when None, none when empty), oldest first."""
-    kept = _keep_tiers(dim, tiers)
+    kept = filter_tiers(dim, tiers)
     return kept.orderBy(
         F.col("founded").asc_nulls_last(), F.col("team_id").asc_nulls_last(), *_settled(DIRECTORY_COLUMNS)
     ).select(*DIRECTORY_COLUMNS)
@@ -198,7 +199,7 @@ def tier_distribution(dim: DataFrame, tiers: Sequence[str] | None = None) -> Dat
 
     The share's denominator is a sum over the per-tier counts, at most one row per tier.
     """
-    counts = _keep_tiers(dim, tiers).groupBy("league_tier").agg(F.count(F.lit(1)).alias("teams"))
+    counts = filter_tiers(dim, tiers).groupBy("league_tier").agg(F.count(F.lit(1)).alias("teams"))
     everyone = F.sum("teams").over(Window.partitionBy())
     return counts.select(
         "league_tier", "teams", exact_ratio(F.col("teams"), everyone, 1, percent=True).alias("share")

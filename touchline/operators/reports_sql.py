@@ -141,6 +141,11 @@ SELECT CAST(lo + ((g - lo) // width) * width AS INTEGER) AS bin_start,
 FROM v, b GROUP BY ALL ORDER BY bin_start
 """
 
+MONTHLY_TRENDS_SQL = f"""
+WITH m AS ({fct_monthly_goals_sql()})
+SELECT * FROM m ORDER BY month ASC NULLS LAST
+"""
+
 MONTHLY_HOME_AWAY_SQL = f"""
 WITH m AS ({fct_monthly_goals_sql()})
 SELECT month, side, goals FROM (
@@ -199,6 +204,7 @@ SQL = {
     "tier_distribution": TIER_DISTRIBUTION_SQL,
     "recent_matches": RECENT_MATCHES_SQL,
     "goals_histogram": GOALS_HISTOGRAM_SQL,
+    "monthly_trends": MONTHLY_TRENDS_SQL,
     "monthly_home_away": MONTHLY_HOME_AWAY_SQL,
     "head_to_head_pair": HEAD_TO_HEAD_PAIR_SQL,
     "head_to_head_outcomes": HEAD_TO_HEAD_OUTCOMES_SQL,
