@@ -169,3 +169,17 @@ def test_fold_is_independent_of_partitioning(spark, raw):
     one, _ = ingest.fold_matches(raw["raw_matches"].coalesce(1), checked.coalesce(1))
     many, _ = ingest.fold_matches(raw["raw_matches"].repartition(5), checked.repartition(7, F.col("pos")))
     assert sorted(map(tuple, one.collect())) == sorted(map(tuple, many.collect()))
+
+
+def test_landing_delay_flags_batches_landed_after_later_fetches(spark):
+    from touchline.operators import monitoring
+
+    rec = fixtures.match_record(101, dt.datetime(2024, 8, 10, 15), "FINISHED", 1, 2, 2, 1)
+    feed = fixtures.feed_rows(spark, [
+        (1, day(0), day(0) + dt.timedelta(minutes=5), [rec]),
+        (2, day(1), day(3), [rec]),  # lands after batch 3, fetched a day later
+        (3, day(2), day(2) + dt.timedelta(seconds=90), [rec]),
+    ])
+    row = monitoring.landing_delay({"matches": feed}).first()
+    assert (row.batches, row.late_batches, row.max_delay_seconds) == (3, 1, 2 * 86400)
+    assert row.mean_delay_seconds == round((300 + 2 * 86400 + 90) / 3, 1)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.operators import feeds, marts, quality, reports, staging
+from touchline.operators import feeds, marts, monitoring, quality, reports, staging
 from touchline.plans import ingest, refresh
 from touchline.session import run_folder
 from touchline.sources.landing import read_feed, read_raw
@@ -242,9 +242,26 @@ def mart_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.replace("mart_quality_report", quality.quality_report(written, quality.MART_TESTS))
 
 
+def standings_vs_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Standings rows beside the record their finished matches give."""
+    return monitoring.standings_vs_results(_stg_standings(spark, folder), _stg_matches(spark, folder))
+
+
 # -- feeds ------------------------------------------------------------------------------------
 
 
+def landing_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """How late each feed's batches landed, per competition and season."""
+    return monitoring.landing_delay(
+        {
+            "matches": read_feed(spark, folder, "match_feed"),
+            "standings": read_feed(spark, folder, "standings_feed"),
+            "scorers": read_feed(spark, folder, "scorer_feed"),
+            "teams": read_feed(spark, folder, "team_feed"),
+        }
+    )
+
+
 def current_matchday(spark: SparkSession, folder: str) -> DataFrame:
     return feeds.current_matchday(read_feed(spark, folder, "match_feed")).select(
         "batch_id", "competition", "season", "current_matchday"
