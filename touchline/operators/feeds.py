@@ -81,8 +81,12 @@ def spread(df: DataFrame) -> DataFrame:
     A feed landed as one large row group scans as a single task; round-robin repartitioning
     lets every core parse. A scan that already has enough splits is left as it is.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access keep the scan as planned
+        return df
+    return df.repartition(target) if splits < target else df
 
 
 def checked_records(feed: DataFrame, fields: Sequence[Field]) -> DataFrame:
@@ -93,17 +97,24 @@ def checked_records(feed: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """
     parsed = spread(feed).select(*META, F.try_parse_json("record").alias("_v"))
     nodes = parsed.select(*META, *[node(F.col("_v"), f.path).alias(f"_n{i}") for i, f in enumerate(fields)])
-    # Each field's JSON type, text and typed value are computed once here, in a projection
-    # (where Spark shares repeated subexpressions), and only read by the checks below.
+    # Each field's JSON type, text (text fields only) and typed value are computed once here,
+    # in projections (where Spark shares repeated subexpressions), and only read by the checks.
     parts = []
     for i, f in enumerate(fields):
         n = F.col(f"_n{i}")
-        parts += [n, json_type(n).alias(f"_j{i}"), text_of(n).alias(f"_s{i}")]
+        parts += [n, json_type(n).alias(f"_j{i}")]
+        parts.append(text_of(n).alias(f"_s{i}") if f.kind != "int" else F.lit(None).cast("string").alias(f"_s{i}"))
     parts_df = nodes.select(*META, *parts)
+
+    def typed_value(i: int, f: Field):
+        if f.kind == "str":
+            return F.col(f"_s{i}")
+        return value(f, F.col(f"_n{i}"), F.col(f"_s{i}"))
+
     typed = parts_df.select(
         *META,
         *[c for i in range(len(fields)) for c in (f"_n{i}", f"_j{i}", f"_s{i}")],
-        *[value(f, F.col(f"_n{i}"), F.col(f"_s{i}")).alias(f"_t{i}") for i, f in enumerate(fields)],
+        *[typed_value(i, f).alias(f"_t{i}") for i, f in enumerate(fields)],
     )
     checks = F.struct(
         reasons(

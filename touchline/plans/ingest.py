@@ -119,9 +119,10 @@ def _quarantine(warehouse: Warehouse, name: str, rejected: DataFrame) -> DataFra
 
 
 def _run(warehouse: Warehouse, table: str, schema: StructType, initial: DataFrame | None, fold, *inputs) -> DataFrame:
-    spark = warehouse.spark
-    seed = initial.select(*schema.fieldNames()) if initial is not None else empty(spark, schema)
-    stored = warehouse.create_if_absent(table, seed)
+    # A warehouse without the table starts from ``initial`` (or empty); the write below creates it.
+    stored = warehouse.table(table)
+    if stored is None:
+        stored = initial.select(*schema.fieldNames()) if initial is not None else empty(warehouse.spark, schema)
     new_table, rejected = fold(stored, *inputs)
     _quarantine(warehouse, f"quarantine_{table.removeprefix('raw_')}", rejected)
     return warehouse.replace(table, new_table)
