@@ -148,7 +148,7 @@ def scorer_goal_breakdown(players: DataFrame, n: int = BREAKDOWN_SCORERS) -> Dat
             )
         ),
     )
-    return long.orderBy("place", F.col("measure").desc())
+    return long.orderBy("place", F.col("measure").asc())
 
 
 def team_performance_table(perf: DataFrame) -> DataFrame:

@@ -84,7 +84,7 @@ SELECT place, player_name, measure, value FROM (
   SELECT place, player_name, 'non_penalty_goals' AS measure, non_penalty_goals AS value FROM top
   UNION ALL
   SELECT place, player_name, 'penalties' AS measure, penalties AS value FROM top)
-ORDER BY place, measure DESC
+ORDER BY place, measure ASC
 """
 
 TEAM_PERFORMANCE_TABLE_SQL = f"""

@@ -13,9 +13,10 @@ micro-batch touches (its own keys, and the keys of batches it refuses for the fi
 refolded from that history; every other row of the table is carried over. Refusal only grows,
 so the quarantine is the union of what each micro-batch refuses, one row per batch.
 
-A standings batch is judged on all its blocks and on the matchdays of the match feed, which may
-land later, so the standings stream keeps the landed rows of both feeds and refolds the
-(small) standings table from them on every micro-batch.
+A standings batch is judged on all its blocks and on the matchdays of its fetch's match rows,
+either of which may land later, so its verdict can change. The standings stream keeps the
+landed standings rows (partitioned by competition and season) and one matchday maximum per
+match batch, and refolds only the competitions and seasons a micro-batch touches.
 """
 
 from __future__ import annotations
@@ -112,23 +113,55 @@ def apply_checked_records(warehouse: Warehouse, entity: str, rows: DataFrame, ep
     return warehouse.replace(table, carried.unionByName(recomputed.select(*columns)))
 
 
-def _read_landed(warehouse: Warehouse, feed: str) -> DataFrame:
-    try:
-        return warehouse.spark.read.schema(FEED_SCHEMA).parquet(f"{warehouse.root}/_landed/{feed}")
-    except AnalysisException:
-        return warehouse.spark.createDataFrame([], FEED_SCHEMA)
+def apply_standings(warehouse: Warehouse, rows: DataFrame, epoch_id: int) -> DataFrame:
+    """Fold one micro-batch of standings and match rows into ``raw_standings``.
 
+    Standings rows are kept partitioned by competition and season, and each match batch's
+    matchday maximum is kept as one small row. Only the competitions and seasons this
+    micro-batch touches are refolded (every standings key includes them, and a standings
+    batch's verdict depends only on its own blocks and its own fetch's matchdays); their
+    landed rows are found by partition pruning. Other rows are carried over.
+    """
+    spark = warehouse.spark
+    standings_rows = rows.filter(F.col("feed") == "standings_feed").drop("feed")
+    match_rows = rows.filter(F.col("feed") == "match_feed").drop("feed")
+    landed_path = f"{warehouse.root}/_landed/standings_feed"
+    matchday_path = f"{warehouse.root}/_matchdays"
+    standings_rows.write.mode("append").partitionBy("competition", "season").parquet(landed_path)
+    feeds.current_matchday(match_rows).withColumn("epoch", F.lit(epoch_id)).write.mode("append").parquet(matchday_path)
+
+    # The distinct competition-season pairs of one micro-batch: a handful of values.
+    touched = (
+        standings_rows.select("competition", "season").unionByName(match_rows.select("competition", "season")).distinct()
+    ).collect()
+    if not touched:
+        return warehouse.table("raw_standings")
+    in_scope = F.lit(False)
+    for pair in touched:
+        in_scope = in_scope | ((F.col("competition") == pair["competition"]) & (F.col("season") == pair["season"]))
 
-def apply_standings(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
-    """Keep one micro-batch of standings and match rows, then refold the standings table."""
-    for f in ("standings_feed", "match_feed"):
-        rows.filter(F.col("feed") == f).drop("feed").write.mode("append").parquet(f"{warehouse.root}/_landed/{f}")
-    base = warehouse.table("base_raw_standings")
-    new_table, rejected = ingest.fold_standings(
-        base, _read_landed(warehouse, "standings_feed"), _read_landed(warehouse, "match_feed")
+    try:
+        landed = spark.read.parquet(landed_path).filter(in_scope).select(*FEED_SCHEMA.fieldNames())
+    except AnalysisException:
+        landed = spark.createDataFrame([], FEED_SCHEMA)
+    matchdays = (
+        spark.read.parquet(matchday_path)
+        .join(landed.select("batch_id").distinct(), "batch_id", "left_semi")
+        .groupBy("batch_id")
+        .agg(F.max("current_matchday").alias("current_matchday"))
     )
-    warehouse.replace("quarantine_standings", rejected.select(*ingest.QUARANTINE_COLUMNS))
-    return warehouse.replace("raw_standings", new_table)
+    base = warehouse.table("base_raw_standings").filter(in_scope)
+    refolded, rejected = ingest.fold_standings(base, landed, None, matchdays)
+
+    columns = RAW_SCHEMAS["raw_standings"].fieldNames()
+    current = warehouse.table("raw_standings").filter(~in_scope).select(*columns)
+    quarantine = warehouse.table("quarantine_standings")
+    kept = [] if quarantine is None else [quarantine.filter(~in_scope).select(*ingest.QUARANTINE_COLUMNS)]
+    merged_quarantine = rejected.select(*ingest.QUARANTINE_COLUMNS)
+    for q in kept:
+        merged_quarantine = q.unionByName(merged_quarantine)
+    warehouse.replace("quarantine_standings", merged_quarantine)
+    return warehouse.replace("raw_standings", current.unionByName(refolded.select(*columns)))
 
 
 def start(
@@ -159,7 +192,7 @@ def start(
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
         if entity == "standings":
-            apply_standings(warehouse, batch)
+            apply_standings(warehouse, batch, epoch_id)
         else:
             apply_checked_records(warehouse, entity, batch.drop("feed"), epoch_id)
 
