@@ -105,6 +105,8 @@ def apply_checked_records(warehouse: Warehouse, entity: str, rows: DataFrame, ep
     )
     base = warehouse.table(f"base_{table}")
     current = warehouse.table(table)
+    if current is None:  # before the first refold the table is its base
+        current = base
     recomputed, _ = fold(
         base.join(touched, key, "left_semi"), history.join(touched, key, "left_semi"), refused.select("batch_id")
     )
@@ -135,7 +137,8 @@ def apply_standings(warehouse: Warehouse, rows: DataFrame, epoch_id: int) -> Dat
         standings_rows.select("competition", "season").unionByName(match_rows.select("competition", "season")).distinct()
     ).collect()
     if not touched:
-        return warehouse.table("raw_standings")
+        current = warehouse.table("raw_standings")
+        return current if current is not None else warehouse.table("base_raw_standings")
     in_scope = F.lit(False)
     for pair in touched:
         in_scope = in_scope | ((F.col("competition") == pair["competition"]) & (F.col("season") == pair["season"]))
@@ -154,7 +157,10 @@ def apply_standings(warehouse: Warehouse, rows: DataFrame, epoch_id: int) -> Dat
     refolded, rejected = ingest.fold_standings(base, landed, None, matchdays)
 
     columns = RAW_SCHEMAS["raw_standings"].fieldNames()
-    current = warehouse.table("raw_standings").filter(~in_scope).select(*columns)
+    current = warehouse.table("raw_standings")
+    if current is None:  # before the first refold the table is its base
+        current = warehouse.table("base_raw_standings")
+    current = current.filter(~in_scope).select(*columns)
     quarantine = warehouse.table("quarantine_standings")
     kept = [] if quarantine is None else [quarantine.filter(~in_scope).select(*ingest.QUARANTINE_COLUMNS)]
     merged_quarantine = rejected.select(*ingest.QUARANTINE_COLUMNS)
@@ -182,8 +188,7 @@ def start(
     table, feed_names = ENTITIES[entity]
     schema = RAW_SCHEMAS[table]
     initial = seed.select(*schema.fieldNames()) if seed is not None else spark.createDataFrame([], schema)
-    base = warehouse.create_if_absent(f"base_{table}", initial)
-    warehouse.create_if_absent(table, base)
+    warehouse.create_if_absent(f"base_{table}", initial)
 
     stream = None
     for f in feed_names:
@@ -215,4 +220,7 @@ def run_until_caught_up(
     seed = read_raw(spark, seed_folder, table) if seed_folder else None
     query = start(spark, warehouse, landing_folder, entity, checkpoint, seed=seed, max_files=max_files)
     query.awaitTermination()
-    return warehouse.table(table)
+    current = warehouse.table(table)
+    if current is None:  # nothing landed yet: the table is its base
+        current = warehouse.replace(table, warehouse.table(f"base_{table}"))
+    return current
