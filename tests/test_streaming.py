@@ -84,3 +84,52 @@ def test_standings_stream_reads_both_feeds(spark, data_root, tmp_root):
         Warehouse(spark, os.path.join(run, "batch")), standings, matches, read_raw(spark, source, "raw_standings")
     )
     assert rows(streamed) == rows(expected)
+
+
+def test_batch_refused_after_part_of_it_was_applied(spark, tmp_root):
+    import datetime as dt
+
+    from tests import fixtures
+
+    t0 = dt.datetime(2024, 9, 1, 6)
+    good = fixtures.match_record(301, dt.datetime(2024, 9, 7, 15), "FINISHED", 1, 2, 2, 0)
+    other = fixtures.match_record(302, dt.datetime(2024, 9, 8, 15), "TIMED", 3, 4, None, None)
+    bad = fixtures.match_record(303, dt.datetime(2024, 9, 9, 15), "FINISHED", 2, 3, 1, 1, score=True)
+    # Made-up feed: batch 8 arrives in two drops; its second drop holds a record without a score.
+    first = fixtures.feed_rows(spark, [(8, t0, t0, [good, other]), (9, t0, t0, [other])])
+    second = spark.createDataFrame([("XL", 2024, 8, t0, t0 + dt.timedelta(hours=1), 2, bad)], FEED_SCHEMA)
+    run = os.path.join(tmp_root, f"stream-{uuid.uuid4().hex[:8]}")
+    landing = os.path.join(run, "landing")
+    os.makedirs(landing)
+    land(first, landing, "match_feed-1.parquet")
+    warehouse = Warehouse(spark, os.path.join(run, "warehouse"))
+    checkpoint = os.path.join(run, "checkpoint")
+    after_first = incremental.run_until_caught_up(spark, warehouse, landing, "matches", checkpoint)
+    assert sorted(r.match_id for r in after_first.collect()) == [301, 302]
+    land(second, landing, "match_feed-2.parquet")
+    streamed = incremental.run_until_caught_up(spark, warehouse, landing, "matches", checkpoint)
+    expected = ingest.ingest_matches(Warehouse(spark, os.path.join(run, "batch")), first.unionAll(second))
+    assert rows(streamed) == rows(expected)
+    assert [r.match_id for r in streamed.collect()] == [302]  # only batch 9 stands
+    assert [r.batch_id for r in warehouse.table("quarantine_matches").collect()] == [8]
+
+
+def test_restarted_scorer_and_team_streams_equal_batch_ingest(spark, data_root, tmp_root):
+    source = os.path.join(data_root, "odd")
+    for entity, feed_name, raw_name, fold in (
+        ("scorers", "scorer_feed", "raw_scorers", ingest.ingest_scorers),
+        ("teams", "team_feed", "raw_teams", ingest.ingest_teams),
+    ):
+        feed = read_feed(spark, source, feed_name)
+        run = os.path.join(tmp_root, f"stream-{uuid.uuid4().hex[:8]}")
+        landing = os.path.join(run, "landing")
+        os.makedirs(landing)
+        part = F.pmod(F.col("batch_id"), F.lit(2))
+        land(feed.filter(part == 1), landing, f"{feed_name}-1.parquet")
+        warehouse = Warehouse(spark, os.path.join(run, "warehouse"))
+        checkpoint = os.path.join(run, "checkpoint")
+        incremental.run_until_caught_up(spark, warehouse, landing, entity, checkpoint, seed_folder=source)
+        land(feed.filter(part == 0), landing, f"{feed_name}-2.parquet")
+        streamed = incremental.run_until_caught_up(spark, warehouse, landing, entity, checkpoint)
+        expected = fold(Warehouse(spark, os.path.join(run, "batch")), feed, read_raw(spark, source, raw_name))
+        assert rows(streamed) == rows(expected), entity
