@@ -41,10 +41,6 @@ def node(v: Column, path: str) -> Column:
     return F.variant_get(v, f"$.{path}", "variant")
 
 
-def is_json_null(n: Column) -> Column:
-    return F.is_variant_null(n)
-
-
 def json_type(n: Column) -> Column:
     """Spark's name for the JSON type of a variant value: BIGINT, STRING, DECIMAL(p,s), VOID..."""
     return F.schema_of_variant(n)

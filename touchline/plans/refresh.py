@@ -21,9 +21,6 @@ from touchline.plans import ingest
 from touchline.sources.landing import read_feed, read_raw
 from touchline.sources.warehouse import Warehouse
 
-RAW_TABLES = ("raw_matches", "raw_standings", "raw_scorers", "raw_teams")
-
-
 def concurrently(jobs: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
     """Run independent Spark jobs from parallel driver threads; returns their results by name."""
     with ThreadPoolExecutor(max_workers=max(1, len(jobs))) as pool:

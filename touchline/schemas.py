@@ -53,8 +53,6 @@ RAW_TEAMS = _schema(
     " address string, website string, founded int, venue string, ingested_at ts"
 )
 
-QUARANTINE = _schema("batch_id bigint, competition string, season int, invalid_records bigint")
-
 RAW_SCHEMAS = {
     "raw_matches": RAW_MATCHES,
     "raw_standings": RAW_STANDINGS,
