@@ -65,14 +65,10 @@ def apply_checked_records(warehouse: Warehouse, entity: str, rows: DataFrame, ep
     table, (feed,) = ENTITIES[entity]
     fields, key, fold, counted = RECORD_RULES[entity]
     history_path = f"{warehouse.root}/_checked/{feed}"
-    (
-        feeds.checked_records(counted(rows), fields)
-        .withColumn("epoch", F.lit(epoch_id))
-        .write.mode("append")
-        .partitionBy("epoch")
-        .parquet(history_path)
-    )
-    history = spark.read.parquet(history_path)
+    checked = feeds.checked_records(counted(rows), fields).withColumn("epoch", F.lit(epoch_id).cast("bigint"))
+    checked.write.mode("append").partitionBy("epoch").parquet(history_path)
+    # Read with the written schema, so a history holding no rows yet still reads as empty.
+    history = spark.read.schema(checked.schema).parquet(history_path)
     arrived = history.filter(F.col("epoch") == epoch_id).drop("epoch")
     history = history.drop("epoch")
 
