@@ -127,3 +127,50 @@ def test_report_shapes(spark, folder):
     hist = [tuple(r) for r in jobs.goals_histogram(spark, folder).collect()]
     # totals 3, 0, 4, 4, 1, 5, 0: lo 0, hi 5, width ceil(6 / 10) = 1
     assert hist == [(0, 1, 2), (1, 2, 1), (3, 4, 1), (4, 5, 2), (5, 6, 1)]
+
+
+def _folder_with_matches(spark, tmp_root, change):
+    tables = fixtures.raw_tables(spark)
+    tables["raw_matches"] = change(tables["raw_matches"])
+    return fixtures.write_folder(tmp_root, tables)
+
+
+def test_renamed_team_splits_records_and_fails_unique_tests(spark, tmp_root):
+    from pyspark.sql import functions as F
+
+    folder = _folder_with_matches(
+        spark, tmp_root,
+        lambda m: m.withColumn("home_team_name", F.when(F.col("match_id") == 107, "Zenith FC").otherwise(F.col("home_team_name"))),
+    )
+    perf = [r.team_name for r in jobs.fct_team_performance(spark, folder).filter("team_id = 1").collect()]
+    form = [r.team_name for r in jobs.fct_form_table(spark, folder).filter("team_id = 1").collect()]
+    assert sorted(perf) == ["Zenith", "Zenith FC"] and sorted(form) == ["Zenith", "Zenith FC"]
+    report = {(r.model, r.test, r.column_name): r.passed for r in jobs.mart_quality_report(spark, folder).collect()}
+    assert not report[("fct_team_performance", "unique", "team_id")]
+    assert not report[("fct_form_table", "unique", "team_id")]
+
+
+def test_equal_kickoff_breaks_by_match_id(spark, tmp_root):
+    from pyspark.sql import functions as F
+
+    same = dict((m[0], m[1]) for m in fixtures.MATCHES)[107]
+    folder = _folder_with_matches(
+        spark, tmp_root,
+        lambda m: m.withColumn("utc_date", F.when(F.col("match_id") == 106, F.lit(same)).otherwise(F.col("utc_date"))),
+    )
+    zenith = jobs.fct_form_table(spark, folder).filter("team_id = 1").first()
+    assert zenith.form_string == "DWLDW"  # 107 (D) still newest, then 106 (W)
+
+
+def test_root_collation_orders_pair(spark, tmp_root):
+    import datetime as dt
+
+    from touchline.schemas import RAW_MATCHES
+
+    extra = spark.createDataFrame(
+        [(110, "XL", 2024, 10, "FINISHED", dt.datetime(2024, 10, 26, 15), 7, "AZ", 8, "Ajax", 1, 2, "AWAY_TEAM", fixtures.LOADED)],
+        RAW_MATCHES,
+    )
+    folder = _folder_with_matches(spark, tmp_root, lambda m: m.unionByName(extra))
+    row = jobs.fct_head_to_head(spark, folder).filter("team_a_id IN (7, 8)").first()
+    assert (row.team_a_name, row.team_b_name, row.team_a_wins, row.team_b_wins) == ("Ajax", "AZ", 1, 0)
