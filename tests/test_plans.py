@@ -51,3 +51,19 @@ def test_results_do_not_depend_on_time_zone_or_partitions(spark, data_root):
         spark.conf.set("spark.sql.session.timeZone", tz)
         spark.conf.set("spark.sql.shuffle.partitions", parts)
     assert before == after
+
+
+def test_finished_filter_and_columns_reach_the_scan(spark, data_root):
+    plan = plan_text(jobs.fct_monthly_goals(spark, os.path.join(data_root, "sf0.01")))
+    assert "PushedFilters: [IsNotNull(status), EqualTo(status,FINISHED)]" in plan
+    schema = re.search(r"ReadSchema: struct<([^>]*)>", plan).group(1)
+    assert "home_team_name" not in schema and "winner" not in schema and "utc_date" in schema
+
+
+def test_command_line_runs_a_job(spark, data_root, tmp_root):
+    from touchline import cli
+
+    assert "daily_refresh" in cli.job_names() and "busiest_pair" not in cli.job_names()
+    out = os.path.join(tmp_root, "cli-tier-options")
+    cli.main(["tier_options", os.path.join(data_root, "sf0.001"), "--output", out])
+    assert spark.read.parquet(out).count() >= 1
