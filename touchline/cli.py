@@ -1,6 +1,6 @@
 """Run one job from the command line, e.g. under spark-submit.
 
-    spark-submit --master yarn -m touchline daily_refresh /data/league --output /data/out/report
+    spark-submit --py-files touchline.zip touchline/cli.py daily_refresh /data/league --output /data/out/report
     python -m touchline form_table /data/league --show 20
 
 The job's DataFrame is written as Parquet to ``--output`` when given, otherwise shown.
