@@ -65,7 +65,8 @@ class Warehouse:
         df.write.mode("errorifexists").parquet(path)
         commit = self.spark.createDataFrame([(name, version, path)], _COMMITS)
         commit.coalesce(1).write.mode("errorifexists").parquet(f"{self._commits_path}/{path.rsplit('/', 1)[-1]}-{name}")
-        return self.spark.read.parquet(path)
+        # The schema is the one just written, so reading back needs no footer scan.
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def register(self, *names: str) -> None:
         """Publish the current version of each table as a temporary view for ``spark.sql``."""
