@@ -140,7 +140,9 @@ def apply_standings(warehouse: Warehouse, rows: DataFrame, epoch_id: int) -> Dat
         in_scope = in_scope | ((F.col("competition") == pair["competition"]) & (F.col("season") == pair["season"]))
 
     try:
-        landed = spark.read.parquet(landed_path).filter(in_scope).select(*FEED_SCHEMA.fieldNames())
+        # The declared schema also fixes the partition columns' types (a numeric-looking
+        # competition code stays text).
+        landed = spark.read.schema(FEED_SCHEMA).parquet(landed_path).filter(in_scope).select(*FEED_SCHEMA.fieldNames())
     except AnalysisException:
         landed = spark.createDataFrame([], FEED_SCHEMA)
     matchdays = (
