@@ -119,6 +119,10 @@ def league_table(spark: SparkSession, folder: str) -> DataFrame:
     return reports.league_table(_stg_standings(spark, folder))
 
 
+def scoped_league_table(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.scoped_league_table(_stg_standings(spark, folder))
+
+
 def form_table(spark: SparkSession, folder: str) -> DataFrame:
     return reports.form_table(fct_form_table(spark, folder))
 

@@ -83,6 +83,13 @@ def league_table(stg_standings: DataFrame) -> DataFrame:
     ).select(*LEAGUE_COLUMNS)
 
 
+def scoped_league_table(stg_standings: DataFrame) -> DataFrame:
+    """The league table of each competition and season, by position, missing positions last."""
+    return stg_standings.orderBy(
+        *SCOPE, F.col("position").asc_nulls_last(), F.col("team_id").asc_nulls_last(), *_settled(LEAGUE_COLUMNS)
+    ).select(*SCOPE, *LEAGUE_COLUMNS)
+
+
 def _form_order() -> list[Column]:
     return [F.col("form_rank").asc_nulls_last(), F.col("team_id").asc_nulls_last(), F.col("team_name").asc_nulls_last()]
 

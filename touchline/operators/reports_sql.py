@@ -49,6 +49,13 @@ SELECT {LEAGUE_COLUMNS}
 FROM s ORDER BY position ASC NULLS LAST, team_id ASC NULLS LAST, {settled(LEAGUE_COLUMNS)}
 """
 
+SCOPED_LEAGUE_TABLE_SQL = f"""
+WITH s AS ({STG_STANDINGS_SQL})
+SELECT competition, season, {LEAGUE_COLUMNS}
+FROM s ORDER BY competition ASC NULLS LAST, season ASC NULLS LAST, position ASC NULLS LAST, team_id ASC NULLS LAST,
+         {settled(LEAGUE_COLUMNS)}
+"""
+
 FORM_TABLE_SQL = f"""
 WITH f AS ({fct_form_table_sql()})
 SELECT {FORM_COLUMNS} FROM f ORDER BY form_rank ASC NULLS LAST, team_id ASC NULLS LAST, team_name ASC NULLS LAST, {settled(FORM_COLUMNS)}
@@ -190,6 +197,7 @@ SELECT outcome, matches, {half_up('matches', 'total_matches', 1, percent=True)}
 
 SQL = {
     "league_table": LEAGUE_TABLE_SQL,
+    "scoped_league_table": SCOPED_LEAGUE_TABLE_SQL,
     "form_table": FORM_TABLE_SQL,
     "top_form": TOP_FORM_SQL,
     "scoped_top_form": SCOPED_TOP_FORM_SQL,
