@@ -234,6 +234,26 @@ def staging_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.replace("staging_quality_report", report)
 
 
+def scoped_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The 41 column tests on the per-competition-and-season models, unique within each scope."""
+    models = _staging_models(spark, folder)
+    models["stg_scorers"] = _stg_scorers(spark, folder, scope=True)
+    models.update(
+        {
+            "fct_team_performance": scoped_team_performance(spark, folder),
+            "fct_player_performance": scoped_player_performance(spark, folder),
+            "fct_form_table": scoped_form_table(spark, folder),
+            "fct_head_to_head": scoped_head_to_head(spark, folder),
+            "dim_teams": scoped_dim_teams(spark, folder),
+            "fct_monthly_goals": scoped_monthly_goals(spark, folder),
+        }
+    )
+    scope = ["competition", "season"]
+    staging = quality.quality_report(models, quality.STAGING_TESTS, scope).withColumn("layer", F.lit("staging"))
+    mart = quality.quality_report(models, quality.MART_TESTS, scope).withColumn("layer", F.lit("mart"))
+    return staging.unionByName(mart).select("layer", "model", "column_name", "test", "failures", "passed")
+
+
 def staging_test_failures(spark: SparkSession, folder: str) -> DataFrame:
     return quality.test_failures(_staging_models(spark, folder), quality.STAGING_TESTS)
 

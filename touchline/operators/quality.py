@@ -64,11 +64,11 @@ MART_TESTS = (
 Test = tuple[str, str, str, Sequence[str] | None]
 
 
-def check_unique(df: DataFrame, column: str) -> DataFrame:
-    """Non-null values occurring more than once, with their counts (value, rows)."""
+def check_unique(df: DataFrame, column: str, scope: Sequence[str] = ()) -> DataFrame:
+    """Non-null values occurring more than once (within a scope), with their counts (value, rows)."""
     return (
         df.filter(F.col(column).isNotNull())
-        .groupBy(column)
+        .groupBy(*scope, column)
         .agg(F.count(F.lit(1)).alias("rows"))
         .filter(F.col("rows") > 1)
         .select(F.col(column).cast("string").alias("value"), "rows")
@@ -100,11 +100,12 @@ def _test_row(i: int, model: str, column: str, test: str, failures) -> DataFrame
     )
 
 
-def quality_report(models: dict[str, DataFrame], tests: Sequence[Test]) -> DataFrame:
+def quality_report(models: dict[str, DataFrame], tests: Sequence[Test], scope: Sequence[str] = ()) -> DataFrame:
     """One row per test: model, column_name, test, failures and passed.
 
     failures counts NULL rows for not_null and distinct offending values for unique and
-    accepted_values.
+    accepted_values. With ``scope``, a unique test counts repeats within each scope value of
+    the models that carry the scope columns.
     """
     parts = []
     null_tests: dict[str, list[tuple[int, str]]] = {}
@@ -113,7 +114,8 @@ def quality_report(models: dict[str, DataFrame], tests: Sequence[Test]) -> DataF
         if test == "not_null":
             null_tests.setdefault(model, []).append((i, column))
         elif test == "unique":
-            failures = check_unique(df, column).agg(F.count(F.lit(1)).alias("failures"))
+            within = [c for c in scope if c in df.columns]
+            failures = check_unique(df, column, within).agg(F.count(F.lit(1)).alias("failures"))
             parts.append(_test_row(i, model, column, test, failures))
         else:
             failures = check_accepted_values(df, column, values).agg(F.count(F.lit(1)).alias("failures"))
