@@ -11,9 +11,9 @@ Scoring runs in Arrow batches on the executors and reads every text as a whole.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +22,12 @@ from pyspark.sql import functions as F
 
 from touchline.llm.tables import extended, read_table
 
-SAMPLE = {1: 2_500, 0: 5_000}  # labelled texts that the model is fitted on, at most, by label
+SAMPLE = {1: 2_000, 0: 3_000}  # labelled texts that the model is fitted on, at most, by label
 WINDOW, STRIDE = 64, 48  # words
 BUCKETS = 1 << 17
 GRAMS = (4, 5, 6)  # signs of a character n-gram, the break before or after a word included
 HIDDEN = 8
-WINDOWS_AT_ONCE = 4_096
+WINDOWS_AT_ONCE = 2_048
 TEXTS_AT_ONCE = 1_000
 SMOOTHING = 2.0
 
@@ -52,13 +52,13 @@ class Words:
         plain = [w.strip(".,;:!?\"'()[]#$%&*") or w for w in words]
         raw = np.frombuffer(b"\n" + "\n".join(plain).encode() + b"\n", np.uint8).astype(np.uint32)
         breaks = np.flatnonzero(raw == _BREAK)
-        owner = np.cumsum(raw == _BREAK) - 1
+        owner = np.cumsum(raw == _BREAK, dtype=np.int32) - 1
         place = np.arange(len(raw)) - breaks[owner]
         whole = np.add.reduceat(raw * _PLACES[place & 63], breaks[:-1]) if len(words) else np.zeros(0, np.uint32)
         grams = []
         for n in GRAMS:
             if len(raw) < n:
-                grams.append((np.zeros(0, np.int64), np.zeros(0, np.int64)))
+                grams.append((np.zeros(0, np.uint32), np.zeros(0, np.int32)))
                 continue
             count = len(raw) - n + 1
             hashes = np.full(count, n, np.uint32)
@@ -71,11 +71,14 @@ class Words:
 
 def indexed(texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
     """The different words of some texts, each text's words as places in them, and where each text begins."""
-    split = [t.lower().split() for t in texts]
-    known = list(set().union(*split))
-    place = dict(zip(known, range(len(known)), strict=True))
-    starts = np.r_[0, np.cumsum([len(s) for s in split])]
-    return known, np.fromiter(map(place.__getitem__, chain.from_iterable(split)), np.int64, starts[-1]), starts
+    place: defaultdict[str, int] = defaultdict()
+    place.default_factory = place.__len__  # a new word takes the next place
+    found = []
+    for text in texts:
+        words = text.lower().split()
+        found.append(np.fromiter(map(place.__getitem__, words), np.int32, len(words)))
+    starts = np.r_[0, np.cumsum([len(f) for f in found], dtype=np.int64)]
+    return list(place), np.concatenate([np.zeros(0, np.int32), *found]), starts
 
 
 def windows(starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -104,7 +107,7 @@ class Odds:
         """Count in how many texts of each label a bucket occurs, over the texts in `use`."""
         text = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
         size = len(words.word)
-        seen = np.sort((text * size + tokens)[use[text]])
+        seen = np.sort(text[use[text]] * size + tokens[use[text]])
         seen = seen[np.r_[True, seen[1:] != seen[:-1]]] if len(seen) else seen  # a text counts once
         per_word = [np.bincount(seen[toxic[seen // max(size, 1)] == label] % max(size, 1), minlength=size) for label in (0, 1)]
         totals = [max(1, int((use & (toxic == label)).sum())) for label in (0, 1)]
@@ -248,8 +251,11 @@ class ToxicityModel:
         return _sigmoid(self.scale * self._highest(self.odds.inputs(Words.of(known)), tokens, starts).astype(float) + self.shift)
 
 
-def train(texts: list[str], labels: list[int], steps: int = 600, seed: int = 3) -> ToxicityModel:
-    """Fit the model. Each half of the texts is read with the log-odds of the other, so they mean what they will for new texts."""
+def train(texts: list[str], labels: list[int], steps: int = 600, share: float | None = None, seed: int = 3) -> ToxicityModel:
+    """Fit the model. Each half of the texts is read with the log-odds of the other, so they mean what they will for new texts.
+
+    `share` is the share of toxic texts where the scores will be used, by default that of `labels`.
+    """
     toxic, rng = np.array(labels, np.int64), np.random.default_rng(seed)
     known, tokens, starts = indexed(texts)
     words = Words.of(known)
@@ -282,6 +288,8 @@ def train(texts: list[str], labels: list[int], steps: int = 600, seed: int = 3)
     highest = model._highest(inputs, crossed, starts).astype(float)
     empty = np.full(len(texts) // 50 + 1, network.weights["bias"][0], float)
     model.scale, model.shift = _calibrated(np.r_[highest, empty], np.r_[toxic, np.zeros(len(empty), int)])
+    if share:
+        model.shift += float(np.log(share / (1 - share)) - np.log(toxic.mean() / (1 - toxic.mean())))
     return model
 
 
@@ -311,7 +319,8 @@ def fit(docs: DataFrame, labels: DataFrame, sample: dict[int, int] | None = None
     toxic = rows["toxic"].to_pylist()
     if len(set(toxic)) < 2:
         raise ValueError("the model needs toxic and clean labelled texts")
-    return train([t or "" for t in rows["text"].to_pylist()], toxic)
+    share = named.where(F.col("toxic").isin(0, 1)).agg(F.avg("toxic")).first()[0]
+    return train([t or "" for t in rows["text"].to_pylist()], toxic, share=share)
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
