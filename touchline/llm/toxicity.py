@@ -235,20 +235,33 @@ class ToxicityModel:
     scale: float = 1.0
     shift: float = 0.0
 
-    def _highest(self, inputs: np.ndarray, tokens: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """The logit of each text's most toxic window."""
-        projected, (first, sizes, text) = self.network.project(inputs), windows(starts)
-        logits = np.empty(len(text), np.float32)
-        for i in range(0, len(text), WINDOWS_AT_ONCE):
+    def _logits(self, inputs: np.ndarray, tokens: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        projected, logits = self.network.project(inputs), np.empty(len(first), np.float32)
+        for i in range(0, len(first), WINDOWS_AT_ONCE):
             part = slice(i, i + WINDOWS_AT_ONCE)
             places = _places(tokens, first[part], sizes[part], len(inputs))
             logits[part] = self.network.logits(projected, places, sizes[part])
-        return np.maximum.reduceat(logits, np.flatnonzero(np.r_[True, text[1:] != text[:-1]])) if len(text) else logits
+        return logits
 
     def scores(self, texts: list[str]) -> np.ndarray:
         """Toxicity from 0 to 1 for each text."""
         known, tokens, starts = indexed(texts)
-        return _sigmoid(self.scale * self._highest(self.odds.inputs(Words.of(known)), tokens, starts).astype(float) + self.shift)
+        if not texts:
+            return np.zeros(0)
+        first, sizes, text = windows(starts)
+        logits = self._logits(self.odds.inputs(Words.of(known)), tokens, first, sizes)
+        return _sigmoid(self.scale * _highest(logits, text).astype(float) + self.shift)
+
+
+def _highest(values: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """The highest value of each text's windows."""
+    return np.maximum.reduceat(values, np.flatnonzero(np.r_[True, text[1:] != text[:-1]]))
+
+
+def _strongest(values: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """The window of each text with the highest value."""
+    order = np.lexsort((-values, text))
+    return order[np.r_[True, text[order][1:] != text[order][:-1]]]
 
 
 def train(texts: list[str], labels: list[int], steps: int = 600, share: float | None = None, seed: int = 3) -> ToxicityModel:
@@ -263,29 +276,27 @@ def train(texts: list[str], labels: list[int], steps: int = 600, share: float |
     inputs = np.concatenate([Odds.fit(words, tokens, starts, toxic, use).inputs(words) for use in (~half, half)])
     crossed = tokens + np.repeat(np.where(half, 0, len(known)), np.diff(starts))
     first, sizes, text = windows(starts)
-    # Of a toxic text the window with the strongest signs is an example; of a clean one that window and one at random.
-    sums = np.r_[0, np.cumsum(np.maximum(inputs[crossed][:, [0, 1, 3, 5]], 0).max(1) ** 2)] if len(tokens) else np.zeros(1)
-    strength = sums[first + sizes] - sums[first]
-    order = np.lexsort((-strength, text))
-    chosen = order[np.r_[True, text[order][1:] != text[order][:-1]]]
+    # The window with the strongest signs stands for a text: at first by the inputs, then by the network itself.
+    sums = np.r_[0, np.cumsum(np.maximum(inputs[crossed][:, [0, 1, 3, 5]], 0).max(1) ** 2)]
+    chosen = _strongest(sums[first + sizes] - sums[first], text)
     others = rng.permutation(np.flatnonzero(toxic[text] == 0))[: len(texts) // 2]
     chosen = np.r_[chosen, others]
-    empty = len(chosen) // 50 + 1  # a text without words is clean
-    chosen = np.r_[chosen, np.full(empty, len(text))]
-    first, sizes, text = np.r_[first, 0], np.r_[sizes, 0], np.r_[text, len(toxic)]
-    targets = np.r_[toxic, 0].astype(np.float32)
     network = Network.new(inputs.shape[1])
+    model = ToxicityModel(Odds.fit(words, tokens, starts, toxic, np.ones(len(texts), bool)), network)
     mean, spread = {k: 0.0 for k in network.weights}, {k: 0.0 for k in network.weights}
     for step in range(1, steps + 1):
+        if step % (steps // 3) == 0 and step < steps:
+            chosen = np.r_[chosen, _strongest(model._logits(inputs, crossed, first, sizes), text)]
         part = rng.choice(chosen, 128)
-        places = _places(crossed, first[part], sizes[part], len(inputs))
-        for k, g in network.gradients(inputs, places, sizes[part], targets[text[part]]).items():
+        size, label = sizes[part], toxic[text[part]].astype(np.float32)
+        size[:2], label[:2] = 0, 0  # a text without words is clean
+        places = _places(crossed, first[part], size, len(inputs))
+        for k, g in network.gradients(inputs, places, size, label).items():
             mean[k] = 0.9 * mean[k] + 0.1 * g
             spread[k] = 0.99 * spread[k] + 0.01 * g * g
             rate = 0.01 * (1 - step / (steps + 1)) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
             network.weights[k] = (network.weights[k] - rate * mean[k] / (np.sqrt(spread[k]) + 1e-7)).astype(np.float32)
-    model = ToxicityModel(Odds.fit(words, tokens, starts, toxic, np.ones(len(texts), bool)), network)
-    highest = model._highest(inputs, crossed, starts).astype(float)
+    highest = _highest(model._logits(inputs, crossed, first, sizes), text).astype(float)
     empty = np.full(len(texts) // 50 + 1, network.weights["bias"][0], float)
     model.scale, model.shift = _calibrated(np.r_[highest, empty], np.r_[toxic, np.zeros(len(empty), int)])
     if share:
