@@ -30,8 +30,8 @@ from tokenizers import Tokenizer
 from touchline.llm.tables import extended, read_table
 
 VOCABULARY = "word_bpe_49k.json"
-CACHED_CHUNKS = 500_000  # encoded chunks that a worker keeps, about 200 bytes each
-TEXTS_AT_ONCE = 2_000  # texts whose new words are merged together
+CACHED_CHUNKS = 300_000  # encoded chunks that a worker keeps, about 200 bytes each
+TEXTS_AT_ONCE = 1_000  # texts whose new words are merged together
 
 LETTERS = "a-zªµºß-öø-ÿ"  # of Latin-1, after lower-casing
 WORDS = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{LETTERS}]+|[0-9²³¹¼-¾]|[^{LETTERS}0-9²³¹¼-¾]+")

@@ -29,7 +29,7 @@ TREES = 24
 LONGEST_PREFIX = 16
 RECALL = 0.995  # of pairs just at the similarity
 BLOCK = 512  # texts compared with each other in one task
-KNOWN_WORDS = 500_000  # word hashes that a worker keeps
+KNOWN_WORDS = 200_000  # word hashes that a task keeps
 
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63], np.uint64)
 
@@ -172,6 +172,7 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ],
             names=["doc_id", "key", "labels", "sketch"],
         )
+    _WORD_HASHES.clear()  # the worker lives on for other tasks
 
 
 def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
