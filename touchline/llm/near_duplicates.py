@@ -4,8 +4,8 @@
 2. Every tree of the forest labels a text with MinHashes. Two texts meet where they share a prefix of the
    label; `prefix_length` shortens it from the full length until enough similar pairs meet in some tree.
    Sorting by tree and prefix puts the texts below one trie node side by side, and a bit sketch of all
-   MinHashes sorts out most pairs that met by chance. What leaves a node is a forest of edges, one
-   fewer than its texts, not all its pairs.
+   MinHashes sorts out most pairs that met by chance. What leaves a node is a forest of edges, at most
+   one for each text, not all its pairs.
 3. The connected parts of these edges hold every candidate pair. Their texts are brought together in
    blocks, and every pair is verified on the n-grams themselves. A large part is dealt as many pairs of
    blocks, so no task gets an unbounded group, and only counts and a forest of true links leave a task.
@@ -120,30 +120,28 @@ class Parts:
             x = self.parent[x]
         return x
 
-    def join(self, a: int, b: int) -> bool:
-        """Whether `a` and `b` were apart."""
+    def join(self, a: int, b: int) -> None:
         a, b = self.find(a), self.find(b)
-        self.parent[max(a, b)] = min(a, b)
-        return a != b
-
-
-def _forest_of(close: np.ndarray, parts: Parts, row: int, columns: int) -> Iterator[tuple[int, int]]:
-    """The pairs (row + i, columns + j) of a boolean matrix that join parts that were apart."""
-    for i in np.flatnonzero(close.any(1)).tolist():
-        for j in np.flatnonzero(close[i]).tolist():
-            if parts.join(row + i, columns + j):
-                yield row + i, columns + j
+        self.parent[max(a, b)] = min(a, b)  # the smallest place stands for its part
 
 
 def _node_edges(ids: np.ndarray, sketches: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
-    """Edges that connect the texts of one trie node whose sketches are close."""
+    """Edges from texts of one trie node to the smallest identifier that close sketches connect them with.
+
+    Nodes of other trees mostly name the same smallest identifiers, so few different edges remain.
+    """
+    order = np.argsort(ids)
+    ids, sketches = ids[order], sketches[order]
     parts, half = Parts(len(ids)), sketches.shape[1] // 2
     for i in range(0, len(ids), BLOCK):
         for j in range(i, len(ids), BLOCK):
             differ = sketches[i : i + BLOCK, None] ^ sketches[None, j : j + BLOCK]
             close = np.bitwise_count(differ[:, :, :half] | differ[:, :, half:]).sum(2) <= most
-            for a, b in _forest_of(np.triu(close, 1) if i == j else close, parts, i, j):
-                yield int(ids[a]), int(ids[b])
+            for a, b in zip(*np.nonzero(np.triu(close, 1) if i == j else close), strict=True):
+                parts.join(i + int(a), j + int(b))
+    for i in range(len(ids)):
+        if (first := parts.find(i)) != i:
+            yield int(ids[i]), int(ids[first])
 
 
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -247,12 +245,12 @@ def _similar(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
 
 def _verified(table: pa.Table) -> pa.Table:
     """Compare the texts of a pair of blocks: the links of each text, and edges that connect linked texts."""
+    table = table.sort_by("doc_id")
     row, column = table["row"][0].as_py(), table["column"][0].as_py()
     ids, chunks = table["doc_id"].to_pylist(), np.array(table["chunk"].to_pylist())
     grams = [np.unique(ngrams(t or "")) for t in table["text"].to_pylist()]
     sides = [np.flatnonzero(chunks == c) for c in (row, column)]
     links, parts = np.zeros(len(ids), np.int64), Parts(len(ids))
-    edges = []
     for i in range(0, len(sides[0]), BLOCK):
         for j in range(i if row == column else 0, len(sides[1]), BLOCK):
             a, b = sides[0][i : i + BLOCK], sides[1][j : j + BLOCK]
@@ -262,8 +260,8 @@ def _verified(table: pa.Table) -> pa.Table:
             np.add.at(links, a, close.sum(1))
             np.add.at(links, b, close.sum(0))
             for x, y in zip(*np.nonzero(close), strict=True):
-                if parts.join(int(a[x]), int(b[y])):
-                    edges.append((ids[a[x]], ids[b[y]]))
+                parts.join(int(a[x]), int(b[y]))
+    edges = [(ids[i], ids[first]) for i in range(len(ids)) if (first := parts.find(i)) != i]
     rows = [(i, None, n) for i, n in zip(ids, links.tolist(), strict=True) if n] + [(a, b, 0) for a, b in edges]
     columns = list(zip(*rows, strict=True)) or [(), (), ()]
     return pa.table({k: pa.array(c, pa.int64()) for k, c in zip(("a", "b", "links"), columns, strict=True)})
