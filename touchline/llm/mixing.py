@@ -24,7 +24,7 @@ from touchline.llm.tables import read_table
 CYCLE = 1_000  # blocks
 MOST_SOURCES = 500  # bounds the schedule, which goes to every executor: a cycle per source at most
 BLOCK_CHARS = 65_536
-BUCKET_CHARS = 64_000_000  # text of one source that is laid out in one task
+BUCKET_CHARS = 4_000_000  # text of one source that is laid out in one task
 
 
 def parts(weights: dict[str, float]) -> dict[str, int]:
