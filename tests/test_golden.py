@@ -174,3 +174,30 @@ def test_root_collation_orders_pair(spark, tmp_root):
     folder = _folder_with_matches(spark, tmp_root, lambda m: m.unionByName(extra))
     row = jobs.fct_head_to_head(spark, folder).filter("team_a_id IN (7, 8)").first()
     assert (row.team_a_name, row.team_b_name, row.team_a_wins, row.team_b_wins) == ("Ajax", "AZ", 1, 0)
+
+
+def test_win_counts_between_names_that_only_sort_as_equal(spark, tmp_root):
+    from pyspark.sql import functions as F
+
+    composed, decomposed = "Café", "Café"
+    path = _folder_with_matches(
+        spark,
+        tmp_root,
+        lambda m: m.filter("match_id = 101").withColumns({"home_team_name": F.lit(composed), "away_team_name": F.lit(decomposed)}),
+    )
+    (row,) = jobs.fct_head_to_head(spark, path).collect()
+    assert (row.team_a_name, row.team_a_wins, row.team_b_wins, row.draws) == (decomposed, 0, 1, 0)
+
+
+def test_named_pair_is_oriented_as_asked(spark, folder):
+    record = jobs.fct_head_to_head(spark, folder).orderBy("team_a_name", "team_b_name").first()
+    a, b = record.team_a_name, record.team_b_name
+    (same,) = jobs.head_to_head_pair(spark, folder, (a, b)).collect()
+    (swapped,) = jobs.head_to_head_pair(spark, folder, (b, a)).collect()
+    assert same.total_matches == swapped.total_matches == record.total_matches
+    assert jobs.head_to_head_pair(spark, folder, (a, "Nobody's Town")).count() == 0
+
+
+def test_founding_report_keeps_all_tiers_unless_asked(spark, folder):
+    assert jobs.teams_by_founding(spark, folder).count() == jobs.dim_teams(spark, folder).count()
+    assert jobs.teams_by_founding(spark, folder, ["Relegation Zone"]).count() == 1

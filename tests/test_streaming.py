@@ -133,3 +133,21 @@ def test_restarted_scorer_and_team_streams_equal_batch_ingest(spark, data_root,
         streamed = incremental.run_until_caught_up(spark, warehouse, landing, entity, checkpoint)
         expected = fold(Warehouse(spark, os.path.join(run, "batch")), feed, read_raw(spark, source, raw_name))
         assert rows(streamed) == rows(expected), entity
+
+
+def test_stream_reads_a_feed_in_any_layout(spark, data_root, tmp_root):
+    source = os.path.join(data_root, "sf0.001")
+    feed = read_feed(spark, source, "team_feed")
+    expected = None
+    for layout in ("file", "folder", "partitioned"):
+        run = os.path.join(tmp_root, f"layout-{uuid.uuid4().hex[:8]}")
+        os.makedirs(run)
+        if layout == "file":
+            land(feed, run, "team_feed.parquet")
+        else:
+            writer = feed.repartition(3).write
+            (writer.partitionBy("competition", "season") if layout == "partitioned" else writer).parquet(f"{run}/team_feed.parquet")
+        warehouse = Warehouse(spark, f"{run}/warehouse")
+        streamed = rows(incremental.run_until_caught_up(spark, warehouse, run, "teams", f"{run}/checkpoint", seed_folder=source))
+        expected = expected or streamed
+        assert streamed == expected and len(streamed) > 0, layout

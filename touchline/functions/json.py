@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # ISO-8601 date-time text in UTC: 'Z' or a zero offset, optional seconds and fraction.
-UTC_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?(Z|[+-]00:?00)$"
+UTC_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]00:?00)$"
 
 
 @dataclass(frozen=True)
@@ -52,6 +52,7 @@ def text_of(n: Column) -> Column:
 
 def _utc_value(text: Column) -> Column:
     local = F.regexp_replace(text, r"(Z|[+-]00:?00)$", "")
+    local = F.regexp_replace(local, r"(\.\d{6})\d+$", "$1")  # cut to microseconds
     return local.try_cast("timestamp_ntz")
 
 

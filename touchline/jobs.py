@@ -8,6 +8,8 @@ return what they wrote, read back.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,9 +20,6 @@ from touchline.sources.landing import read_feed, read_raw
 from touchline.sources.warehouse import Warehouse
 from touchline.streaming import incremental
 
-# Tiers shown by the founding-year report when run as a job.
-FOUNDING_REPORT_TIERS = ("Champions League", "Relegation Zone")
-
 
 # -- staging ----------------------------------------------------------------------------------
 
@@ -155,8 +154,9 @@ def teams_directory(spark: SparkSession, folder: str) -> DataFrame:
     return reports.teams_directory(dim_teams(spark, folder))
 
 
-def teams_by_founding(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.teams_by_founding(dim_teams(spark, folder), FOUNDING_REPORT_TIERS)
+def teams_by_founding(spark: SparkSession, folder: str, tiers: Sequence[str] | None = None) -> DataFrame:
+    """Directory teams of the chosen league tiers, by default of all, oldest first."""
+    return reports.teams_by_founding(dim_teams(spark, folder), tiers)
 
 
 def team_names(spark: SparkSession, folder: str) -> DataFrame:
@@ -202,17 +202,22 @@ def busiest_pair(h2h: DataFrame) -> tuple[str, str] | None:
     return (row[0]["team_b_name"], row[0]["team_a_name"]) if row else None
 
 
-def head_to_head_pair(spark: SparkSession, folder: str) -> DataFrame:
-    """The record of the pair that met most often, asked for in reverse name order."""
-    h2h = fct_head_to_head(spark, folder)
-    a, b = busiest_pair(h2h) or ("", "")
-    return reports.head_to_head_pair(h2h, a, b)
+def _pair_record(spark: SparkSession, folder: str, teams: tuple[str, str] | None) -> tuple[DataFrame, str, str]:
+    """The record of two named teams, from their matches alone; by default the pair that met most often."""
+    a, b = teams or busiest_pair(fct_head_to_head(spark, folder)) or ("", "")
+    matches = _stg_matches(spark, folder).filter(F.col("home_team_name").isin(a, b) & F.col("away_team_name").isin(a, b))
+    return reports.head_to_head_pair(marts.fct_head_to_head(matches), a, b), a, b
+
+
+def head_to_head_pair(spark: SparkSession, folder: str, teams: tuple[str, str] | None = None) -> DataFrame:
+    """The record between two named teams, the first-named first; by default of the pair that met most
+    often, asked for in reverse name order."""
+    return _pair_record(spark, folder, teams)[0]
 
 
-def head_to_head_outcomes(spark: SparkSession, folder: str) -> DataFrame:
-    h2h = fct_head_to_head(spark, folder)
-    a, b = busiest_pair(h2h) or ("", "")
-    return reports.head_to_head_outcomes(reports.head_to_head_pair(h2h, a, b), a, b)
+def head_to_head_outcomes(spark: SparkSession, folder: str, teams: tuple[str, str] | None = None) -> DataFrame:
+    """Wins, draws and losses between two named teams, by default of the pair that met most often."""
+    return reports.head_to_head_outcomes(*_pair_record(spark, folder, teams))
 
 
 # -- quality ----------------------------------------------------------------------------------

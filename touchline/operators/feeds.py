@@ -75,27 +75,13 @@ STANDING_ENTRY_KEYS = (
 SCORER_POSITIONS_COUNTED = 50
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan narrower than the cluster's cores before CPU-heavy JSON parsing.
-
-    A feed landed as one large row group scans as a single task; round-robin repartitioning
-    lets every core parse. A scan that already has enough splits is left as it is.
-    """
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access keep the scan as planned
-        return df
-    return df.repartition(target) if splits < target else df
-
-
 def checked_records(feed: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Every landed row with its sorted reason codes and typed field values.
 
     The record is parsed once; malformed JSON reads as an empty record, so each required path
     reports as absent.
     """
-    parsed = spread(feed).select(*META, F.try_parse_json("record").alias("_v"))
+    parsed = feed.select(*META, F.try_parse_json("record").alias("_v"))
     nodes = parsed.select(*META, *[node(F.col("_v"), f.path).alias(f"_n{i}") for i, f in enumerate(fields)])
     # Each field's JSON type, text (text fields only) and typed value are computed once here,
     # in projections (where Spark shares repeated subexpressions), and only read by the checks.
@@ -200,7 +186,7 @@ def current_matchday(match_feed: DataFrame) -> DataFrame:
     NULL when no record has one. Records are not otherwise validated, and copies do not
     matter to a maximum.
     """
-    per_record = spread(match_feed).select(
+    per_record = match_feed.select(
         "batch_id", "competition", "season", _integer_matchday(F.try_parse_json("record")).alias("md")
     )
     return per_record.groupBy("batch_id").agg(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.numeric import exact_ratio
 from touchline.functions.ranking import competition_rank, competition_ranks
-from touchline.functions.text import collated, sorts_before
+from touchline.functions.text import sorts_before
 
 SCOPE = ("competition", "season")
 FORM_MATCHES = 5
@@ -255,11 +255,11 @@ def fct_form_table(stg_matches: DataFrame, n: int = FORM_MATCHES, scope: bool =
 def canonical_pair(stg_matches: DataFrame, scope: bool = False) -> DataFrame:
     """Each match as (team A, team B): A is the side whose name sorts first in root collation.
 
-    Equal or NULL names leave the away side as A; a win is credited only when the names
-    compare strictly one way or the other.
+    Names that sort as equal, or a NULL name, leave the away side as A. A win is credited only
+    where the names differ, be it only in how an accent is encoded.
     """
     home_first = F.coalesce(sorts_before("home_team_name", "away_team_name"), F.lit(False))
-    away_first = F.coalesce(collated("home_team_name") > collated("away_team_name"), F.lit(False))
+    away_first = ~home_first & F.coalesce(F.col("home_team_name") != F.col("away_team_name"), F.lit(False))
     result = F.col("result")
 
     def oriented(a: str, b: str) -> Column:

@@ -128,7 +128,8 @@ def fct_head_to_head_sql(scope: bool = False) -> str:
 WITH stg AS ({STG_MATCHES_SQL}),
 p AS (
   SELECT *, coalesce(home_team_name COLLATE en < away_team_name COLLATE en, false) AS hf,
-            coalesce(home_team_name COLLATE en > away_team_name COLLATE en, false) AS af
+            coalesce(home_team_name <> away_team_name, false)
+              AND NOT coalesce(home_team_name COLLATE en < away_team_name COLLATE en, false) AS af
   FROM stg),
 g AS (
   SELECT {s}CASE WHEN hf THEN home_team_id ELSE away_team_id END AS team_a_id,

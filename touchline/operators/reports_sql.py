@@ -107,7 +107,7 @@ SELECT {DIRECTORY_COLUMNS} FROM d ORDER BY current_position ASC NULLS LAST, team
 
 TEAMS_BY_FOUNDING_SQL = f"""
 WITH d AS ({dim_teams_sql()})
-SELECT {DIRECTORY_COLUMNS} FROM d WHERE league_tier IN ('Champions League', 'Relegation Zone')
+SELECT {DIRECTORY_COLUMNS} FROM d
 ORDER BY founded ASC NULLS LAST, team_id ASC NULLS LAST, {settled(DIRECTORY_COLUMNS)}
 """
 

@@ -41,8 +41,10 @@ class Warehouse:
     def _commits(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(_COMMITS).parquet(f"{self._commits_path}/*")
-        except AnalysisException:
-            return None
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None  # nothing committed yet
 
     def current_path(self, name: str) -> str | None:
         """Folder of the newest committed version of ``name``, or None."""
@@ -59,7 +61,11 @@ class Warehouse:
         return None if path is None else self.spark.read.parquet(path)
 
     def replace(self, name: str, df: DataFrame) -> DataFrame:
-        """Write ``df`` as the new version of ``name`` and return it read back."""
+        """Write ``df`` as the new version of ``name`` and return it read back.
+
+        A table has one writer at a time: of two that start from the same version, the later
+        commit wins whole.
+        """
         version = time.time_ns()
         path = f"{self.root}/{name}/v{version}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(path)

@@ -9,7 +9,8 @@ never the wall clock.
 
 Matches, scorers and teams are refused per record, so each micro-batch is checked once and its
 typed rows are appended to a history of checked rows in the warehouse. Only the keys the
-micro-batch touches (its own keys, and the keys of batches it refuses for the first time) are
+micro-batch touches (its own keys, and all keys of the batches it refuses, so that a replay after a
+crash between the two table writes repeats the whole effect) are
 refolded from that history; every other row of the table is carried over. Refusal only grows,
 so the quarantine is the union of what each micro-batch refuses, one row per batch.
 
@@ -48,11 +49,17 @@ RECORD_RULES = {
 
 
 def feed_stream(spark: SparkSession, landing_folder: str, feed: str, max_files: int | None = None) -> DataFrame:
-    """Landed files named ``<feed>*.parquet`` in ``landing_folder``, read as a stream."""
-    reader = spark.readStream.schema(FEED_SCHEMA).option("pathGlobFilter", f"{feed}*.parquet")
+    """A landed feed as a stream: the folder ``<feed>.parquet``, partitioned or not, if there is one,
+    else all files named ``<feed>*.parquet``.
+    """
+    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{landing_folder}/{feed}.parquet")
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    whole = files.exists(folder) and files.getFileStatus(folder).isDirectory()
+    reader = spark.readStream.schema(FEED_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(landing_folder).withColumn("feed", F.lit(feed))
+    path = f"{landing_folder}/{feed}{'' if whole else '*'}.parquet"
+    return reader.parquet(path).select(*FEED_SCHEMA.fieldNames(), F.lit(feed).alias("feed"))
 
 
 def _quarantine_name(table: str) -> str:
@@ -79,9 +86,7 @@ def apply_checked_records(warehouse: Warehouse, entity: str, rows: DataFrame, ep
     # after the new version is written.
     if before is None:
         refused = warehouse.replace(quarantine_name, refused_now)
-        first_refused = refused.select("batch_id")
     else:
-        first_refused = refused_now.select("batch_id").join(before.select("batch_id"), "batch_id", "left_anti")
         merged = before.select(*ingest.QUARANTINE_COLUMNS).unionByName(refused_now)
         merged = merged.groupBy("batch_id").agg(
             F.min("competition").alias("competition"),
@@ -95,7 +100,7 @@ def apply_checked_records(warehouse: Warehouse, entity: str, rows: DataFrame, ep
         has_key = has_key & F.col(k).isNotNull()
     touched = (
         arrived.select(*key)
-        .unionByName(history.join(first_refused, "batch_id", "left_semi").select(*key))
+        .unionByName(history.join(refused_now, "batch_id", "left_semi").select(*key))
         .filter(has_key)
         .distinct()
     )
@@ -128,22 +133,20 @@ def apply_standings(warehouse: Warehouse, rows: DataFrame, epoch_id: int) -> Dat
     standings_rows.write.mode("append").partitionBy("competition", "season").parquet(landed_path)
     feeds.current_matchday(match_rows).withColumn("epoch", F.lit(epoch_id)).write.mode("append").parquet(matchday_path)
 
-    # The distinct competition-season pairs of one micro-batch: a handful of values.
-    touched = (
-        standings_rows.select("competition", "season").unionByName(match_rows.select("competition", "season")).distinct()
-    ).collect()
-    if not touched:
+    scope = ["competition", "season"]
+    touched = standings_rows.select(*scope).unionByName(match_rows.select(*scope)).distinct()
+    if touched.isEmpty():
         current = warehouse.table("raw_standings")
         return current if current is not None else warehouse.table("base_raw_standings")
-    in_scope = F.lit(False)
-    for pair in touched:
-        in_scope = in_scope | ((F.col("competition") == pair["competition"]) & (F.col("season") == pair["season"]))
 
     try:
         # The declared schema also fixes the partition columns' types (a numeric-looking
         # competition code stays text).
-        landed = spark.read.schema(FEED_SCHEMA).parquet(landed_path).filter(in_scope).select(*FEED_SCHEMA.fieldNames())
-    except AnalysisException:
+        landed = spark.read.schema(FEED_SCHEMA).parquet(landed_path)
+        landed = landed.join(touched, scope, "left_semi").select(*FEED_SCHEMA.fieldNames())
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         landed = spark.createDataFrame([], FEED_SCHEMA)
     matchdays = (
         spark.read.parquet(matchday_path)
@@ -151,16 +154,16 @@ def apply_standings(warehouse: Warehouse, rows: DataFrame, epoch_id: int) -> Dat
         .groupBy("batch_id")
         .agg(F.max("current_matchday").alias("current_matchday"))
     )
-    base = warehouse.table("base_raw_standings").filter(in_scope)
+    base = warehouse.table("base_raw_standings").join(touched, scope, "left_semi")
     refolded, rejected = ingest.fold_standings(base, landed, None, matchdays)
 
     columns = RAW_SCHEMAS["raw_standings"].fieldNames()
     current = warehouse.table("raw_standings")
     if current is None:  # before the first refold the table is its base
         current = warehouse.table("base_raw_standings")
-    current = current.filter(~in_scope).select(*columns)
+    current = current.join(touched, scope, "left_anti").select(*columns)
     quarantine = warehouse.table("quarantine_standings")
-    kept = [] if quarantine is None else [quarantine.filter(~in_scope).select(*ingest.QUARANTINE_COLUMNS)]
+    kept = [] if quarantine is None else [quarantine.join(touched, scope, "left_anti").select(*ingest.QUARANTINE_COLUMNS)]
     merged_quarantine = rejected.select(*ingest.QUARANTINE_COLUMNS)
     for q in kept:
         merged_quarantine = q.unionByName(merged_quarantine)
@@ -180,12 +183,14 @@ def start(
 ):
     """Start the stream for ``entity``; returns the StreamingQuery.
 
-    The first start records the raw table as it stands (``seed``, or empty) as the base of
-    every refold; later starts reuse it.
+    The first start records the raw table as it stands (``seed``, else the warehouse's own table,
+    else empty) as the base of every refold; later starts reuse it. Batch ingests into the same
+    table must come before the first start: the stream does not see later ones.
     """
     table, feed_names = ENTITIES[entity]
     schema = RAW_SCHEMAS[table]
-    initial = seed.select(*schema.fieldNames()) if seed is not None else spark.createDataFrame([], schema)
+    stored = seed if seed is not None else warehouse.table(table)
+    initial = stored.select(*schema.fieldNames()) if stored is not None else spark.createDataFrame([], schema)
     warehouse.create_if_absent(f"base_{table}", initial)
 
     stream = None
