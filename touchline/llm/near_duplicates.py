@@ -296,7 +296,7 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     )
     blocks = rows.dropDuplicates(["doc_id"]) if id_column != "doc_id" else rows
     found = written(
-        blocks.join(dealt, "doc_id")
+        blocks.join(dealt.hint("merge"), "doc_id")  # the same plan at every size
         .select("doc_id", "text", "chunk", "part", "row", "column")
         .groupBy("part", "row", "column")
         .applyInArrow(_verified, "a long, b long, links long")
