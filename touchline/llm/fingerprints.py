@@ -89,14 +89,14 @@ def edit_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     quarter = docs.select("doc_id", F.floor(F.length("text") / 4).cast("int").alias("taken"))
     steps = successors(docs.select("doc_id"), "doc_id", id_buckets(docs, "doc_id")).join(quarter, "doc_id")
     steps = steps.select(F.col("doc_id").alias("before_id"), "next_id", "taken")
-    texts = with_fingerprint(docs)
-    following = texts.join(steps, texts["doc_id"] == steps["next_id"]).select(
-        "before_id", F.expr("substring(text, 1, taken)").alias("inserted"), F.col("pieces").alias("next_pieces")
+    # Both joins take the same columns by the same key, so the texts are shuffled once.
+    following = docs.join(steps.hint("merge"), docs["doc_id"] == steps["next_id"]).select(
+        "before_id", F.expr("substring(text, 1, taken)").alias("inserted"), pieces(F.col("text")).alias("next_pieces")
     )
-    edited = texts.join(following, texts["doc_id"] == following["before_id"]).withColumn(
+    edited = docs.join(following.hint("merge"), docs["doc_id"] == following["before_id"]).withColumn(
         "edited", F.expr("concat(substring(text, 1, length(text) - cast(floor(length(text) / 4) as int)), inserted)")
     )
-    return with_fingerprint(edited, "edited", "edited_").select(
+    return with_fingerprint(with_fingerprint(edited), "edited", "edited_").select(
         "doc_id",
         F.length("text").cast("long").alias("n_chars"),
         F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
