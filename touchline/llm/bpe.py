@@ -49,21 +49,55 @@ def chunks(text: str) -> list[str]:
 class ChunkEncoder:
     """Encodes texts chunk by chunk; white space separates tokens, so each chunk has the same ids in every text."""
 
-    def __init__(self) -> None:
+    def __init__(self, path: str) -> None:
         self.cache: dict[str, bytes] = {}
+        with open(path, encoding="utf-8") as file:
+            spec = json.load(file)
+        self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        self.cut = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
+        shown = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes that stand for themselves
+        self.signs = {b: chr(b) for b in shown}
+        self.signs |= {b: chr(256 + i) for i, b in enumerate(b for b in range(256) if b not in self.signs)}
+        self.bytes = {sign: b for b, sign in self.signs.items()}
+        self.library = Tokenizer.from_file(path)
+        self.normal, self.split = self.library.normalizer.normalize_str, self.library.pre_tokenizer.pre_tokenize_str
 
-    def learn(self, new: set[str]) -> None:
-        """Put the ids of new chunks into the cache, packed as little-endian unsigned 32-bit integers."""
+    def merge_words(self, words: list[bytes]) -> list[bytes]:
+        """The ids of each word, packed as little-endian unsigned 32-bit integers."""
         raise NotImplementedError
 
+    def _words(self, part: str) -> list[bytes]:
+        """The words of a part without white space; the library knows the letters beyond Latin-1."""
+        if part.isascii() or max(part) <= "ÿ":
+            return [w.encode() for w in WORDS.findall(part.lower())]
+        return [bytes(map(self.bytes.__getitem__, w)) for w, _ in self.split(self.normal(part))]
+
+    def learn(self, new: set[str]) -> None:
+        """Put the ids of new chunks into the cache."""
+        plain: dict[str, bytes] = {}  # chunks that are one word
+        mixed: dict[str, list[bytes | int]] = {}
+        for chunk in new:
+            if self.cut and "<" in chunk:
+                parts = self.cut.split(chunk)
+                mixed[chunk] = [x for p in parts for x in ([self.special[p]] if p in self.special else self._words(p))]
+            elif len(words := self._words(chunk)) == 1:
+                plain[chunk] = words[0]
+            else:
+                mixed[chunk] = words
+        words = list({*plain.values(), *(x for plan in mixed.values() for x in plan if isinstance(x, bytes))})
+        ids = dict(zip(words, self.merge_words(words), strict=True))
+        for chunk, word in plain.items():
+            self.cache[chunk] = ids[word]
+        for chunk, plan in mixed.items():
+            self.cache[chunk] = b"".join(ids[x] if isinstance(x, bytes) else x.to_bytes(4, "little") for x in plan)
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, packed as little-endian unsigned 32-bit integers."""
         split = [chunks(t) for t in texts]
         seen = set().union(*split)
         new = seen.difference(self.cache)
-        if len(self.cache) + len(new) > CACHED_CHUNKS:
-            self.cache.clear()
-            new = seen
+        if len(self.cache) + len(new) > CACHED_CHUNKS:  # chunks that recur stay
+            self.cache = {c: self.cache[c] for c in seen.difference(new)}
         gc.disable()  # hundreds of thousands of small objects without cycles
         try:
             self.learn(new)
@@ -74,14 +108,12 @@ class ChunkEncoder:
 
 class PairIndexBpe(ChunkEncoder):
     def __init__(self, path: str) -> None:
-        super().__init__()
+        super().__init__(path)
         with open(path, encoding="utf-8") as file:
-            spec = json.load(file)
-        model = spec["model"]
+            model = json.load(file)["model"]
         vocabulary: dict[str, int] = model["vocab"]
         suffix = model["end_of_word_suffix"]
         merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
-        self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.tokens = [""] * (max([*vocabulary.values(), *self.special.values()]) + 1)
         for token, i in [*vocabulary.items(), *self.special.items()]:
             self.tokens[i] = token
@@ -95,15 +127,8 @@ class PairIndexBpe(ChunkEncoder):
         keys = self.left * len(self.tokens) + self.right
         self.by_key = np.argsort(keys)
         self.keys = keys[self.by_key]
-        shown = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes that stand for themselves
-        signs = {b: chr(b) for b in shown}
-        signs |= {b: chr(256 + i) for i, b in enumerate(b for b in range(256) if b not in signs)}
-        self.bytes = {sign: b for b, sign in signs.items()}
-        splitter = Tokenizer.from_file(path)
-        self.normal, self.split = splitter.normalizer.normalize_str, splitter.pre_tokenizer.pre_tokenize_str
-        self.inside = np.array([vocabulary[signs[b]] for b in range(256)], np.int64)
-        self.last = np.array([vocabulary[signs[b] + suffix] for b in range(256)], np.int64)
-        self.cut = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
+        self.inside = np.array([vocabulary[self.signs[b]] for b in range(256)], np.int64)
+        self.last = np.array([vocabulary[self.signs[b] + suffix] for b in range(256)], np.int64)
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of each pair, -1 for pairs that never merge."""
@@ -169,30 +194,6 @@ class PairIndexBpe(ChunkEncoder):
         starts = np.r_[0, stops[:-1] + 4]
         return [ids[i:j] for i, j in zip(starts.tolist(), stops.tolist(), strict=True)]
 
-    def _words(self, part: str) -> list[bytes]:
-        """The words of a part without white space; the library knows the letters beyond Latin-1."""
-        if part.isascii() or max(part) <= "ÿ":
-            return [w.encode() for w in WORDS.findall(part.lower())]
-        return [bytes(map(self.bytes.__getitem__, w)) for w, _ in self.split(self.normal(part))]
-
-    def learn(self, new: set[str]) -> None:
-        plain: dict[str, bytes] = {}  # chunks that are one word
-        mixed: dict[str, list[bytes | int]] = {}
-        for chunk in new:
-            if self.cut and "<" in chunk:
-                parts = self.cut.split(chunk)
-                mixed[chunk] = [x for p in parts for x in ([self.special[p]] if p in self.special else self._words(p))]
-            elif len(words := self._words(chunk)) == 1:
-                plain[chunk] = words[0]
-            else:
-                mixed[chunk] = words
-        words = list({*plain.values(), *(x for plan in mixed.values() for x in plan if isinstance(x, bytes))})
-        ids = dict(zip(words, self.merge_words(words), strict=True))
-        for chunk, word in plain.items():
-            self.cache[chunk] = ids[word]
-        for chunk, plan in mixed.items():
-            self.cache[chunk] = b"".join(ids[x] if isinstance(x, bytes) else x.to_bytes(4, "little") for x in plan)
-
     def decode(self, ids: bytes) -> str:
         """The tokens of packed ids, separated by spaces, as a vocabulary without a decoder gives them."""
         return " ".join(map(self.tokens.__getitem__, memoryview(ids).cast("I")))

@@ -8,6 +8,7 @@ documents without reading their neighbours. A reader that selects `doc_id` and `
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -15,7 +16,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from touchline.llm.bpe import TEXTS_AT_ONCE, ChunkEncoder, vocabulary_path
 from touchline.llm.tables import id_buckets, read_table, running_start, shared_folder
@@ -31,18 +31,11 @@ LAYOUT = {
 
 
 class LibraryEncoder(ChunkEncoder):
-    """Ids from the tokenizers library."""
-
-    def __init__(self, path: str) -> None:
-        super().__init__()
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.no_padding()
-        self.tokenizer.no_truncation()
-
-    def learn(self, new: set[str]) -> None:
-        order = list(new)
-        for chunk, found in zip(order, self.tokenizer.encode_batch_fast(order, add_special_tokens=False), strict=True):
-            self.cache[chunk] = np.array(found.ids, "<u4").tobytes()
+    """Ids from the model of the tokenizers library, which merges each different new word once."""
+
+    def merge_words(self, words: list[bytes]) -> list[bytes]:
+        merged, signs = self.library.model.tokenize, self.signs
+        return [array("I", [t.id for t in merged(w.decode("latin-1").translate(signs))]).tobytes() for w in words]
 
 
 @lru_cache(maxsize=1)
