@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.operators import feeds, marts, monitoring, quality, reports, staging
+from touchline.operators import feeds, history, marts, monitoring, quality, ratings, reports, staging
 from touchline.plans import ingest, refresh
 from touchline.session import run_folder
 from touchline.sources.landing import read_feed, read_raw
@@ -350,6 +350,35 @@ def flatten_standings_feed(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+# -- history ----------------------------------------------------------------------------------
+
+
+def match_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Status moves, new kick-off times and score corrections of every match, fetch by fetch."""
+    checked = feeds.checked_records(read_feed(spark, folder, "match_feed"), feeds.MATCH_FIELDS)
+    return history.match_changes(history.records_of_valid_batches(checked, feeds.MATCH_FIELDS))
+
+
+def team_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Names, venue and other details of every team over time."""
+    checked = feeds.checked_records(read_feed(spark, folder, "team_feed"), feeds.TEAM_FIELDS)
+    return history.team_history(history.records_of_valid_batches(checked, feeds.TEAM_FIELDS))
+
+
+def standings_history(spark: SparkSession, folder: str) -> DataFrame:
+    """From when to when each team held each standing."""
+    accepted = feeds.accepted_standings(
+        *feeds.standings_batches(read_feed(spark, folder, "standings_feed"), read_feed(spark, folder, "match_feed"))
+    )
+    warehouse = Warehouse(spark, run_folder(spark, "standings-history"))
+    return history.standings_history(warehouse.replace("standings_entries", accepted))
+
+
+def team_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings of the teams of each competition and season by results and strength of opponents."""
+    return ratings.team_ratings(_stg_matches(spark, folder))
+
+
 # -- ingest -----------------------------------------------------------------------------------
 
 

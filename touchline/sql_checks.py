@@ -8,10 +8,10 @@ from __future__ import annotations
 
 
 def statements() -> dict[str, str]:
-    from touchline.operators import feeds_sql, marts_sql, monitoring_sql, quality_sql, reports_sql, staging_sql
+    from touchline.operators import feeds_sql, history_sql, marts_sql, monitoring_sql, quality_sql, reports_sql, staging_sql
     from touchline.plans import ingest_sql
 
     out: dict[str, str] = {}
-    for module in (staging_sql, marts_sql, reports_sql, feeds_sql, quality_sql, monitoring_sql, ingest_sql):
+    for module in (staging_sql, marts_sql, reports_sql, feeds_sql, quality_sql, monitoring_sql, history_sql, ingest_sql):
         out.update(module.SQL)
     return out
