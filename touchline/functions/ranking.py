@@ -24,19 +24,18 @@ def rank_table(
     df: DataFrame,
     order: Sequence[tuple[str, bool]],
     name: str,
-    partition_by: Sequence[str] = (),
     share_input: bool = False,
 ) -> DataFrame:
-    """One row per distinct (partition, sort key) of ``df`` with its rank in column ``name``.
+    """One row per distinct sort key of ``df`` with its rank in column ``name``.
 
-    The columns are ``_rk_0 .. _rk_n`` for the partition and sort columns, then ``name``.
+    The columns are ``_rk_0 .. _rk_n`` for the sort columns, then ``name``.
     With ``share_input`` the count reads every column of ``df``, so that this branch and the
     one the rank is joined back to plan the same shuffle below ``df`` and Spark runs it once.
     """
-    keys = list(partition_by) + [c for c, _ in order]
+    keys = [c for c, _ in order]
     extra = [F.max(F.struct(*df.columns)).alias("_whole_row")] if share_input else []
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows_at_key"), *extra)
-    ahead = Window.partitionBy(*partition_by).orderBy(*[_spec(c, d) for c, d in order]).rowsBetween(
+    ahead = Window.orderBy(*[_spec(c, d) for c, d in order]).rowsBetween(
         Window.unboundedPreceding, -1
     )
     rank = (F.coalesce(F.sum("_rows_at_key").over(ahead), F.lit(0)) + 1).cast("bigint")
@@ -54,13 +53,18 @@ def competition_ranks(
 ) -> DataFrame:
     """Add several ranks, each ``(order, name, partition_by)``, all counted on ``df`` itself.
 
-    Every rank table is built from ``df`` (not from the result of an earlier join), so the
-    plan holds one small aggregation per rank and one null-safe join each.
+    A rank within a partition is a plain window. Every other rank table is built from ``df`` (not from
+    the result of an earlier join), so the plan holds one small aggregation per rank and one null-safe
+    join each.
     """
     out = df
     for order, name, partition_by in ranks:
-        keys = list(partition_by) + [c for c, _ in order]
-        table = rank_table(df, order, name, partition_by, share_input)
+        if partition_by:
+            window = Window.partitionBy(*partition_by).orderBy(*[_spec(c, d) for c, d in order])
+            out = out.withColumn(name, F.rank().over(window).cast("bigint"))
+            continue
+        keys = [c for c, _ in order]
+        table = rank_table(df, order, name, share_input)
         cond = [out[k].eqNullSafe(table[f"_rk_{i}"]) for i, k in enumerate(keys)]
         out = out.join(table, cond, "inner").drop(*[f"_rk_{i}" for i in range(len(keys))])
     return out
