@@ -123,16 +123,29 @@ def test_toxicity_learns_made_up_insults(spark):
     assert np.mean([(r.toxicity >= 0.5) == bool(r.toxic) for r in scored.values()]) > 0.95
 
 
-def test_mix_deviates_less_than_a_block(docs):
-    shares = mixing.parts({"a": 0.5, "b": 0.3, "c": 0.19, "d": 0.01})
-    places, seen = mixing.cycle(shares), dict.fromkeys(shares, 0)
-    turn = {p: s for s, own in places.items() for p in own}
-    for place in range(mixing.CYCLE):
-        seen[turn[place]] += 1
-        assert all(abs(seen[s] - (place + 1) * c / mixing.CYCLE) < 1 for s, c in shares.items())
+@pytest.mark.parametrize("count", [4, 20, 700])
+def test_mix_deviates_less_than_a_block(count):
+    weights = {"large": 0.5} | {f"s{i}": 0.5 / (count - 1) for i in range(count - 1)}
+    blocks = {s: int(20_000 * w) + 1 for s, w in weights.items()}
+    seen, total, end = dict.fromkeys(weights, 0), sum(weights.values()), min(n / weights[s] for s, n in blocks.items())
+    dealt = []
+    for place, (source, block, phase) in enumerate(mixing.schedule(blocks, weights)):
+        assert block == seen[source]
+        seen[source] += 1
+        dealt.append(phase)
+        if place + 1 < end and (place % 97 == 0 or count < 700):
+            assert all(abs(seen[s] - (place + 1) * w / total) < 1 + 1e-9 for s, w in weights.items())
+    assert seen == blocks and dealt == sorted(dealt)
+
+
+def test_mix_keeps_every_row(docs, spark):
     mixed = mixing.mixed(docs)
     assert mixed.count() == docs.count() and mixed.where("mix_place is null").isEmpty()
     assert sorted(map(str, mixing.in_order(docs).collect())) == sorted(map(str, docs.collect()))
+    many = spark.range(600).selectExpr("id as doc_id", "repeat('word ', 20000) as text", "cast(id as string) as source")
+    assert {r.mix_place for r in mixing.mixed(many).collect()} <= set(range(1_200))
+    with pytest.raises(ValueError, match="without a target weight"):
+        mixing.mixed(many, {"1": 0.5})
 
 
 def test_fingerprints_locate_an_edit(spark):

@@ -1,91 +1,92 @@
 """Interleaving sources so that their shares of the text follow target weights everywhere in the corpus.
 
-The text of each source is cut into blocks of equal length. Targets are held in whole parts of a cycle of
-`CYCLE` blocks. As in proportionate-fair scheduling, block j of a source with c parts may not start before
-floor(j * CYCLE / c) and is due by ceil((j + 1) * CYCLE / c); the block with the earliest deadline of those
-released takes the next place. At every place each source is then less than one block from its target.
-
-The cycle repeats exactly, so one cycle is scheduled on the driver and every document finds its place by
-arithmetic. No document is dropped or repeated: when a source runs out, a new phase begins in which the
-others share its parts by their weights.
+The text of each source is cut into blocks of equal length. If all sources were read at once, each at a speed
+given by its weight, source s would have given min(w * v, n) of its n blocks at a common time v, and all sources
+together would fill so many places. Block j is read between the times j / w and (j + 1) / w: it may not start
+before the place that the first falls into and is due by the end of the place of the second. As in
+proportionate-fair scheduling, the block with the earliest deadline of those released takes the next place. At
+every place each source is then less than one block from its target, however long the corpus is.
+
+No document is dropped or repeated: when a source runs out, a new phase begins in which the others share its
+part by their weights. Places are computed in whole numbers, so nothing drifts.
 """
 
 from __future__ import annotations
 
 import heapq
 import math
-from dataclasses import dataclass
+from bisect import bisect_right
+from collections.abc import Iterator
+from fractions import Fraction
+from itertools import accumulate, islice
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchline.llm.tables import read_table
+from touchline.llm.tables import read_table, written
 
-CYCLE = 1_000  # blocks
-MOST_SOURCES = 500  # bounds the schedule, which goes to every executor: a cycle per source at most
 BLOCK_CHARS = 65_536
 BUCKET_CHARS = 4_000_000  # text of one source that is laid out in one task
+ROWS_AT_ONCE = 10_000
 
 
-def parts(weights: dict[str, float]) -> dict[str, int]:
-    """Whole parts of a cycle by largest remainder, one at least for each source."""
-    total = sum(weights.values())
-    exact = {s: w / total * (CYCLE - len(weights)) for s, w in weights.items()}
-    found = {s: 1 + math.floor(x) for s, x in exact.items()}
-    by_rest = sorted(exact, key=lambda s: (math.floor(exact[s]) - exact[s], s))
-    for source in by_rest[: CYCLE - sum(found.values())]:
-        found[source] += 1
-    return found
-
+def schedule(blocks: dict[str, int], weights: dict[str, float]) -> Iterator[tuple[str, int, int]]:
+    """Source, block and phase for each place in turn, for sources with so many blocks each.
 
-def cycle(shares: dict[str, int]) -> dict[str, list[int]]:
-    """The places of each source's blocks in one cycle, by earliest deadline among the released blocks."""
-    waiting = [(0, -(-CYCLE // c), s, 0) for s, c in shares.items()]  # release, deadline, source, block
-    heapq.heapify(waiting)
-    ready: list[tuple[int, str, int]] = []
-    places: dict[str, list[int]] = {s: [] for s in shares}
-    for place in range(CYCLE):
+    Only one block of each source is held at a time.
+    """
+    names = sorted(blocks)
+    exact = [Fraction(weights[s]) for s in names]
+    unit = math.lcm(*(w.denominator for w in exact))
+    speeds = [int(w * unit) for w in exact]
+    ends = sorted((Fraction(blocks[s], w), w, blocks[s]) for s, w in zip(names, speeds, strict=True))
+    times = [e[0] for e in ends]
+    running = [sum(speeds) - x for x in accumulate((e[1] for e in ends), initial=0)]  # speed after so many sources ended
+    ended = list(accumulate((e[2] for e in ends), initial=0))  # and the blocks of these
+
+    def filled(block: int, speed: int) -> tuple[int, int]:
+        """Places filled when a source of this speed comes to a block, rounded down and up."""
+        k = bisect_right(times, Fraction(block, speed))
+        whole, rest = divmod(block * running[k], speed)
+        return ended[k] + whole, ended[k] + whole + (rest > 0)
+
+    changes = sorted({filled(n, w)[1] for _, w, n in ends})
+    waiting = [(0, i, 0) for i in range(len(names))]  # release, source, block
+    ready: list[tuple[int, int, int, int]] = []  # deadline, source, block, release of the next block
+    phase = 0
+    for place in range(ended[-1]):
         while waiting and waiting[0][0] <= place:
-            _, deadline, source, block = heapq.heappop(waiting)
-            heapq.heappush(ready, (deadline, source, block))
-        _, source, block = heapq.heappop(ready)
-        places[source].append(place)
-        if (block := block + 1) < (c := shares[source]):
-            heapq.heappush(waiting, (block * CYCLE // c, -(-(block + 1) * CYCLE // c), source, block))
-    return places
-
-
-@dataclass
-class Phase:
-    """Blocks of one source from `block` on, which take `places` of each cycle after place `start`."""
-
-    source: str
-    phase: int
-    block: int
-    start: int
-    places: list[int]
-
-
-def schedule(blocks: dict[str, int], weights: dict[str, float]) -> list[Phase]:
-    """The phases of each source, for sources with so many blocks each."""
-    left, done, start, found = dict(blocks), dict.fromkeys(blocks, 0), 0, []
-    while left:
-        places = cycle(parts({s: weights[s] for s in left}))
-
-        def at(source: str, block: int, places: dict[str, list[int]] = places) -> int:
-            own = places[source]
-            return block // len(own) * CYCLE + own[block % len(own)]
-
-        end = min(at(s, n - 1) for s, n in left.items()) + 1  # when the first source runs out
-        phase = len({p.phase for p in found})
-        for source in list(left):
-            found.append(Phase(source, phase, done[source], start, own := places[source]))
-            used = end // CYCLE * len(own) + sum(p < end % CYCLE for p in own)
-            done[source] += used
-            left[source] -= used
-            if left[source] <= 0:
-                del left[source]
-        start += end
+            _, i, block = heapq.heappop(waiting)
+            release, deadline = filled(block + 1, speeds[i])
+            heapq.heappush(ready, (deadline, i, block, release))
+        while changes[phase] <= place:
+            phase += 1
+        _, i, block, release = heapq.heappop(ready)
+        yield names[i], block, phase
+        if block + 1 < blocks[names[i]]:
+            heapq.heappush(waiting, (release, i, block + 1))
+
+
+def _scheduled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The place of every block, from rows of source, blocks and weight."""
+    rows = [row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True)]
+    places = enumerate(schedule({s: n for s, n, _ in rows}, {s: w for s, _, w in rows}) if rows else ())
+    while part := list(islice(places, ROWS_AT_ONCE)):
+        columns = zip(*((source, block, place, phase) for place, (source, block, phase) in part), strict=True)
+        kinds = (pa.string(), pa.int64(), pa.int64(), pa.int32())
+        names = ["_source", "_block", "_place", "_phase"]
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=names)
+
+
+def _weighted(totals: DataFrame, weights: dict[str, float] | None) -> DataFrame:
+    """`totals` with a column `_weight`."""
+    if weights is None:
+        return totals.withColumn("_weight", F.sqrt("_total"))
+    usable = [(s, float(w)) for s, w in weights.items() if 0 < w < math.inf]
+    found = totals.join(totals.sparkSession.createDataFrame(usable, "_source string, _weight double"), "_source", "left")
+    if missing := sorted(r[0] for r in found.where("_weight is null").select("_source").limit(20).collect()):
+        raise ValueError(f"sources without a target weight: {missing}")
     return found
 
 
@@ -107,49 +108,34 @@ def mixed(docs: DataFrame, weights: dict[str, float] | None = None, source_colum
         "_size": F.greatest(F.length(F.coalesce("text", F.lit(""))), F.lit(1)).cast("long"),
         "_order": F.xxhash64("doc_id", "text"),
     })
-    names = [r[0] for r in sized.select("_source").distinct().limit(MOST_SOURCES + 1).collect()]
-    if len(names) > MOST_SOURCES:
-        raise ValueError(f"more than {MOST_SOURCES} sources; group them first")
-    totals = {r[0]: r[1] for r in sized.groupBy("_source").agg(F.sum("_size")).collect()}  # a row per source
-    weights = weights or {s: math.sqrt(n) for s, n in totals.items()}
-    if missing := sorted(set(totals) - {s for s, w in weights.items() if w > 0}):
-        raise ValueError(f"sources without a target weight: {missing}")
-    if not totals:
-        none = F.lit(None).cast("long")
-        return docs.withColumns({"mix_place": none, "mix_offset": none, "mix_phase": F.lit(None).cast("int")})
+    totals = written(sized.groupBy("_source").agg(F.sum("_size").alias("_total")))  # a row per source
+    weighted = _weighted(totals, weights).select("_source", F.ceil(F.col("_total") / BLOCK_CHARS).alias("_blocks"), "_weight")
+    # One task deals the places, from a row per source and with a row per block; the texts stay where they are.
+    places = written(weighted.coalesce(1).mapInArrow(_scheduled, "_source string, _block long, _place long, _phase int"))
 
     # Length of the text before each document: within its bucket by a window, before its bucket from bucket totals.
-    buckets = F.create_map(*(F.lit(x) for s, n in totals.items() for x in (s, n // BUCKET_CHARS + 1)))
-    sized = sized.withColumn("_bucket", F.pmod(F.col("_order"), buckets[F.col("_source")]))
+    buckets = (totals.agg(F.sum("_total")).first()[0] or 0) // BUCKET_CHARS + 1
+    sized = sized.withColumn("_bucket", F.pmod("_order", F.lit(buckets)))
     before = Window.partitionBy("_source").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         sized.groupBy("_source", "_bucket")
         .agg(F.sum("_size").alias("_sum"))
-        .select("_source", "_bucket", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_before"))
+        .select("_source", "_bucket", "_sum", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_before"))
     )
-    within = Window.partitionBy("_source", "_bucket").orderBy("_order").rowsBetween(Window.unboundedPreceding, -1)
-    placed = sized.withColumn("_within", F.coalesce(F.sum("_size").over(within), F.lit(0))).join(offsets, ["_source", "_bucket"])
-
-    phases = schedule({s: -(-n // BLOCK_CHARS) for s, n in totals.items()}, weights)
-    table = docs.sparkSession.createDataFrame(
-        [(s, [(p.phase, p.block, p.start, p.places) for p in phases if p.source == s]) for s in totals],
-        "_source string, _phases array<struct<phase: int, block: long, start: long, places: array<int>>>",
+    first, last = F.floor(F.col("_before") / BLOCK_CHARS), F.floor((F.col("_before") + F.col("_sum") - 1) / BLOCK_CHARS)
+    turns = (  # the places of the blocks that a bucket reaches into, in their order
+        offsets.select("_source", "_bucket", "_before", F.explode(F.sequence(first, last)).alias("_block"))
+        .join(places, ["_source", "_block"])
+        .groupBy("_source", "_bucket", "_before")
+        .agg(F.sort_array(F.collect_list(F.struct("_block", "_place", "_phase"))).alias("_turns"))
     )
-    offset = F.col("_before") + F.col("_within")
+    within = Window.partitionBy("_source", "_bucket").orderBy("_order").rowsBetween(Window.unboundedPreceding, -1)
+    placed = sized.withColumn("_within", F.coalesce(F.sum("_size").over(within), F.lit(0))).join(turns, ["_source", "_bucket"])
+    block = F.floor(F.col("mix_offset") / BLOCK_CHARS)
     return (
-        placed.join(F.broadcast(table), "_source")  # bounded by MOST_SOURCES and CYCLE
-        .withColumn("mix_offset", offset)
-        .withColumn("_block", F.floor(F.col("mix_offset") / BLOCK_CHARS))
-        .withColumn("_phase", F.element_at(F.filter("_phases", lambda p: p["block"] <= F.col("_block")), -1))
-        .withColumn("_turn", F.col("_block") - F.col("_phase.block"))
-        .withColumn("_count", F.size("_phase.places"))
-        .withColumn("mix_phase", F.col("_phase.phase"))
-        .withColumn(
-            "mix_place",
-            F.col("_phase.start")
-            + F.floor(F.col("_turn") / F.col("_count")) * CYCLE
-            + F.get("_phase.places", (F.col("_turn") % F.col("_count")).cast("int")),
-        )
+        placed.withColumn("mix_offset", F.col("_before") + F.col("_within"))
+        .withColumn("_turn", F.get("_turns", (block - F.col("_turns")[0]["_block"]).cast("int")))
+        .withColumns({"mix_place": F.col("_turn._place"), "mix_phase": F.col("_turn._phase")})
         .select(*docs.columns, "mix_place", "mix_offset", "mix_phase")
     )
 
