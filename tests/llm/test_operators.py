@@ -193,6 +193,27 @@ def test_secret_spans():
     assert secrets.train([]).threshold > 1
 
 
+@pytest.fixture(scope="module")
+def secret_network(spark):
+    """Learned from 40 made-up credentials in 20000 texts."""
+    rng = random.Random(3)
+    rows = [sentence(rng, 12) for _ in range(20_000)]
+    for i in range(0, len(rows), 500):
+        rows[i] += f" password={''.join(rng.choices('abcdefghijkmnpqrstuvwxyz', k=8))}{rng.randrange(10, 99)}x " + sentence(rng, 5)
+    return secrets.fit(spark.createDataFrame([(t,) for t in rows], "text string").repartition(4))
+
+
+def network_finds(spark, network, text):
+    found = secrets.find_secrets(spark.createDataFrame([(text,)], "text string"), network).first().secrets
+    return [text[s.start : s.end] for s in found if s.kind == "network"]
+
+
+def test_rare_secrets_are_learned(spark, secret_network):
+    assert np.isfinite(secret_network.threshold)
+    with pytest.warns(UserWarning, match="no text has a finding"):
+        assert secrets.fit(spark.createDataFrame([("only prose here",)], "text string")).threshold > 1
+
+
 def test_tool_calls_are_linked_in_order(spark):
     # Made-up chat turns and tool calls.
     tools = {"add": {"type": "object", "required": ["x"], "properties": {"x": {"type": "integer"}}}}

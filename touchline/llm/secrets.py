@@ -1,29 +1,32 @@
 """Secrets in texts: fixed patterns, and a convolutional network for what the patterns miss.
 
 The patterns find assignments of passwords and tokens, access keys and long hexadecimal strings. Every
-other long string without white space is a candidate: a small character network, written in numpy, reads it
-together with the text before and after it. It is trained on a bounded sample of documents, in which the
-patterns' findings are the positive examples and the remaining candidates the negative ones. Its scores are
-calibrated on held-out documents of the sample, and its threshold is the highest that still finds `RECALL` of
-the labelled findings there.
+other string without white space is a candidate: a small character network, written in numpy, reads all of it
+together with the text before and after it. The patterns' findings are its positive examples and the remaining
+candidates the negative ones. The patterns run over every document first, and each kind of example is drawn
+separately, so that findings are learned from however rare they are. A quarter of the texts is held out: the
+threshold is the highest that still finds `RECALL` of all findings in them.
 """
 
 from __future__ import annotations
 
 import re
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.tables import extended, read_table
+from touchline.llm.tables import extended, read_table, written
 
-SAMPLE = 6_000  # documents that the network is trained on, at most
+SAMPLE = 6_000  # examples of each kind that the network is trained on, at most
+SAMPLE_OF_TASK = 1_000  # and those that one task offers
+LONGEST_EXAMPLE = 4_096  # bounds the sample in memory; longer candidates are scored like others
 RECALL = 0.98
-LEAST_THRESHOLD = 0.5
 
 PATTERNS = {
     "assign": re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A),
@@ -32,13 +35,16 @@ PATTERNS = {
 }
 KINDS = [*PATTERNS, "network"]
 KEYWORDS = ("passw", "secret", "token", "api")
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+SHORTEST = 20  # characters of a candidate
+LONG = 20  # candidates from this length on are rare in prose and drawn as a kind of their own
 
-BEFORE, INSIDE, AFTER = 24, 40, 8  # signs that the network reads before, at the start of and after a candidate
+BEFORE, AFTER = 24, 8  # signs that the network reads before and after a candidate
 WIDTH, FILTERS, SIGNS = 4, 12, 10
-AT_ONCE = 2_048
+PIECE = 8_192  # characters read at once
+DOUBLINGS = 5  # candidates of under 2 ** (DOUBLINGS + 1) windows are read together
 
 Span = tuple[int, str, int]  # start, kind, end
+OTHER, OTHER_LONG, FINDING, BESIDE = range(4)  # kinds of candidates; the last are keywords of a finding
 
 
 def known_spans(text: str) -> list[Span]:
@@ -52,12 +58,6 @@ def known_spans(text: str) -> list[Span]:
     return found + [(m.start(), "hex", m.end()) for m in PATTERNS["hex"].finditer(text)]
 
 
-def candidates(text: str, known: list[Span]) -> tuple[list[tuple[int, int]], list[bool]]:
-    """All candidates of a text, and whether each overlaps a known span."""
-    found = [m.span() for m in CANDIDATE.finditer(text)]
-    return found, [any(start < stop and begin < end for begin, _, stop in known) for start, end in found]
-
-
 def _sign_table() -> np.ndarray:
     """For each of the first 128 characters a few traits; others count as letters of prose."""
     table = np.zeros((129, SIGNS), np.float32)
@@ -71,17 +71,31 @@ def _sign_table() -> np.ndarray:
 
 
 SIGN_TABLE = _sign_table()
+IN_CANDIDATE = np.array([re.match(r"[A-Za-z0-9+/_=-]", chr(code)) is not None for code in range(128)] + [False])
+
+
+def coded(text: str) -> np.ndarray:
+    """Character codes of a text, with empty places before and behind it."""
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+    return np.pad(np.minimum(codes, 128).astype(np.uint8), (BEFORE, AFTER + (4 << DOUBLINGS)))
 
 
-def views(text: str, spans: list[tuple[int, int]]) -> np.ndarray:
-    """Character codes around each span, in three fields of fixed width."""
-    rows = []
-    for start, end in spans:
-        before = text[max(0, start - BEFORE) : start].rjust(BEFORE, "\0")
-        inside = text[start : min(end, start + INSIDE)].ljust(INSIDE, "\0")
-        rows.append(before + inside + text[end : end + AFTER].ljust(AFTER, "\0"))
-    codes = np.frombuffer("".join(rows).encode("utf-32-le", "surrogatepass"), np.uint32)
-    return np.minimum(codes, 128).astype(np.uint8).reshape(len(rows), BEFORE + INSIDE + AFTER)
+def candidates(text: str, codes: np.ndarray, known: list[Span]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and kind of all candidates of a text."""
+    turns = np.flatnonzero(np.diff(IN_CANDIDATE[codes])) + 1 - BEFORE
+    starts, ends = turns[::2], turns[1::2]
+    enough = ends - starts >= SHORTEST
+    starts, ends = starts[enough], ends[enough]
+    kinds = np.where(ends - starts >= LONG, OTHER_LONG, OTHER)
+
+    def mark(start: int, end: int, kind: int) -> None:
+        kinds[np.searchsorted(ends, start, "right") : np.searchsorted(starts, end)] = kind
+
+    for start, _, end in known:
+        mark(start, end, BESIDE)
+    for start, kind, end in known:
+        mark(PATTERNS["assign"].match(text, start).start(2) if kind == "assign" else start, end, FINDING)
+    return starts, ends, kinds
 
 
 @dataclass
@@ -92,11 +106,7 @@ class SecretNetwork:
     offsets: np.ndarray
     out: np.ndarray
     bias: float
-    scale: float = 1.0
-    shift: float = 0.0
-    threshold: float = 2.0  # above any score: finds nothing until it is trained
-
-    FIELDS = (slice(0, BEFORE - WIDTH + 1), slice(BEFORE, BEFORE + INSIDE - WIDTH + 1), slice(BEFORE + INSIDE, None))
+    threshold: float = np.inf  # finds nothing until it is trained
 
     @classmethod
     def new(cls, seed: int = 5) -> SecretNetwork:
@@ -104,34 +114,67 @@ class SecretNetwork:
         filters = (rng.standard_normal((WIDTH * SIGNS, FILTERS)) / 3).astype(np.float32)
         return cls(filters, np.zeros(FILTERS, np.float32), (rng.standard_normal(3 * FILTERS) / 6).astype(np.float32), 0.0)
 
-    def _windows(self, codes: np.ndarray) -> np.ndarray:
-        signs = SIGN_TABLE[codes]
-        count = codes.shape[1] - WIDTH + 1
-        return np.concatenate([signs[:, i : i + count] for i in range(WIDTH)], 2)
-
-    def logits(self, codes: np.ndarray) -> np.ndarray:
-        found = []
-        for i in range(0, len(codes), AT_ONCE):
-            responses = np.maximum(self._windows(codes[i : i + AT_ONCE]) @ self.filters + self.offsets, 0)
-            found.append(np.concatenate([responses[:, f].max(1) for f in self.FIELDS], 1) @ self.out + self.bias)
-        return np.concatenate(found) if found else np.zeros(0, np.float32)
-
-    def scores(self, codes: np.ndarray) -> np.ndarray:
-        return _sigmoid(self.scale * self.logits(codes) + self.shift)
-
-    def step(self, codes: np.ndarray, labels: np.ndarray, rate: float) -> None:
-        """One step of gradient descent on the mean cross-entropy."""
-        x = self._windows(codes)
+    def _responses(self, codes: np.ndarray) -> np.ndarray:
+        """Response of each filter at every window of the codes."""
+        tables = SIGN_TABLE @ self.filters.reshape(WIDTH, SIGNS, FILTERS)
+        count = len(codes) - WIDTH + 1
+        found = tables[0].take(codes[:count], 0)
+        for i in range(1, WIDTH):
+            found += tables[i].take(codes[i : i + count], 0)
+        return found
+
+    def _peak(self, codes: np.ndarray) -> np.ndarray:
+        """Highest response of each filter in codes of any length."""
+        parts = range(0, len(codes) - WIDTH + 1, PIECE)
+        return np.max([self._responses(codes[i : i + PIECE + WIDTH - 1]).max(0) for i in parts], 0)
+
+    def log_odds(self, codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Scores of candidates of a coded text, in their order, rounded down to hundredths."""
+        peaks, i = np.empty((len(starts), 3, FILTERS), np.float32), 0
+        while i < len(starts):
+            base = int(starts[i])
+            j = int(np.searchsorted(starts, base + PIECE))
+            # A candidate begins at start + BEFORE of the piece; levels[k] holds the highest of 2 ** k responses from each place on.
+            start, size = starts[i:j] - base, ends[i:j] - starts[i:j]
+            long = np.flatnonzero(size - WIDTH + 1 >= 2 << DOUBLINGS)
+            size[long] = SHORTEST
+            levels = [self._responses(codes[base : base + PIECE + BEFORE + AFTER + (4 << DOUBLINGS)])]
+            for k in range(DOUBLINGS):
+                levels.append(np.maximum(levels[-1][: -(1 << k)], levels[-1][1 << k :]))
+            inside = start + BEFORE
+            fields = ((start, np.full_like(size, BEFORE)), (inside, size), (inside + size, np.full_like(size, AFTER)))
+            for field, (first, signs) in enumerate(fields):
+                windows = signs - WIDTH + 1
+                depth = np.frexp(windows)[1] - 1
+                for k in np.unique(depth):
+                    at = np.flatnonzero(depth == k)
+                    last = first[at] + windows[at] - (1 << int(k))
+                    peaks[i + at, field] = np.maximum(levels[k].take(first[at], 0), levels[k].take(last, 0))
+            for c in (i + long).tolist():
+                end = int(ends[c]) + BEFORE
+                peaks[c, 1], peaks[c, 2] = self._peak(codes[int(starts[c]) + BEFORE : end]), self._peak(codes[end : end + AFTER])
+            i = j
+        features = np.maximum(peaks + self.offsets, 0).reshape(len(starts), 3 * FILTERS)
+        return np.floor((features @ self.out + self.bias).astype(float) * 100) / 100
+
+    def step(self, examples: list[np.ndarray], labels: np.ndarray, rate: float) -> None:
+        """One step of gradient descent on the mean cross-entropy, on candidates with the signs around them."""
+        codes = np.concatenate(examples)
+        signs = np.pad(SIGN_TABLE[codes], ((0, WIDTH), (0, 0)))
+        x = np.concatenate([signs[i : i + len(codes)] for i in range(WIDTH)], 1)
         responses = np.maximum(x @ self.filters + self.offsets, 0)
-        peaks = [responses[:, f].argmax(1) + (f.start or 0) for f in self.FIELDS]
-        rows = np.arange(len(codes))[:, None]
-        pooled = [responses[rows, p, np.arange(FILTERS)] for p in peaks]
-        features = np.concatenate(pooled, 1)
+        peaks, start = np.empty((len(examples), 3, FILTERS), int), 0
+        for n, example in enumerate(examples):
+            stop = start + len(example)
+            for field, (a, b) in enumerate(((start, start + BEFORE), (start + BEFORE, stop - AFTER), (stop - AFTER, stop))):
+                peaks[n, field] = responses[a : b - WIDTH + 1].argmax(0) + a
+            start = stop
+        pooled = responses[peaks, np.arange(FILTERS)]
+        features = pooled.reshape(len(examples), -1)
         error = ((_sigmoid(features @ self.out + self.bias) - labels) / len(labels)).astype(np.float32)
-        for k, (peak, value) in enumerate(zip(peaks, pooled, strict=True)):
-            slope = error[:, None] * self.out[k * FILTERS : (k + 1) * FILTERS] * (value > 0)
-            self.filters -= rate * np.einsum("nfw,nf->wf", x[rows, peak], slope)
-            self.offsets -= rate * slope.sum(0)
+        slopes = error[:, None, None] * self.out.reshape(3, FILTERS) * (pooled > 0)
+        self.filters -= rate * np.einsum("nkfw,nkf->wf", x[peaks], slopes)
+        self.offsets -= rate * slopes.sum((0, 1))
         self.out -= rate * (features.T @ error)
         self.bias -= rate * float(error.sum())
 
@@ -140,43 +183,95 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * np.tanh(0.5 * x) + 0.5
 
 
-def train(texts: list[str], steps: int = 1_500, seed: int = 9) -> SecretNetwork:
-    """Fit, calibrate and set the threshold; every fourth text is held out for the latter two.
-
-    Without findings or without other candidates on either side, the network stays silent.
-    """
+def train(examples: list[tuple[int, bytes]], steps: int = 1_500, seed: int = 9) -> SecretNetwork:
+    """Fit to examples: the kind of each candidate, and its codes with those around it. The threshold is left open."""
     network, rng = SecretNetwork.new(), np.random.default_rng(seed)
-    codes, labels, held = [], [], []
-    for i, text in enumerate(texts):
-        spans, known = candidates(text, known_spans(text))
-        if spans:
-            codes.append(views(text, spans))
-            labels += known
-            held += [i % 4 == 0] * len(spans)
-    if not codes:
-        return network
-    x, y, late = np.concatenate(codes), np.array(labels), np.array(held)
-    sides = [np.flatnonzero(~late & (y == label)) for label in (False, True)]
-    if not len(sides[0]) or not len(sides[1]) or not (late & y).any():
+    kinds = [[np.frombuffer(codes, np.uint8) for k, codes in examples if k == kind] for kind in (OTHER, OTHER_LONG, FINDING)]
+    others, findings = [k for k in kinds[:2] if k], kinds[2]
+    if not others or not findings:
         return network
     for step in range(steps):
-        part = np.concatenate([rng.choice(side, 32) for side in sides])
-        network.step(x[part], y[part].astype(np.float32), 0.3 * (1 - step / steps))
-    logits = network.logits(x[late]).astype(float)
-    for _ in range(200):  # logistic calibration on the held-out candidates
-        error = _sigmoid(network.scale * logits + network.shift) - y[late]
-        network.scale -= float((error * logits).mean()) * 0.1
-        network.shift -= float(error.mean())
-    found = np.sort(network.scores(x[late & y]))
-    network.threshold = max(LEAST_THRESHOLD, float(found[int((1 - RECALL) * len(found))]))
+        part = [side[i] for side in others for i in rng.integers(len(side), size=32 // len(others))]
+        part += [findings[i] for i in rng.integers(len(findings), size=32)]
+        network.step(part, np.repeat(np.float32([0, 1]), 32), 0.3 * (1 - step / steps))
     return network
 
 
-def fit(docs: DataFrame, sample: int = SAMPLE) -> SecretNetwork:
-    """Train on at most `sample` documents, chosen by the hash of their doc_id."""
-    ids = docs.select("doc_id").where(F.col("doc_id").isNotNull()).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).distinct()
-    rows = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id").select("doc_id", "text").toArrow().sort_by("doc_id")
-    return train([t or "" for t in rows["text"].to_pylist()])
+def _text_hash(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode("utf-8", "surrogatepass"))
+
+
+def _held_out(text_hash: int) -> bool:
+    return text_hash % 4 == 0
+
+
+def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Candidates of each kind with the smallest hashes, from texts that are not held out."""
+    kept: dict[int, list[tuple[int, bytes]]] = {OTHER: [], OTHER_LONG: [], FINDING: []}
+    bounds = dict.fromkeys(kept, np.uint64(2**64 - 1))
+
+    def cut(kind: int) -> None:
+        kept[kind] = sorted(kept[kind])[:SAMPLE_OF_TASK]
+        if len(kept[kind]) == SAMPLE_OF_TASK:
+            bounds[kind] = np.uint64(kept[kind][-1][0])
+
+    for batch in batches:
+        for text in batch.column(0).to_pylist():
+            if not text or _held_out(value := _text_hash(text)):
+                continue
+            starts, ends, kinds = candidates(text, codes := coded(text), known_spans(text))
+            order = (starts.astype(np.uint64) + np.uint64(value)) * np.uint64(0x9E3779B97F4A7C15)
+            order ^= order >> np.uint64(32)
+            order *= np.uint64(0xC2B2AE3D27D4EB4F)
+            for kind, found in kept.items():
+                for c in np.flatnonzero((kinds == kind) & (order < bounds[kind]) & (ends - starts <= LONGEST_EXAMPLE)).tolist():
+                    found.append((int(order[c]), codes[starts[c] : ends[c] + BEFORE + AFTER].tobytes()))
+                if len(found) > 2 * SAMPLE_OF_TASK:
+                    cut(kind)
+    for kind in kept:
+        cut(kind)
+    rows = [(kind, value >> 1, codes) for kind, found in kept.items() for value, codes in found]
+    columns = list(zip(*rows, strict=True)) or [(), (), ()]
+    kinds = (pa.int32(), pa.int64(), pa.binary())
+    yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["kind", "hash", "codes"])
+
+
+def fit(docs: DataFrame) -> SecretNetwork:
+    """Train on a sample of each kind of candidate and set the threshold on all findings of the held-out texts.
+
+    If no held-out text has a finding, all findings set it. Without any finding there is nothing to learn from: then a
+    warning is given and the network finds nothing.
+    """
+    texts = docs.select("text")
+    offered = written(texts.mapInArrow(_examples, "kind int, hash long, codes binary"))
+    sample = [offered.where(F.col("kind") == kind).orderBy("hash", "codes").limit(SAMPLE) for kind in (OTHER, OTHER_LONG, FINDING)]
+    rows = sample[0].union(sample[1]).union(sample[2]).toArrow()
+    network = train(sorted(zip(rows["kind"].to_pylist(), rows["codes"].to_pylist(), strict=True)))
+
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found: list[tuple[bool, float]] = []
+            for text in batch.column(0).to_pylist():
+                if text and (known := known_spans(text)):
+                    starts, ends, kinds = candidates(text, codes := coded(text), known)
+                    own = kinds == FINDING
+                    found += [(_held_out(_text_hash(text)), x) for x in network.log_odds(codes, starts[own], ends[own]).tolist()]
+            held, scores = zip(*found, strict=True) if found else ((), ())
+            yield pa.RecordBatch.from_arrays([pa.array(held, pa.bool_()), pa.array(scores, pa.float64())], names=["held", "score"])
+
+    counts = texts.mapInArrow(scored, "held boolean, score double").groupBy("held", "score").count().collect()  # a row per hundredth
+    counts = [r for r in counts if r["held"]] or counts
+    if not counts:
+        warnings.warn("no text has a finding to learn from: only the patterns apply", stacklevel=2)
+        return network
+    allowed = (1 - RECALL) * sum(r["count"] for r in counts)
+    for row in sorted(counts, key=lambda r: r["score"]):
+        network.threshold = row["score"]
+        allowed -= row["count"]
+        if allowed < 0:
+            break
+    network.threshold = max(0.0, network.threshold)
+    return network
 
 
 def find_secrets(docs: DataFrame, network: SecretNetwork) -> DataFrame:
@@ -189,10 +284,12 @@ def find_secrets(docs: DataFrame, network: SecretNetwork) -> DataFrame:
 
     def spans(text: str) -> list[dict]:
         known = known_spans(text)
-        others = [span for span, taken in zip(*candidates(text, known), strict=True) if not taken]
-        if others:
-            scores = network.scores(views(text, others))
-            known += [(start, "network", end) for (start, end), s in zip(others, scores, strict=True) if s >= network.threshold]
+        if np.isfinite(network.threshold):
+            starts, ends, kinds = candidates(text, codes := coded(text), known)
+            free = kinds < FINDING
+            starts, ends = starts[free], ends[free]
+            found = network.log_odds(codes, starts, ends) >= network.threshold
+            known += [(start, "network", end) for start, end in zip(starts[found].tolist(), ends[found].tolist(), strict=True)]
         known.sort(key=lambda s: (s[0], KINDS.index(s[1])))
         return [{"kind": kind, "start": start, "end": end} for start, kind, end in known]
 
