@@ -270,7 +270,6 @@ def fit(docs: DataFrame) -> SecretNetwork:
         allowed -= row["count"]
         if allowed < 0:
             break
-    network.threshold = max(0.0, network.threshold)
     return network
 
 
