@@ -214,6 +214,32 @@ def test_rare_secrets_are_learned(spark, secret_network):
         assert secrets.fit(spark.createDataFrame([("only prose here",)], "text string")).threshold > 1
 
 
+def test_threshold_keeps_findings_that_look_like_prose(spark):
+    # Made-up credentials; one in ten is a word like those around it.
+    around = "recret: jetties " * 4
+    rows = [around + ("secret: jetties " if i % 10 == 0 else f"password={i}abcdefgh{i}x ") + around + str(i) for i in range(1_000)]
+    assert secrets.fit(spark.createDataFrame([(t,) for t in rows], "text string")).threshold < 0
+
+
+def test_short_and_late_secrets_are_found(spark, secret_network):
+    # Made-up credentials.
+    assert network_finds(spark, secret_network, "amber birch pwd=hunter22x cedar dune") == ["pwd=hunter22x"]
+    assert network_finds(spark, secret_network, "a b") == []
+    late = "amber/" * 20 + "pwd=hunter22x"
+    assert network_finds(spark, secret_network, f"birch {late} cedar dune") == [late]
+
+
+def test_network_reads_whole_candidates():
+    rng, network = random.Random(5), secrets.SecretNetwork.new()
+    text = " ".join("".join(rng.choices("abcXYZ019=/", k=rng.choice([6, 7, 19, 35, 66, 67, 68, 300, 20_000]))) for _ in range(60))
+    starts, ends, _ = secrets.candidates(text, codes := secrets.coded(text), [])
+    assert len(starts) == 60
+    fields = [[codes[s : s + 24], codes[s + 24 : e + 24], codes[e + 24 : e + 32]] for s, e in zip(starts, ends, strict=True)]
+    peaks = np.array([[network._responses(f).max(0) for f in row] for row in fields])
+    wanted = np.maximum(peaks, 0).reshape(60, -1) @ network.out
+    assert np.abs(network.log_odds(codes, starts, ends) - wanted).max() < 0.011
+
+
 def test_tool_calls_are_linked_in_order(spark):
     # Made-up chat turns and tool calls.
     tools = {"add": {"type": "object", "required": ["x"], "properties": {"x": {"type": "integer"}}}}

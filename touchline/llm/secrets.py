@@ -35,7 +35,7 @@ PATTERNS = {
 }
 KINDS = [*PATTERNS, "network"]
 KEYWORDS = ("passw", "secret", "token", "api")
-SHORTEST = 20  # characters of a candidate
+SHORTEST = 6  # characters of a candidate, as of an assigned value
 LONG = 20  # candidates from this length on are rare in prose and drawn as a kind of their own
 
 BEFORE, AFTER = 24, 8  # signs that the network reads before and after a candidate
