@@ -181,6 +181,16 @@ def test_recurring_subtrees_go(spark):
     assert found[9].startswith("Made by Acme\n")
 
 
+def test_furniture_of_a_section_goes_on_a_large_host(spark):
+    box, story = "<div><div>Made by Acme</div></div>", "<div><p>Story {0} is about the number {0} and nothing else.</p></div>"
+    rows = [(i, "http://a.example/x", "<body>" + (box if i < 5 else "") + story.format(i)) for i in range(50)]
+    twice = "<body><div><p>The first half.</p></div><div><p>The other half.</p></div>"
+    rows += [(i, "http://a.example/copy", twice) for i in range(50, 56)]
+    found = {r.page_id: r.text for r in main_text.with_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found[3] == "Story 3 is about the number 3 and nothing else."
+    assert found[52] == "The first half.\nThe other half."
+
+
 def test_secret_spans():
     # Made-up credentials.
     text = 'é password = "hunter22x" api_key:abc AKIA' + "A1" * 9 + " " + "0f" * 12 + " " + "0f" * 11

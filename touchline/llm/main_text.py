@@ -2,7 +2,8 @@
 
 Two things tell furniture from text. Elements that say what they are (menus, footers, forms, adverts,
 comments) go wherever they stand. What remains is checked against the rest of its site: element subtrees are
-hashed, Spark counts on how many pages of a host each one recurs, and subtrees found on many of them go too.
+hashed, Spark counts on how many different pages of a host each one recurs, and those found on several go too,
+however large the host is. Copies of a page count as one, so that its own text is not taken for a template.
 Pages are parsed once to hash and once to extract; only the hashes of recurring subtrees are joined back.
 """
 
@@ -19,8 +20,7 @@ from pyspark.sql import functions as F
 
 from touchline.llm.tables import extended, read_table, written
 
-FEWEST_PAGES = 4  # pages of a host on which a subtree recurs before it may count as a template
-LEAST_SHARE = 0.3  # and the share of the host's pages
+FEWEST_PAGES = 4  # different pages of a host on which a subtree recurs before it counts as a template
 
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|</?[a-zA-Z][^>]*\Z", re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
@@ -206,13 +206,14 @@ def extract(html: str, templates: set[int] = frozenset()) -> str:
 def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = [
-            (page, host, value)
+            (page, host, value, content)
             for page, host, html in zip(*(c.to_pylist() for c in batch.columns), strict=True)
+            for content in [xxhash.xxh3_64_intdigest((html or "").encode()) >> 1]
             for value in template_candidates(parse(html or ""))
         ]
-        columns = list(zip(*rows, strict=True)) or [(), (), ()]
-        kinds = (pa.int64(), pa.string(), pa.int64())
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["page_id", "host", "subtree"])
+        columns = list(zip(*rows, strict=True)) or [(), (), (), ()]
+        kinds, names = (pa.int64(), pa.string(), pa.int64(), pa.int64()), ["page_id", "host", "subtree", "content"]
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=names)
 
 
 def with_main_text(pages: DataFrame) -> DataFrame:
@@ -224,14 +225,11 @@ def with_main_text(pages: DataFrame) -> DataFrame:
     pages = pages.drop("text")
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1))
     sites = pages.select("page_id", host.alias("host"), "html")
-    subtrees = written(sites.mapInArrow(_hashed, "page_id long, host string, subtree long"))
-    totals = sites.groupBy("host").agg(F.count("*").alias("pages"))
+    subtrees = written(sites.mapInArrow(_hashed, "page_id long, host string, subtree long, content long"))
     recurring = (
         subtrees.groupBy("host", "subtree")
-        .count()
-        .where(F.col("count") >= FEWEST_PAGES)
-        .join(totals, "host")
-        .where(F.col("count") >= LEAST_SHARE * F.col("pages"))
+        .agg(F.count_distinct("content").alias("pages"))
+        .where(F.col("pages") >= FEWEST_PAGES)
         .select("host", "subtree")
     )
     marked = subtrees.join(recurring, ["host", "subtree"]).groupBy("page_id").agg(F.collect_set("subtree").alias("_templates"))
