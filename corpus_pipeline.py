@@ -36,8 +36,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents with their token ids, and whether these decode to the tokens they stand for."""
-    coded = bpe.encode(docs, bpe.vocabulary_path())
+    """All documents with their token ids, and the text that these decode to in `decoded`."""
+    coded = bpe.encode(docs, bpe.vocabulary_path(), decoded=True)
     return coded.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
 
 

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from touchline.llm import (
     bpe,
     exact_duplicates,
@@ -101,6 +102,13 @@ def test_encoding_equals_the_library():
         assert codec.decode(ids) == library.decode(wanted.ids, skip_special_tokens=False)
 
 
+def test_pipeline_decodes_what_it_encodes(spark, docs, texts):
+    library = Tokenizer.from_file(bpe.vocabulary_path())
+    for row in corpus_pipeline.encode(spark, docs, "").collect():
+        ids = library.encode(texts[row.doc_id], add_special_tokens=False).ids
+        assert (row.n_tokens, row.decoded) == (len(ids), library.decode(ids, skip_special_tokens=False))
+
+
 def test_token_files_round_trip(spark, docs, texts, tmp_root):
     folder = os.path.join(tmp_root, "tokens")
     token_files.write_token_files(docs, folder, bpe.vocabulary_path())
