@@ -91,6 +91,21 @@ def test_near_duplicate_classes(docs, texts):
     assert {tuple(r) for r in near_duplicates.near_duplicate_classes(docs).collect()} == expected
 
 
+def test_many_near_copies_are_dealt_in_blocks(spark):
+    rng = random.Random(6)
+    words, rows = sentence(rng, 200).split(), []
+    for i in range(1_200):  # made-up near copies: one word changed
+        at = rng.randrange(200)
+        rows.append((i, " ".join([*words[:at], f"changed{i}", *words[at + 1 :]])))
+    rows += [(i, sentence(rng, 200)) for i in range(1_200, 1_300)]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    signed = table.mapInArrow(near_duplicates._signed, "doc_id long, key binary, labels array<long>, sketch binary")
+    blocks = near_duplicates.dealt_nodes(signed).groupBy("tree", "label", "salt").count()
+    assert blocks.agg(F.max("count")).first()[0] < 1.3 * near_duplicates.BLOCK
+    found = {r.doc_id: (r.class_id, r.links) for r in near_duplicates.near_duplicate_classes(table).collect()}
+    assert found == {i: (0, 1_199) if i < 1_200 else (i, 0) for i in range(1_300)}
+
+
 def test_encoding_equals_the_library():
     path = bpe.vocabulary_path()
     codec, library, rng = bpe.PairIndexBpe(path), Tokenizer.from_file(path), random.Random(1)

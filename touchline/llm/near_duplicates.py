@@ -5,7 +5,9 @@
    label; `prefix_length` shortens it from the full length until enough similar pairs meet in some tree.
    Sorting by tree and prefix puts the texts below one trie node side by side, and a bit sketch of all
    MinHashes sorts out most pairs that met by chance. What leaves a node is a forest of edges, at most
-   one for each text, not all its pairs.
+   one for each text, not all its pairs. A large node is dealt in blocks: each gathers its texts around a few
+   leaders, and then the leaders of all blocks are compared. The number of places in which sketches differ is a
+   distance, so leaders further apart than the limit and both their radii have no close texts between them.
 3. The connected parts of these edges hold every candidate pair. Their texts are brought together in
    blocks, and every pair is verified on the n-grams themselves. A large part is dealt as many pairs of
    blocks, so no task gets an unbounded group, and only counts and a forest of true links leave a task.
@@ -125,23 +127,40 @@ class Parts:
         self.parent[max(a, b)] = min(a, b)  # the smallest place stands for its part
 
 
-def _node_edges(ids: np.ndarray, sketches: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
+def _differences(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """In how many places each sketch of `a` differs from each of `b`."""
+    half, differ = a.shape[1] // 2, a[:, None] ^ b[None]
+    return np.bitwise_count(differ[:, :, :half] | differ[:, :, half:]).sum(2, dtype=np.int64)
+
+
+def _node_edges(ids: np.ndarray, sketches: np.ndarray, radii: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
     """Edges from texts of one trie node to the smallest identifier that close sketches connect them with.
 
-    Nodes of other trees mostly name the same smallest identifiers, so few different edges remain.
+    Nodes of other trees mostly name the same smallest identifiers, so few different edges remain. A text that
+    leads others has their distance as its radius.
     """
-    order = np.argsort(ids)
-    ids, sketches = ids[order], sketches[order]
-    parts, half = Parts(len(ids)), sketches.shape[1] // 2
-    for i in range(0, len(ids), BLOCK):
-        for j in range(i, len(ids), BLOCK):
-            differ = sketches[i : i + BLOCK, None] ^ sketches[None, j : j + BLOCK]
-            close = np.bitwise_count(differ[:, :, :half] | differ[:, :, half:]).sum(2) <= most
-            for a, b in zip(*np.nonzero(np.triu(close, 1) if i == j else close), strict=True):
-                parts.join(i + int(a), j + int(b))
-    for i in range(len(ids)):
-        if (first := parts.find(i)) != i:
-            yield int(ids[i]), int(ids[first])
+    rest = np.argsort(ids)
+    while len(rest):
+        first, front, rest = int(ids[rest[0]]), rest[:1], rest[1:]
+        while len(front) and len(rest):
+            now, near = front[:BLOCK], np.zeros(len(rest), bool)
+            for i in range(0, len(rest), BLOCK):
+                part = rest[i : i + BLOCK]
+                near[i : i + BLOCK] = (_differences(sketches[now], sketches[part]) <= most + radii[now, None] + radii[part]).any(0)
+            yield from ((x, first) for x in ids[rest[near]].tolist())
+            front, rest = np.concatenate([front[BLOCK:], rest[near]]), rest[~near]
+
+
+def _gathered(ids: np.ndarray, sketches: np.ndarray, most: int) -> Iterator[tuple[int, int | None, bytes | None, int | None]]:
+    """Edges from texts to their leaders, and each leader with its sketch and radius."""
+    rest = np.argsort(ids)
+    while len(rest):
+        leader, rest = rest[0], rest[1:]
+        differ = _differences(sketches[leader : leader + 1], sketches[rest])[0]
+        near = differ <= most // 2
+        yield from ((x, int(ids[leader]), None, None) for x in ids[rest[near]].tolist())
+        yield int(ids[leader]), None, sketches[leader].tobytes(), int(differ[near].max(initial=0))
+        rest = rest[~near]
 
 
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,28 +192,35 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     _WORD_HASHES.clear()  # the worker lives on for other tasks
 
 
+def _read_sketches(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(len(column), -1)
+
+
 def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Edges between texts below one trie node, from rows sorted by tree and label."""
+    """Edges between texts below one trie node, and leaders of large nodes, from rows sorted by tree, label and salt."""
     most = _most_differences(TREES * prefix_length())
     held: tuple[np.ndarray, np.ndarray, np.ndarray] | None = None
 
     def edges(nodes: np.ndarray, ids: np.ndarray, sketches: np.ndarray) -> pa.RecordBatch:
         cuts = np.r_[0, np.flatnonzero((nodes[1:] != nodes[:-1]).any(1)) + 1, len(nodes)]
-        found = [
-            edge
-            for start, stop in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)
-            if stop - start > 1
-            for edge in _node_edges(ids[start:stop], sketches[start:stop], most)
-        ]
-        a, b = zip(*found, strict=True) if found else ((), ())
-        return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+        found: list[tuple] = []
+        for start, stop in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
+            tree, label, _, salts = nodes[start].tolist()
+            if salts > 1:
+                found += [(*row, tree, label) for row in _gathered(ids[start:stop], sketches[start:stop], most)]
+            elif stop - start > 1:
+                alone = np.zeros(stop - start, np.int64)
+                found += [(a, b, None, None, None, None) for a, b in _node_edges(ids[start:stop], sketches[start:stop], alone, most)]
+        columns = list(zip(*found, strict=True)) or [()] * 6
+        kinds = (pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64())
+        names = ["a", "b", "sketch", "radius", "tree", "label"]
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=names)
 
     for batch in batches:
         if not batch.num_rows:
             continue
-        nodes = np.stack([batch.column(0).to_numpy(), batch.column(1).to_numpy()], 1)
-        sketches = np.frombuffer(b"".join(batch.column(3).to_pylist()), np.uint64).reshape(len(nodes), -1)
-        rows = (nodes, batch.column(2).to_numpy(), sketches)
+        nodes = np.stack([batch.column(i).to_numpy() for i in range(4)], 1)
+        rows = (nodes, batch.column(4).to_numpy(), _read_sketches(batch.column(5)))
         if held:
             rows = tuple(np.concatenate(pair) for pair in zip(held, rows, strict=True))
         last = int(np.flatnonzero((rows[0] != rows[0][-1]).any(1))[-1]) + 1 if (rows[0][0] != rows[0][-1]).any() else 0
@@ -205,6 +231,37 @@ def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield edges(*held)
 
 
+def _leaders_met(table: pa.Table) -> pa.Table:
+    """Edges between the leaders of a pair of blocks that may have close texts between them."""
+    most = _most_differences(TREES * prefix_length())
+    found = _node_edges(table["a"].to_numpy(), _read_sketches(table["sketch"]), table["radius"].to_numpy(), most)
+    columns = list(zip(*found, strict=True)) or [(), ()]
+    return pa.table({k: pa.array(c, pa.int64()) for k, c in zip("ab", columns, strict=True)})
+
+
+def dealt_nodes(texts: DataFrame) -> DataFrame:
+    """Tree, label, salt, salts, doc_id and sketch for every label of a text; salts deal a node in blocks of about BLOCK."""
+    nodes = texts.select(F.posexplode("labels").alias("tree", "label"), "doc_id", "sketch")
+    large = nodes.groupBy("tree", "label").agg(F.ceil(F.count("*") / BLOCK).alias("salts")).where(F.col("salts") > 1)
+    salted = nodes.join(F.broadcast(large), ["tree", "label"], "left").withColumn("salts", F.coalesce("salts", F.lit(1)))  # few are large
+    return salted.select(F.col("tree").cast("long"), "label", F.pmod(F.xxhash64("doc_id"), "salts").alias("salt"), "salts", "doc_id", "sketch")
+
+
+def candidate_edges(texts: DataFrame) -> DataFrame:
+    """Edges (a, b) that connect all texts with a common label and close sketches."""
+    nodes = dealt_nodes(texts).repartition("tree", "label", "salt").sortWithinPartitions("tree", "label", "salt")
+    met = written(nodes.mapInArrow(_meetings, "a long, b long, sketch binary, radius long, tree long, label long"))
+    leaders = met.where(F.col("b").isNull())
+    chunks = leaders.groupBy("tree", "label").agg(F.ceil(F.count("*") / BLOCK).alias("chunks"))
+    pairs = (
+        leaders.join(chunks, ["tree", "label"])
+        .withColumn("chunk", F.pmod(F.xxhash64("a"), "chunks"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)))
+        .groupBy("tree", "label", F.least("chunk", "other").alias("row"), F.greatest("chunk", "other").alias("column"))
+    )
+    return met.where(F.col("b").isNotNull()).select("a", "b").union(pairs.applyInArrow(_leaders_met, "a long, b long"))
+
+
 def connected(edges: DataFrame) -> DataFrame:
     """The smallest identifier that each end of an edge is connected to: (id, part).
 
@@ -280,12 +337,7 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     signed = written(rows.mapInArrow(_signed, "doc_id long, key binary, labels array<long>, sketch binary"))
     texts = written(signed.groupBy("key").agg(F.min("doc_id").alias("text_id"), F.count_distinct("doc_id").alias("copies")))
     firsts = signed.join(texts, (signed["key"] == texts["key"]) & (signed["doc_id"] == texts["text_id"]), "left_semi")
-    nodes = (
-        firsts.select(F.posexplode("labels").alias("tree", "label"), "doc_id", "sketch")
-        .repartition("tree", "label")
-        .sortWithinPartitions("tree", "label")
-    )
-    candidates = connected(nodes.mapInArrow(_meetings, "a long, b long"))
+    candidates = connected(candidate_edges(firsts))
 
     sizes = candidates.groupBy("part").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("chunks"))
     dealt = (
