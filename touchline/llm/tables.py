@@ -22,6 +22,9 @@ def extended(schema: StructType, **columns: str) -> StructType:
     return longer
 
 
+_made: set[str] = set()  # folders that this process named and may remove again
+
+
 def shared_folder(spark: SparkSession) -> str:
     """A new folder name under the session's checkpoint folder, which all executors share.
 
@@ -32,7 +35,18 @@ def shared_folder(spark: SparkSession) -> str:
         if not spark.sparkContext.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         base = tempfile.mkdtemp(prefix="touchline-")
-    return f"{base.rstrip('/')}/{uuid.uuid4().hex}"
+    path = f"{base.rstrip('/')}/{uuid.uuid4().hex}"
+    _made.add(path)
+    return path
+
+
+def discarded(spark: SparkSession, path: str) -> None:
+    """Remove a table that this process wrote to a `shared_folder`, once a later one has taken its place."""
+    if path not in _made:
+        raise ValueError(f"{path} was not made by this process")
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+    _made.remove(path)
 
 
 def written(df: DataFrame) -> DataFrame:
