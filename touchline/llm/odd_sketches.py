@@ -196,10 +196,11 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
     sets = written(signed.where(F.col("n_shingles") > 0).groupBy("digest").agg(F.min("doc_id").alias("set_id")))
     firsts = signed.join(sets, (signed["digest"] == sets["digest"]) & (signed["doc_id"] == sets["set_id"]), "left_semi")
 
+    # Joins with the hint have the same plan at every size.
     keys = firsts.select("doc_id", F.explode("bands").alias("key"))
     buckets = keys.groupBy("key").agg(F.min("doc_id").alias("first"), F.count("*").alias("size")).where(F.col("size") > 1)
-    met = keys.join(buckets, "key").where(F.col("doc_id") != F.col("first")).select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
-    parts = written(connected(met).join(firsts.select(F.col("doc_id").alias("id"), "n_shingles", "sketch"), "id"))
+    met = keys.join(buckets.hint("merge"), "key").where(F.col("doc_id") != F.col("first")).select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
+    parts = written(connected(written(met.distinct())).join(firsts.select(F.col("doc_id").alias("id"), "n_shingles", "sketch"), "id"))
 
     by_size = F.greatest(F.count("*") / CHUNK_DOCUMENTS, F.sum("n_shingles") / CHUNK_SHINGLES)
     sizes = parts.groupBy("part").agg(F.ceil(by_size).cast("int").alias("chunks"))
@@ -215,7 +216,7 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
     placed = placed.groupBy("doc_id", "part", "chunk").agg(F.max("hub").alias("hub"))
     placed = placed.select("*", F.col("doc_id").alias("component"), F.lit(True).alias("searches"))
 
-    texts = rows.join(dealt.select("doc_id", "sketch").hint("merge"), "doc_id")  # the same plan at every size
+    texts = written(rows.join(dealt.select("doc_id", "sketch").hint("merge"), "doc_id"))
     edges = written(placed.join(texts, "doc_id").groupBy("part", "chunk").applyInArrow(_linked, EDGES))
     if not large.isEmpty():
         of_large = edges.join(large.select(F.col("doc_id").alias("a")), "a", "left_semi")
