@@ -13,10 +13,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.operators import feeds, history, marts, monitoring, quality, ratings, reports, staging
-from touchline.plans import ingest, refresh
+from touchline.operators import feeds, history, marts, monitoring, profile, quality, ratings, reports, staging
+from touchline.plans import ingest, lasting, refresh
 from touchline.session import run_folder
-from touchline.sources.landing import read_feed, read_raw
+from touchline.sources.landing import FEEDS, read_feed, read_raw
 from touchline.sources.warehouse import Warehouse
 from touchline.streaming import incremental
 
@@ -419,6 +419,24 @@ def daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.daily_refresh(warehouse, folder, seed_folder=folder)
 
 
+def resumed_refresh(spark: SparkSession, folder: str, until: str = "2025-03-01") -> DataFrame:
+    """Two refreshes on one warehouse: of what landed before `until`, and, going on from there, of the rest."""
+    root = run_folder(spark, "resumed-refresh")
+    initial = {t: read_raw(spark, folder, t) for t in lasting.KEYS}
+    landed = {f: read_feed(spark, folder, f) for f in FEEDS.values()}
+    early = F.col("landed_at") < F.lit(until).cast("timestamp_ntz")
+    reports = []
+    for run, rows in ((1, early), (2, ~early)):
+        done = lasting.refresh(Warehouse(spark, f"{root}/warehouse"), {f: df.filter(rows) for f, df in landed.items()}, initial)
+        reports.append(done.select(F.lit(run).alias("run"), "*"))
+    return reports[0].unionByName(reports[1])
+
+
+def warehouse_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, NULLs and different values of every column of the raw tables, staging models and marts."""
+    return profile.column_profile(spark, lasting.publish({t: read_raw(spark, folder, t) for t in lasting.KEYS}))
+
+
 # -- streams ----------------------------------------------------------------------------------
 
 

@@ -66,14 +66,35 @@ class Warehouse:
         A table has one writer at a time: of two that start from the same version, the later
         commit wins whole.
         """
-        version = time.time_ns()
-        path = f"{self.root}/{name}/v{version}-{uuid.uuid4().hex[:8]}"
+        version, path = self._new_version(name)
         df.write.mode("errorifexists").parquet(path)
-        commit = self.spark.createDataFrame([(name, version, path)], _COMMITS)
-        commit.coalesce(1).write.mode("errorifexists").parquet(f"{self._commits_path}/{path.rsplit('/', 1)[-1]}-{name}")
+        self._commit(name, version, path)
         # The schema is the one just written, so reading back needs no footer scan.
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def _new_version(self, name: str) -> tuple[int, str]:
+        version = time.time_ns()
+        return version, f"{self.root}/{name}/v{version}-{uuid.uuid4().hex[:8]}"
+
+    def _commit(self, name: str, version: int, path: str) -> None:
+        commit = self.spark.createDataFrame([(name, version, path)], _COMMITS)
+        commit.coalesce(1).write.mode("errorifexists").parquet(f"{self._commits_path}/{path.rsplit('/', 1)[-1]}-{name}")
+
+    def add(self, name: str, df: DataFrame) -> bool:
+        """Add rows to a table that only grows, read by :meth:`parts`; without rows nothing is committed."""
+        version, path = self._new_version(name)
+        df.write.mode("errorifexists").parquet(path)
+        if self.spark.read.schema(df.schema).parquet(path).isEmpty() and self.current_path(name):
+            return False
+        self._commit(name, version, path)
+        return True
+
+    def parts(self, name: str) -> DataFrame | None:
+        """All rows ever added to ``name``, or None."""
+        commits = self._commits()
+        paths = [] if commits is None else [r.path for r in commits.filter(F.col("table_name") == name).select("path").collect()]
+        return self.spark.read.parquet(*paths) if paths else None
+
     def register(self, *names: str) -> None:
         """Publish the current version of each table as a temporary view for ``spark.sql``."""
         for name in names:
