@@ -22,7 +22,7 @@ from touchline.llm.tables import extended, read_table, written
 
 FEWEST_PAGES = 4  # different pages of a host on which a subtree recurs before it counts as a template
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|</?[a-zA-Z][^>]*\Z", re.S)
+TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+(?:\"[^\"]*\"|'[^']*')?+)*+)>|<[!?][^>]*>|</?[a-zA-Z][^>]*\Z", re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 HIDDEN = re.compile(r"(?:^|\s)hidden(?:[\s=]|$)", re.I)
 WORD = re.compile(r"[a-z]+")
@@ -105,16 +105,20 @@ def parse(html: str) -> Element:
 
 
 def _mains(element: Element) -> list[Element]:
-    """The outermost articles of a page, or else its main elements."""
-    found, stack = [], [element]
+    """The outermost articles of a page, or else its outermost main elements."""
+    articles, mains = [], []
+    stack = [(element, False)]
     while stack:
-        e = stack.pop()
-        if e.main and not e.furniture:
-            found.append(e)
-        elif not e.furniture:
-            stack += [c for c in reversed(e.children) if isinstance(c, Element)]
-    inner = [a for m in found if m.tag != "article" for c in m.children if isinstance(c, Element) for a in _mains(c)]
-    return inner or found
+        e, inside = stack.pop()
+        if e.furniture:
+            continue
+        if e.main and e.tag == "article":
+            articles.append(e)
+            continue
+        if e.main and not inside:
+            mains.append(e)
+        stack += [(c, inside or e.main) for c in reversed(e.children) if isinstance(c, Element)]
+    return articles or mains
 
 
 def _subtrees(root: Element) -> Iterator[tuple[int, Element, int]]:
@@ -142,18 +146,15 @@ def _subtrees(root: Element) -> Iterator[tuple[int, Element, int]]:
 
 
 def template_candidates(root: Element) -> dict[int, list[Element]]:
-    """Subtrees that go if they recur across the site, by hash.
+    """Containers that go if they recur across the site, by hash.
 
-    Paragraphs of an article are its text even where other pages repeat them, and so is a subtree with more
-    than half of a page's text.
+    Headings, paragraphs, list items and table cells are text even where other pages repeat them; only a recurring
+    container takes them along. A container with more than half of a page's text stays.
     """
-    mains = _mains(root)
-    prose = {id(e) for m in mains for _, e, _ in _subtrees(m) if e.tag not in BLOCK - PROSE}
     found: dict[int, list[Element]] = {}
-    trees = list(_subtrees(root))
-    kept = {id(m) for m in mains}
+    trees, kept = list(_subtrees(root)), {id(m) for m in _mains(root)}
     for value, element, length in trees:
-        if element.tag in BLOCK and 0 < length <= trees[-1][2] / 2 and id(element) not in prose and id(element) not in kept:
+        if element.tag in BLOCK - PROSE and 0 < length <= trees[-1][2] / 2 and id(element) not in kept:
             found.setdefault(value, []).append(element)
     return found
 
