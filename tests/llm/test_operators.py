@@ -9,6 +9,7 @@ import zlib
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -112,11 +113,31 @@ def test_encoding_equals_the_library():
     signs = "abAB'stre llΣσςİé́ \x1c\x1d\x85  <|>09٣½漢字한글🙂\n\t.,!-_\x00ßẞ"
     samples = ["", " ", "aaaaaaa hahahahaha 1111", "x<|endoftext|>y <|endof", "it's'd"]
     samples += ["".join(rng.choice(signs) for _ in range(rng.randrange(50))) for _ in range(3_000)]
-    for text, ids, wanted in zip(samples, codec.encode(samples), library.encode_batch(samples, add_special_tokens=False), strict=True):
+    for text, ids, wanted in zip(samples, codec.packed(pa.array(samples)), library.encode_batch(samples, add_special_tokens=False), strict=True):
         assert np.frombuffer(ids, "<u4").tolist() == wanted.ids, text
         assert codec.decode(ids) == library.decode(wanted.ids, skip_special_tokens=False)
 
 
+def test_small_caches_and_long_words_change_no_ids(monkeypatch):
+    monkeypatch.setattr(bpe, "CACHED_CHUNKS", 20)
+    monkeypatch.setattr(bpe, "CACHED_WORDS", 20)
+    codec, library, rng = bpe.PairIndexBpe(bpe.vocabulary_path()), Tokenizer.from_file(bpe.vocabulary_path()), random.Random(6)
+    for _ in range(40):
+        texts = [" ".join(rng.choice([rng.choice(WORDS), "x" * 99, "ab" * 40 + str(rng.random())]) for _ in range(9)), "", rng.choice(WORDS)]
+        wanted = [np.array(library.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+        assert codec.packed(pa.array(texts)) == wanted
+
+
+def test_encoded_documents_lie_in_the_order_of_the_mix(spark, docs, tmp_root):
+    """Files are read back by size, so the place of each row must be among its columns."""
+    folder = os.path.join(tmp_root, "encoded")
+    corpus_pipeline.encode(spark, docs, "").write.parquet(folder)
+    places = {r.doc_id: (r.mix_place, r.mix_offset) for r in mixing.mixed(docs).collect()}
+    found = spark.read.parquet(folder).orderBy("mix_place", "mix_offset").collect()
+    assert [(r.mix_place, r.mix_offset) for r in found] == sorted(places.values())
+    assert all(places[r.doc_id] == (r.mix_place, r.mix_offset) for r in found)
+
+
 def test_pipeline_decodes_what_it_encodes(spark, docs, texts):
     library = Tokenizer.from_file(bpe.vocabulary_path())
     for row in corpus_pipeline.encode(spark, docs, "").collect():
@@ -288,3 +309,33 @@ def test_tool_calls_are_linked_in_order(spark):
     order = [r.call_id for r in rows]
     assert order.index("early") < order.index("late")
     assert '"arguments":{"x":2}' in next(r.json for r in rows if r.call_id == "early")
+
+
+@pytest.mark.parametrize(
+    ("html", "text"),
+    [
+        ("<p>one <a href=x title=don't>link</a> two</p><p>isn't</p>", "one link two\nisn't"),
+        ("<p title = \"a > b\" class='c>d'>text</p>", "text"),
+        ("<p title=\"open>text</p>", "text"),
+        ("<main>" * 5_000 + "deep", "deep"),
+        ("<div>" * 5_000 + "deep", "deep"),
+        ("<main><p>before</p><main>inner</main></main>", "before\ninner"),
+    ],
+    ids=["apostrophe", "quoted signs", "open quote", "nested mains", "nested containers", "main in main"],
+)
+def test_odd_markup_loses_no_text(html, text):
+    assert main_text.extract(html) == text
+
+
+def test_repeated_headings_stay_where_pages_have_no_article(spark):
+    """Made-up pages of a site without telling names: the recurring box goes, recurring headings and items stay."""
+    box = "<div class=b3><div>Our team</div><div>Write to us</div></div>"
+    pages = [
+        (i, "http://site.example/x", f"<body>{box}<h2>Background</h2><p>First text {i} of some length, so that it is more than the rest.</p>"
+         f"<h2>Results</h2><ul><li>none</li><li>item {i}</li></ul></body>")
+        for i in range(6)
+    ]
+    found = main_text.with_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    for row in found:
+        first = f"First text {row.page_id} of some length, so that it is more than the rest."
+        assert row.text == f"Background\n{first}\nResults\nnone\nitem {row.page_id}"

@@ -7,8 +7,9 @@ rank to all its positions, ranks are taken in ascending order, every occurrence
 only the pairs next to a merged position are looked up again. That equals merging word by word, since a
 merge makes a token that only later merges use; a file for which this does not hold is refused.
 
-White space separates words in any case, so encoded chunks between white space are kept in a bounded
-cache, and a text costs one lookup per chunk.
+White space separates words in any case. Texts are cut at it as arrays, only the different chunks become Python
+strings, and their ids are copied to all their places at once. Two bounded caches keep the ids of recurring chunks
+and of recurring words.
 """
 
 from __future__ import annotations
@@ -28,22 +29,18 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from touchline.llm.tables import extended, read_table
+from touchline.llm.words import split
 
 VOCABULARY = "word_bpe_49k.json"
 CACHED_CHUNKS = 300_000  # encoded chunks that a worker keeps, about 200 bytes each
+CACHED_WORDS = 200_000
+LONGEST_CACHED = 40  # characters; longer chunks and words rarely recur
 TEXTS_AT_ONCE = 1_000  # texts whose new words are merged together
 
 LETTERS = "a-zªµºß-öø-ÿ"  # of Latin-1, after lower-casing
 WORDS = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{LETTERS}]+|[0-9²³¹¼-¾]|[^{LETTERS}0-9²³¹¼-¾]+")
 SPACE = re.compile("[\t-\r \x85\xa0  -     　]+")
-NOT_SPACE = "\x1c\x1d\x1e\x1f"  # str.split() takes these for white space, the vocabulary does not
-
-
-def chunks(text: str) -> list[str]:
-    """The parts of a text between white space."""
-    if any(c in text for c in NOT_SPACE):
-        return [c for c in SPACE.split(text) if c]
-    return text.split()
+GAPS = b"\t\n\x0b\x0c\r "
 
 
 class ChunkEncoder:
@@ -51,6 +48,7 @@ class ChunkEncoder:
 
     def __init__(self, path: str) -> None:
         self.cache: dict[str, bytes] = {}
+        self.merged_words: dict[bytes, bytes] = {}
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
@@ -67,43 +65,65 @@ class ChunkEncoder:
         raise NotImplementedError
 
     def _words(self, part: str) -> list[bytes]:
-        """The words of a part without white space; the library knows the letters beyond Latin-1."""
-        if part.isascii() or max(part) <= "ÿ":
+        """The words of a part without ASCII white space; the library knows the letters and spaces beyond Latin-1."""
+        if part.isascii():
             return [w.encode() for w in WORDS.findall(part.lower())]
-        return [bytes(map(self.bytes.__getitem__, w)) for w, _ in self.split(self.normal(part))]
+        if max(part) <= "ÿ":
+            return [w.encode() for p in SPACE.split(part.lower()) for w in WORDS.findall(p)]
+        return [bytes(map(self.bytes.__getitem__, w)) for p in SPACE.split(part) if p for w, _ in self.split(self.normal(p))]
 
-    def learn(self, new: set[str]) -> None:
-        """Put the ids of new chunks into the cache."""
-        plain: dict[str, bytes] = {}  # chunks that are one word
-        mixed: dict[str, list[bytes | int]] = {}
+    def learn(self, new: list[str]) -> dict[str, bytes]:
+        """The ids of new chunks. Each different word is merged once."""
+        plans: dict[str, list[bytes | int]] = {}
         for chunk in new:
             if self.cut and "<" in chunk:
                 parts = self.cut.split(chunk)
-                mixed[chunk] = [x for p in parts for x in ([self.special[p]] if p in self.special else self._words(p))]
-            elif len(words := self._words(chunk)) == 1:
-                plain[chunk] = words[0]
+                plans[chunk] = [x for p in parts for x in ([self.special[p]] if p in self.special else self._words(p))]
             else:
-                mixed[chunk] = words
-        words = list({*plain.values(), *(x for plan in mixed.values() for x in plan if isinstance(x, bytes))})
-        ids = dict(zip(words, self.merge_words(words), strict=True))
-        for chunk, word in plain.items():
-            self.cache[chunk] = ids[word]
-        for chunk, plan in mixed.items():
-            self.cache[chunk] = b"".join(ids[x] if isinstance(x, bytes) else x.to_bytes(4, "little") for x in plan)
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text, packed as little-endian unsigned 32-bit integers."""
-        split = [chunks(t) for t in texts]
-        seen = set().union(*split)
-        new = seen.difference(self.cache)
-        if len(self.cache) + len(new) > CACHED_CHUNKS:  # chunks that recur stay
-            self.cache = {c: self.cache[c] for c in seen.difference(new)}
-        gc.disable()  # hundreds of thousands of small objects without cycles
+                plans[chunk] = self._words(chunk)
+        words = {x for plan in plans.values() for x in plan if isinstance(x, bytes)}
+        unknown = list(words.difference(self.merged_words))
+        ids = dict(zip(unknown, self.merge_words(unknown), strict=True))
+        if len(self.merged_words) + len(ids) > CACHED_WORDS:  # words that recur stay
+            self.merged_words = {w: self.merged_words[w] for w in words if w in self.merged_words}
+        self.merged_words |= ids
+        known = self.merged_words
+        found = {
+            chunk: known[plan[0]] if len(plan) == 1 and isinstance(plan[0], bytes)
+            else b"".join([known[x] if isinstance(x, bytes) else x.to_bytes(4, "little") for x in plan])
+            for chunk, plan in plans.items()
+        }
+        for word in ids:
+            if len(word) > LONGEST_CACHED:
+                del known[word]
+        return found
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts one after the other, and where each text begins, with the end of the last one."""
+        found = split(texts, GAPS, lower=False)
+        coded = found.words.dictionary_encode()
+        chunks = coded.dictionary.to_pylist()
+        gc.disable()  # many small objects without cycles
         try:
-            self.learn(new)
+            new = self.learn([c for c in chunks if c not in self.cache])
         finally:
             gc.enable()
-        return [b"".join(map(self.cache.__getitem__, parts)) for parts in split]
+        ids = [new[c] if c in new else self.cache[c] for c in chunks]
+        if len(self.cache) + len(new) > CACHED_CHUNKS:  # chunks that recur stay
+            self.cache = {c: self.cache[c] for c in chunks if c in self.cache}
+        self.cache |= {c: x for c, x in new.items() if len(c) <= LONGEST_CACHED}
+        places = coded.indices.to_numpy()
+        sizes = np.array([len(x) // 4 for x in ids], np.int64)
+        starts, counts = np.cumsum(sizes) - sizes, sizes[places]
+        ends = np.r_[0, np.cumsum(counts)]
+        source = np.repeat(starts[places] - ends[:-1], counts) + np.arange(ends[-1])
+        return np.frombuffer(b"".join(ids), "<u4")[source], ends[np.searchsorted(found.text, np.arange(len(texts) + 1))]
+
+    def packed(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text, packed as little-endian unsigned 32-bit integers."""
+        ids, bounds = self.encode(texts)
+        raw, bounds = ids.tobytes(), (4 * bounds).tolist()
+        return [raw[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
 
 
 class PairIndexBpe(ChunkEncoder):
@@ -225,7 +245,7 @@ def encode(docs: DataFrame, path: str, text_column: str = "text", decoded: bool
         for batch in batches:
             for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(start, TEXTS_AT_ONCE)
-                ids = bpe.encode([t or "" for t in part.column(names.index(text_column)).to_pylist()])
+                ids = bpe.packed(part.column(names.index(text_column)))
                 columns, header = [*part.columns, pa.array(ids, pa.binary())], [*names, "token_ids"]
                 if decoded:
                     columns.append(pa.array([bpe.decode(x) for x in ids], pa.string()))

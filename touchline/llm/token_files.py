@@ -51,17 +51,16 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end: int =
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, last = _encoder(vocabulary), np.array([end], "<u4").tobytes()
+        encoder = _encoder(vocabulary)
         for batch in batches:
             for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(start, TEXTS_AT_ONCE)
-                ids = [x + last for x in encoder.encode([t or "" for t in part.column(1).to_pylist()])]
-                counts = np.array([len(x) // 4 for x in ids])
-                lists = pa.ListArray.from_arrays(
-                    pa.array(np.r_[0, np.cumsum(counts)], pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4"))
-                )
+                ids, bounds = encoder.encode(part.column(1))
+                ids = np.insert(ids, bounds[1:], end).astype("<i4")
+                bounds = bounds + np.arange(len(bounds))
+                lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(counts, pa.int64()), lists], names=["doc_id", "n_tokens", "token_ids"]
+                    [part.column(0), pa.array(np.diff(bounds), pa.int64()), lists], names=["doc_id", "n_tokens", "token_ids"]
                 )
 
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")

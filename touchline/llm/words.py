@@ -32,12 +32,13 @@ class Words:
     piece: np.ndarray
 
 
-def split(texts: pa.Array, gaps: bytes, ends: bytes = b"") -> Words:
-    """Words of texts with A-Z in lower case. Bytes of `gaps` and `ends` separate words; `ends` also end a piece.
+def split(texts: pa.Array, gaps: bytes, ends: bytes = b"", lower: bool = True) -> Words:
+    """Words of texts, by default with A-Z in lower case. Bytes of `gaps` and `ends` separate words; `ends` also end a piece.
 
     A null text counts as empty. All separators are ASCII, so no letter of UTF-8 is cut.
     """
-    texts = pc.ascii_lower(pc.fill_null(texts.cast(pa.string()), ""))
+    texts = pc.fill_null(texts.cast(pa.string()), "")
+    texts = pc.ascii_lower(texts) if lower else texts
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, np.int32)[texts.offset : texts.offset + len(texts) + 1]
     raw = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]] if data else np.zeros(0, np.uint8)
