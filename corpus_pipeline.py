@@ -36,8 +36,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents with their token ids, and the text that these decode to in `decoded`."""
-    coded = bpe.encode(docs, bpe.vocabulary_path(), decoded=True)
+    """All documents with their token ids, and the text that these decode to in `decoded`.
+
+    Files are read back in any order, so the places in the mix are worked out anew from the documents and stay as
+    columns: (mix_place, mix_offset) gives the order to train in, and the rows are written in it.
+    """
+    order = ["mix_place", "mix_offset"]
+    placed = mixing.mixed(docs).drop("mix_phase").repartitionByRange(*order).sortWithinPartitions(*order)
+    coded = bpe.encode(placed, bpe.vocabulary_path(), decoded=True)
     return coded.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
 
 
