@@ -21,6 +21,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +36,7 @@ VOCABULARY = "word_bpe_49k.json"
 CACHED_CHUNKS = 300_000  # encoded chunks that a worker keeps, about 200 bytes each
 CACHED_WORDS = 200_000
 LONGEST_CACHED = 40  # characters; longer chunks and words rarely recur
-TEXTS_AT_ONCE = 1_000  # texts whose new words are merged together
+TEXTS_AT_ONCE = 2_500  # texts that are cut and encoded together
 
 LETTERS = "a-zªµºß-öø-ÿ"  # of Latin-1, after lower-casing
 WORDS = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{LETTERS}]+|[0-9²³¹¼-¾]|[^{LETTERS}0-9²³¹¼-¾]+")
@@ -48,7 +49,7 @@ class ChunkEncoder:
 
     def __init__(self, path: str) -> None:
         self.cache: dict[str, bytes] = {}
-        self.merged_words: dict[bytes, bytes] = {}
+        self.merged_words: dict[str, bytes] = {}
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
@@ -64,54 +65,53 @@ class ChunkEncoder:
         """The ids of each word, packed as little-endian unsigned 32-bit integers."""
         raise NotImplementedError
 
-    def _words(self, part: str) -> list[bytes]:
+    def _words(self, part: str) -> list[str]:
         """The words of a part without ASCII white space; the library knows the letters and spaces beyond Latin-1."""
         if part.isascii():
-            return [w.encode() for w in WORDS.findall(part.lower())]
+            return WORDS.findall(part.lower())
         if max(part) <= "ÿ":
-            return [w.encode() for p in SPACE.split(part.lower()) for w in WORDS.findall(p)]
-        return [bytes(map(self.bytes.__getitem__, w)) for p in SPACE.split(part) if p for w, _ in self.split(self.normal(p))]
+            return [w for p in SPACE.split(part.lower()) for w in WORDS.findall(p)]
+        words = (w for p in SPACE.split(part) if p for w, _ in self.split(self.normal(p)))
+        return [bytes(map(self.bytes.__getitem__, w)).decode() for w in words]
 
     def learn(self, new: list[str]) -> dict[str, bytes]:
         """The ids of new chunks. Each different word is merged once."""
-        plans: dict[str, list[bytes | int]] = {}
-        for chunk in new:
-            if self.cut and "<" in chunk:
-                parts = self.cut.split(chunk)
-                plans[chunk] = [x for p in parts for x in ([self.special[p]] if p in self.special else self._words(p))]
-            else:
-                plans[chunk] = self._words(chunk)
-        words = {x for plan in plans.values() for x in plan if isinstance(x, bytes)}
+        marked = [c for c in new if self.cut and "<" in c]  # may hold special tokens
+        cut = {c: self.cut.split(c) for c in marked}
+        parts = {p for found in cut.values() for p in found if p not in self.special}
+        plans = {c: self._words(c) for c in (*parts, *(c for c in new if c not in cut))}
+        words = set(chain.from_iterable(plans.values()))
         unknown = list(words.difference(self.merged_words))
-        ids = dict(zip(unknown, self.merge_words(unknown), strict=True))
+        ids = dict(zip(unknown, self.merge_words([w.encode() for w in unknown]), strict=True))
         if len(self.merged_words) + len(ids) > CACHED_WORDS:  # words that recur stay
             self.merged_words = {w: self.merged_words[w] for w in words if w in self.merged_words}
-        self.merged_words |= ids
         known = self.merged_words
-        found = {
-            chunk: known[plan[0]] if len(plan) == 1 and isinstance(plan[0], bytes)
-            else b"".join([known[x] if isinstance(x, bytes) else x.to_bytes(4, "little") for x in plan])
-            for chunk, plan in plans.items()
-        }
+        known |= ids
+        found = {c: known[plan[0]] if len(plan) == 1 else b"".join([known[w] for w in plan]) for c, plan in plans.items()}
+        for chunk, pieces in cut.items():
+            cut[chunk] = b"".join([self.special[p].to_bytes(4, "little") if p in self.special else found[p] for p in pieces])
         for word in ids:
             if len(word) > LONGEST_CACHED:
                 del known[word]
-        return found
+        return found | cut if cut else found
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after the other, and where each text begins, with the end of the last one."""
         found = split(texts, GAPS, lower=False)
         coded = found.words.dictionary_encode()
-        chunks = coded.dictionary.to_pylist()
+        chunks = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         gc.disable()  # many small objects without cycles
         try:
             new = self.learn([c for c in chunks if c not in self.cache])
+            if len(self.cache) + len(new) > CACHED_CHUNKS:  # chunks that recur stay
+                self.cache = {c: self.cache[c] for c in chunks if c in self.cache}
+            self.cache |= new
+            ids = [self.cache[c] for c in chunks]
+            for chunk in new:
+                if len(chunk) > LONGEST_CACHED:
+                    del self.cache[chunk]
         finally:
             gc.enable()
-        ids = [new[c] if c in new else self.cache[c] for c in chunks]
-        if len(self.cache) + len(new) > CACHED_CHUNKS:  # chunks that recur stay
-            self.cache = {c: self.cache[c] for c in chunks if c in self.cache}
-        self.cache |= {c: x for c, x in new.items() if len(c) <= LONGEST_CACHED}
         places = coded.indices.to_numpy()
         sizes = np.array([len(x) // 4 for x in ids], np.int64)
         starts, counts = np.cumsum(sizes) - sizes, sizes[places]
