@@ -33,8 +33,8 @@ from touchline.llm.tables import extended, read_table
 from touchline.llm.words import split
 
 VOCABULARY = "word_bpe_49k.json"
-CACHED_CHUNKS = 300_000  # encoded chunks that a worker keeps, about 200 bytes each
-CACHED_WORDS = 200_000
+CACHED_CHUNKS = 150_000  # encoded chunks that a worker keeps, about 200 bytes each
+CACHED_WORDS = 100_000
 LONGEST_CACHED = 40  # characters; longer chunks and words rarely recur
 TEXTS_AT_ONCE = 2_500  # texts that are cut and encoded together
 
