@@ -74,3 +74,36 @@ def test_ratings_solve_their_equations(spark, tmp_root):
         opponents = sum(rated[o].rating for o, _ in sides)
         assert abs((2 + len(sides)) * row.rating - 1 - (won - lost) / 2 - opponents) < 1e-9
         assert abs(row.opponent_rating - opponents / len(sides)) < 1e-9
+
+
+def scorer(player, team, goals):
+    """One scorer as the feed sends it, made up for the tests; `goals` may be left out."""
+    record = {"player": {"id": player, "name": f"Player {player}"}, "team": {"id": team, "name": f"Team {team}"}}
+    return json.dumps(record | ({} if goals == "absent" else {"goals": goals}))
+
+
+def test_goals_go_to_the_club_listed_when_they_appear(spark, tmp_root):
+    listed = [(1, 4), (2, 6), (2, None), (1, 9), (2, 8)]  # back to club 1, and a correction by one goal at club 2
+    batches = [(i, DAY[i], DAY[-i - 1], [scorer(7, team, goals)]) for i, (team, goals) in enumerate(listed)]
+    batches.append((0, DAY[0], DAY[7], [scorer(7, 1, 4)]))  # landed twice
+    batches.append((9, DAY[6], DAY[6], [scorer(7, 3, 50), scorer(None, 3, 1)]))  # refused as a whole
+    batches.append((10, DAY[7], DAY[7], [scorer(8, 3, "absent")]))
+    folder = fixtures.write_folder(tmp_root, {"scorer_feed": fixtures.feed_rows(spark, batches)})
+    rows = jobs.goals_per_club(spark, folder).orderBy("player_id", "team_id").collect()
+    assert [(r.player_id, r.team_id, r.goals, r.first_listed, r.last_listed) for r in rows] == [
+        (7, 1, 7, DAY[0], DAY[3]), (7, 2, 1, DAY[1], DAY[4]), (8, 3, 0, DAY[7], DAY[7]),
+    ]
+
+
+def test_feed_fields(spark, tmp_root):
+    records = ['{"a": {"b": [1, "x", 2.5]}, "A": null}', '{"a": [], "c": true}', None, "not json", '{"a": {"b": [[]]}}']
+    batches = [(1, DAY[0], DAY[0], records), (1, DAY[0], DAY[0], records), (2, DAY[3], DAY[3], ['{"c": false}'])]
+    feeds = {name: fixtures.empty_feed(spark) for name in ("match_feed", "standings_feed", "scorer_feed")}
+    folder = fixtures.write_folder(tmp_root, feeds | {"team_feed": fixtures.feed_rows(spark, batches)})
+    rows = jobs.feed_fields(spark, folder).collect()
+    assert {(r.entity, r.first_fetched) for r in rows} == {("teams", DAY[0])}
+    assert {(r.path, r.type): (r.records, r.last_fetched) for r in rows} == {
+        ("a", "object"): (2, DAY[0]), ("a", "array"): (1, DAY[0]), ("a.b", "array"): (2, DAY[0]),
+        ("a.b[]", "number"): (1, DAY[0]), ("a.b[]", "string"): (1, DAY[0]), ("a.b[]", "array"): (1, DAY[0]),
+        ("A", "null"): (1, DAY[0]), ("c", "boolean"): (2, DAY[3]),
+    }

@@ -13,7 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.operators import feeds, history, marts, monitoring, profile, quality, ratings, reports, staging
+from touchline.operators import feed_fields as field_lists
+from touchline.operators import feeds, forecasts, history, marts, monitoring, profile, quality, ratings, reports, staging
 from touchline.plans import ingest, lasting, refresh
 from touchline.session import run_folder
 from touchline.sources.landing import FEEDS, read_feed, read_raw
@@ -379,6 +380,31 @@ def team_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return ratings.team_ratings(_stg_matches(spark, folder))
 
 
+def goals_per_club(spark: SparkSession, folder: str) -> DataFrame:
+    """Each scorer's goals by the club they were scored for, where the raw table names the latest club only."""
+    counted = feeds.counted_scorers(read_feed(spark, folder, "scorer_feed"))
+    checked = feeds.checked_records(counted, feeds.SCORER_FIELDS)
+    return history.goals_per_club(history.records_of_valid_batches(checked, feeds.SCORER_FIELDS))
+
+
+def feed_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Every field and JSON type in the records of the four feeds, with counts and first and last fetch."""
+    return field_lists.feed_fields({entity: read_feed(spark, folder, feed) for entity, feed in FEEDS.items()})
+
+
+# -- forecasts --------------------------------------------------------------------------------
+
+
+def match_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected goals and chances of every match still to be decided."""
+    return forecasts.match_forecast(read_raw(spark, folder, "raw_matches"))
+
+
+def season_outlook(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected final points of each team, and its chances of the title, a European place and relegation."""
+    return forecasts.season_outlook(read_raw(spark, folder, "raw_matches"))
+
+
 # -- ingest -----------------------------------------------------------------------------------
 
 
