@@ -1,13 +1,13 @@
 """Column tests on models: unique, not_null and accepted_values.
 
-A test passes when it finds nothing. Every test of a model runs even when another fails: the
-not_null counts of a model come from one aggregation pass, and each unique or accepted_values
-test is one grouped count, all combined into a single report DataFrame.
+A test passes when it finds nothing. Every test runs even when another fails. Each model is read once:
+every row gives one value per test, and one grouping counts the values of all tests of all models.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -64,40 +64,39 @@ MART_TESTS = (
 Test = tuple[str, str, str, Sequence[str] | None]
 
 
-def check_unique(df: DataFrame, column: str, scope: Sequence[str] = ()) -> DataFrame:
-    """Non-null values occurring more than once (within a scope), with their counts (value, rows)."""
-    return (
-        df.filter(F.col(column).isNotNull())
-        .groupBy(*scope, column)
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .filter(F.col("rows") > 1)
-        .select(F.col(column).cast("string").alias("value"), "rows")
-    )
-
-
-def check_not_null(df: DataFrame, column: str) -> DataFrame:
-    """Rows where the column is NULL."""
-    return df.filter(F.col(column).isNull())
-
-
-def check_accepted_values(df: DataFrame, column: str, values: Sequence[str]) -> DataFrame:
-    """Non-null values outside ``values``, with their counts (value, rows)."""
-    return (
-        df.filter(F.col(column).isNotNull() & ~F.col(column).isin(list(values)))
-        .groupBy(column)
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .select(F.col(column).cast("string").alias("value"), "rows")
-    )
+def _offences(models: dict[str, DataFrame], tests: Sequence[Test], scope: Sequence[str] = ()) -> DataFrame:
+    """The values that fail each test, by its place in ``tests``: (place, value, rows). A not_null test has the value NULL."""
 
-
-def _test_row(i: int, model: str, column: str, test: str, failures) -> DataFrame:
-    return failures.select(
-        F.lit(i).alias("_i"),
-        F.lit(model).alias("model"),
-        F.lit(column).alias("column_name"),
-        F.lit(test).alias("test"),
-        F.col("failures").cast("bigint").alias("failures"),
-    )
+    def values(model: str) -> DataFrame:
+        df = models[model]
+        within = F.array(*[F.col(c).cast("string") for c in scope if c in df.columns]).cast("array<string>")
+        rows = []
+        for place, (of, column, test, accepted) in enumerate(tests):
+            if of != model:
+                continue
+            empty = F.col(column).isNull()
+            fails = {
+                "unique": ~empty,
+                "not_null": empty,
+                "accepted_values": ~empty & ~F.col(column).isin(list(accepted or ())),
+            }[test]
+            rows.append(F.when(fails, F.struct(
+                F.lit(place).alias("place"),
+                (within if test == "unique" else F.array().cast("array<string>")).alias("within"),
+                F.col(column).cast("string").alias("value"),
+            )))
+        return df.select(F.inline(F.array_compact(F.array(*rows))))
+
+    named = dict.fromkeys(model for model, *_ in tests)
+    counted = reduce(DataFrame.unionByName, map(values, named)).groupBy("place", "within", "value").agg(F.count("*").alias("rows"))
+    once = [place for place, (_, _, test, _) in enumerate(tests) if test == "unique"]
+    return counted.filter((F.col("rows") > 1) | ~F.col("place").isin(once)).select("place", "value", "rows")
+
+
+def _named(df: DataFrame, tests: Sequence[Test]) -> DataFrame:
+    """One row per test: place, model, column_name and test."""
+    rows = [(place, model, column, test) for place, (model, column, test, _) in enumerate(tests)]
+    return df.sparkSession.createDataFrame(rows, "place int, model string, column_name string, test string")
 
 
 def quality_report(models: dict[str, DataFrame], tests: Sequence[Test], scope: Sequence[str] = ()) -> DataFrame:
@@ -107,71 +106,20 @@ def quality_report(models: dict[str, DataFrame], tests: Sequence[Test], scope: S
     accepted_values. With ``scope``, a unique test counts repeats within each scope value of
     the models that carry the scope columns.
     """
-    parts = []
-    null_tests: dict[str, list[tuple[int, str]]] = {}
-    for i, (model, column, test, values) in enumerate(tests):
-        df = models[model]
-        if test == "not_null":
-            null_tests.setdefault(model, []).append((i, column))
-        elif test == "unique":
-            within = [c for c in scope if c in df.columns]
-            failures = check_unique(df, column, within).agg(F.count(F.lit(1)).alias("failures"))
-            parts.append(_test_row(i, model, column, test, failures))
-        else:
-            failures = check_accepted_values(df, column, values).agg(F.count(F.lit(1)).alias("failures"))
-            parts.append(_test_row(i, model, column, test, failures))
-    for model, cols in null_tests.items():
-        counts = models[model].agg(*[F.count_if(F.col(c).isNull()).alias(f"n{i}") for i, c in cols])
-        long = counts.select(
-            F.inline(
-                F.array(
-                    *[
-                        F.struct(
-                            F.lit(i).alias("_i"),
-                            F.lit(model).alias("model"),
-                            F.lit(c).alias("column_name"),
-                            F.lit("not_null").alias("test"),
-                            F.col(f"n{i}").cast("bigint").alias("failures"),
-                        )
-                        for i, c in cols
-                    ]
-                )
-            )
-        )
-        parts.append(long)
-    report = parts[0]
-    for p in parts[1:]:
-        report = report.unionByName(p)
-    return report.orderBy("_i").select(
-        "model", "column_name", "test", "failures", (F.col("failures") == 0).alias("passed")
+    found = _offences(models, tests, scope)
+    failures = found.groupBy("place").agg(
+        F.sum(F.when(F.col("value").isNull(), F.col("rows")).otherwise(1)).alias("failures")
+    )
+    return (
+        _named(found, tests)
+        .join(failures, "place", "left")
+        .withColumn("failures", F.coalesce("failures", F.lit(0)).cast("bigint"))
+        .orderBy("place")
+        .select("model", "column_name", "test", "failures", (F.col("failures") == 0).alias("passed"))
     )
 
 
 def test_failures(models: dict[str, DataFrame], tests: Sequence[Test]) -> DataFrame:
     """The offending values behind failing tests: model, column_name, test, value, rows."""
-    parts = []
-    for model, column, test, values in tests:
-        df = models[model]
-        if test == "unique":
-            found = check_unique(df, column)
-        elif test == "accepted_values":
-            found = check_accepted_values(df, column, values)
-        else:
-            found = (
-                df.agg(F.count_if(F.col(column).isNull()).alias("rows"))
-                .filter(F.col("rows") > 0)
-                .select(F.lit(None).cast("string").alias("value"), "rows")
-            )
-        parts.append(
-            found.select(
-                F.lit(model).alias("model"),
-                F.lit(column).alias("column_name"),
-                F.lit(test).alias("test"),
-                "value",
-                F.col("rows").cast("bigint").alias("rows"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    found = _offences(models, tests)
+    return found.join(_named(found, tests), "place").select("model", "column_name", "test", "value", "rows")
