@@ -1,7 +1,7 @@
 """Document fingerprints: a Merkle tree over sections, paragraphs and pieces of text, in DataFrame functions only.
 
-A paragraph ends at a line break, a section is eight paragraphs, and a piece is up to eight words of a
-paragraph. A section's hash covers its paragraphs' hashes and the root covers the sections', so equal
+A paragraph ends at a line break and a section is eight paragraphs. A piece ends behind a word whose hash says so,
+every eighth on average, so words put in or taken out change the pieces around them only. A section's hash covers its paragraphs' hashes and the root covers the sections', so equal
 roots mean equal texts, and where roots differ, the sections and paragraphs that differ locate the edit.
 The pieces tell how much two texts have in common.
 """
@@ -11,15 +11,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.tables import id_buckets, read_table, successors
+from touchline.llm.tables import read_table, successors
 
 SECTION = 8  # paragraphs
-PIECE = r"\s*+(?:\S++[^\S\n]*+){1,8}+|\s++"  # up to eight words of one paragraph, with the space around them
+WORDS_PER_PIECE = 8
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"  # no spaces between words
+WORD = rf"[{UNSPACED}]\s*+|[^\s{UNSPACED}]++\s*+|\s++"  # a letter of such scripts counts as a word
 
 
 def pieces(text: Column) -> Column:
     """32-bit hashes of a text's pieces, each once."""
-    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(PIECE), F.lit(0)), lambda p: F.hash(p)))
+    words = F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
+    marked = F.transform(words, lambda w: F.when(F.pmod(F.hash(w), F.lit(WORDS_PER_PIECE)) == 0, F.concat(w, F.lit("\0"))).otherwise(w))
+    cut = F.split(F.array_join(marked, ""), "\0")
+    return F.array_distinct(F.transform(F.filter(cut, lambda p: p != ""), lambda p: F.hash(p)))
 
 
 def paragraphs(text: Column) -> Column:
@@ -87,7 +92,7 @@ def edit_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """
     docs = read_table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     quarter = docs.select("doc_id", F.floor(F.length("text") / 4).cast("int").alias("taken"))
-    steps = successors(docs.select("doc_id"), "doc_id", id_buckets(docs, "doc_id")).join(quarter, "doc_id")
+    steps = successors(docs, "doc_id").join(quarter, "doc_id")
     steps = steps.select(F.col("doc_id").alias("before_id"), "next_id", "taken")
     # Both joins take the same columns by the same key, so the texts are shuffled once.
     following = docs.join(steps.hint("merge"), docs["doc_id"] == steps["next_id"]).select(

@@ -103,10 +103,11 @@ def mixed(docs: DataFrame, weights: dict[str, float] | None = None, source_colum
     longer than a block fills the places of several. Rows with equal contents stay side by side.
     """
     docs = docs.drop("mix_place", "mix_offset", "mix_phase")
-    sized = docs.withColumns({
-        "_source": _source(source_column),
-        "_size": F.greatest(F.length(F.coalesce("text", F.lit(""))), F.lit(1)).cast("long"),
-        "_order": F.xxhash64("doc_id", "text"),
+    own = {name: f"column_{i}" for i, name in enumerate(docs.columns)}  # so that no column of `docs` clashes with those below
+    sized = docs.toDF(*own.values()).withColumns({
+        "_source": _source(own[source_column]),
+        "_size": F.greatest(F.length(F.coalesce(own["text"], F.lit(""))), F.lit(1)).cast("long"),
+        "_order": F.xxhash64(own["doc_id"], own["text"]),
     })
     totals = written(sized.groupBy("_source").agg(F.sum("_size").alias("_total")))  # a row per source
     weighted = _weighted(totals, weights).select("_source", F.ceil(F.col("_total") / BLOCK_CHARS).alias("_blocks"), "_weight")
@@ -136,7 +137,7 @@ def mixed(docs: DataFrame, weights: dict[str, float] | None = None, source_colum
         placed.withColumn("mix_offset", F.col("_before") + F.col("_within"))
         .withColumn("_turn", F.get("_turns", (block - F.col("_turns")[0]["_block"]).cast("int")))
         .withColumns({"mix_place": F.col("_turn._place"), "mix_phase": F.col("_turn._phase")})
-        .select(*docs.columns, "mix_place", "mix_offset", "mix_phase")
+        .select(*[F.col(c).alias(name) for name, c in own.items()], "mix_place", "mix_offset", "mix_phase")
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
@@ -56,22 +56,24 @@ def written(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-IDS_PER_BUCKET = 4_096
+IDS_PER_BUCKET = 250_000
 
 
-def id_buckets(df: DataFrame, column: str) -> Column:
-    """A column that deals unique identifiers into ranges of about IDS_PER_BUCKET, in their order."""
-    low, high, count = df.agg(F.min(column), F.max(column), F.count(column)).first()
-    width = max(1, ((high or 0) - (low or 0) + 1) * IDS_PER_BUCKET // max(count, 1))
-    return F.floor((F.col(column) - F.lit(low or 0)) / F.lit(width))
+def in_buckets(df: DataFrame, column: str) -> DataFrame:
+    """`df` with `_bucket`: ranges of `column` in ascending order, of about as many rows each however the values lie.
+
+    The result is written, so all later steps see the same ranges. Pass identifiers and counts, not texts.
+    """
+    ranges = df.count() // IDS_PER_BUCKET + 1
+    return written(df.repartitionByRange(ranges, column).withColumn("_bucket", F.spark_partition_id()))
 
 
-def successors(ids: DataFrame, column: str, bucket: Column) -> DataFrame:
+def successors(ids: DataFrame, column: str) -> DataFrame:
     """Each unique identifier with the next larger one as `next_id`; the largest is followed by the smallest.
 
     Only the first identifier of each bucket is ordered in one task.
     """
-    dealt = ids.select(column, bucket.alias("_bucket"))
+    dealt = in_buckets(ids.select(column), column)
     inner = dealt.withColumn("_next", F.lead(column).over(Window.partitionBy("_bucket").orderBy(column)))
     firsts = dealt.groupBy("_bucket").agg(F.min(column).alias("_first"))
     order = Window.orderBy("_bucket")
@@ -79,9 +81,9 @@ def successors(ids: DataFrame, column: str, bucket: Column) -> DataFrame:
     return inner.join(firsts.select("_bucket", turn.alias("_turn")), "_bucket").select(column, F.coalesce("_next", "_turn").alias("next_id"))
 
 
-def running_start(df: DataFrame, order: str, bucket: Column, size: str) -> DataFrame:
+def running_start(df: DataFrame, order: str, size: str) -> DataFrame:
     """`df` with `start`: the sum of `size` over all smaller identifiers. Only bucket totals are summed in one task."""
-    dealt = df.withColumn("_bucket", bucket)
+    dealt = in_buckets(df, order)
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     totals = dealt.groupBy("_bucket").agg(F.sum(size).alias("_sum"))
     totals = totals.select("_bucket", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_before"))

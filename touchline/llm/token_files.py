@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm.bpe import TEXTS_AT_ONCE, ChunkEncoder, vocabulary_path
-from touchline.llm.tables import id_buckets, read_table, running_start, shared_folder
+from touchline.llm.tables import read_table, running_start, shared_folder
 
 END = 1  # id that ends a document
 LAYOUT = {
@@ -79,7 +79,7 @@ def token_index(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document of some token files begins: doc_id, start, n_tokens, ids_crc32."""
     files = spark.read.parquet(folder)
     counts = files.select("doc_id", "n_tokens")
-    starts = running_start(counts, "doc_id", id_buckets(counts, "doc_id"), "n_tokens")
+    starts = running_start(counts, "doc_id", "n_tokens")
     sums = files.select("doc_id", "token_ids").mapInArrow(_checksums, "doc_id long, ids_crc32 long")
     return starts.join(sums, "doc_id").select("doc_id", F.col("start").cast("long").alias("start"), "n_tokens", "ids_crc32")
 

@@ -9,6 +9,7 @@ any share of all messages. The output has one row per message, sorted by (conv_i
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -24,17 +25,18 @@ REFERENCE = r'"\$([^"$\s]+)"'
 
 
 def canonical(value: object) -> str:
-    """JSON with sorted keys and no spaces; equal values have equal texts."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    """JSON with sorted keys and no spaces; equal values have equal texts. Infinite numbers are refused."""
+    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
 
 
 def problem(value: object, schema: dict, path: str = "") -> str | None:
     """The first place where a value breaks its schema, or None. References to other results fit any type."""
-    if isinstance(value, str) and value.startswith("$"):
+    if isinstance(value, str) and re.fullmatch(REFERENCE, f'"{value}"'):
         return None
-    kind = schema.get("type")
-    if kind and (not isinstance(value, TYPES[kind]) or isinstance(value, bool) and kind in ("integer", "number")):
-        return f"{path or '/'}: not {kind}"
+    kinds = schema.get("type") or []
+    kinds = [kinds] if isinstance(kinds, str) else kinds
+    if kinds and not any(isinstance(value, TYPES[k]) and not (isinstance(value, bool) and k in ("integer", "number")) for k in kinds):
+        return f"{path or '/'}: not {' or '.join(kinds)}"
     if "enum" in schema and value not in schema["enum"]:
         return f"{path or '/'}: not allowed"
     if isinstance(value, int | float) and not schema.get("minimum", value) <= value <= schema.get("maximum", value):
@@ -95,6 +97,7 @@ def linked_transcripts(messages: DataFrame, calls: DataFrame, results: DataFrame
     A call's JSON holds its result. Its status is "ok", "no result", "unknown tool", "invalid: <where>" or
     "cycle"; nothing is dropped. Of calls or results that repeat an identifier within a conversation the first
     counts, by turn and text. Calls without an identifier and results without a call are left out; null texts are empty.
+    Arguments that are no JSON, are nested too deeply or hold half a character are invalid and stay as they came.
     """
     calls = calls.where(F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()).groupBy("conv_id", "call_id")
     calls = calls.agg(F.min(F.struct("turn", "name", "arguments")).alias("first")).select("conv_id", "call_id", "first.*")
@@ -115,7 +118,8 @@ def linked_transcripts(messages: DataFrame, calls: DataFrame, results: DataFrame
             return "ok", canonical({"role": role or "", "content": text or ""})
         try:
             given = json.loads(arguments or "")
-        except ValueError:
+            canonical(given).encode()
+        except (ValueError, RecursionError):
             given, wrong = arguments, "/: not JSON"
         else:
             wrong = problem(given, tools[name]) if name in tools else None

@@ -253,6 +253,13 @@ class ToxicityModel:
         return _sigmoid(self.scale * _highest(logits, text).astype(float) + self.shift)
 
 
+class NothingLearned:
+    """Stands for a model where there were no toxic or no clean texts to learn from: every score is 0."""
+
+    def scores(self, texts: list[str]) -> np.ndarray:
+        return np.zeros(len(texts))
+
+
 def _highest(values: np.ndarray, text: np.ndarray) -> np.ndarray:
     """The highest value of each text's windows."""
     return np.maximum.reduceat(values, np.flatnonzero(np.r_[True, text[1:] != text[:-1]]))
@@ -314,10 +321,10 @@ def _calibrated(logits: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     return max(float(at[0]), 1e-3), float(at[1])
 
 
-def fit(docs: DataFrame, labels: DataFrame, sample: dict[int, int] | None = None) -> ToxicityModel:
+def fit(docs: DataFrame, labels: DataFrame, sample: dict[int, int] | None = None) -> ToxicityModel | NothingLearned:
     """Fit on `docs` (doc_id, text) and `labels` (doc_id, toxic), at most `sample` texts per label, chosen by hash.
 
-    Labels other than 0 and 1 and labels without a text are ignored. Both labels must occur.
+    Labels other than 0 and 1 and labels without a text are ignored. Unless both occur, nothing is learned.
     """
     sample = sample or SAMPLE
     named = labels.select("doc_id", "toxic").where(F.col("doc_id").isNotNull())
@@ -329,12 +336,12 @@ def fit(docs: DataFrame, labels: DataFrame, sample: dict[int, int] | None = None
     rows = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id").select("doc_id", "text", "toxic").toArrow().sort_by("doc_id")
     toxic = rows["toxic"].to_pylist()
     if len(set(toxic)) < 2:
-        raise ValueError("the model needs toxic and clean labelled texts")
+        return NothingLearned()
     share = named.where(F.col("toxic").isin(0, 1)).agg(F.avg("toxic")).first()[0]
     return train([t or "" for t in rows["text"].to_pylist()], toxic, share=share)
 
 
-def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+def score(docs: DataFrame, model: ToxicityModel | NothingLearned) -> DataFrame:
     """`docs` with column `toxicity` (0 to 1) from the whole of each text; a null text counts as empty."""
     docs = docs.drop("toxicity")
     names = docs.columns
