@@ -15,8 +15,9 @@ from touchline.llm.tables import read_table, successors
 
 SECTION = 8  # paragraphs
 WORDS_PER_PIECE = 8
-UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"  # no spaces between words
-WORD = rf"[{UNSPACED}]\s*+|[^\s{UNSPACED}]++\s*+|\s++"  # a letter of such scripts counts as a word
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese letters: no spaces between words
+UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
+WORD = rf"(?:[^\s{UNSPACED}]++|[{UNSPACED}])\s*+|\s++"  # a letter of such scripts counts as a word
 
 
 def pieces(text: Column) -> Column:
