@@ -7,6 +7,7 @@ import json
 
 from tests import fixtures
 from touchline import jobs
+from touchline.operators.feed_fields import record_forms
 
 DAY = [dt.datetime(2024, 8, d, 6) for d in range(1, 9)]
 
@@ -107,3 +108,10 @@ def test_feed_fields(spark, tmp_root):
         ("a.b[]", "number"): (1, DAY[0]), ("a.b[]", "string"): (1, DAY[0]), ("a.b[]", "array"): (1, DAY[0]),
         ("A", "null"): (1, DAY[0]), ("c", "boolean"): (2, DAY[3]),
     }
+
+
+def test_field_lists_come_once_for_each_form(spark):
+    records = [f'{{"a_field_with_a_long_name": {n}}}' for n in range(50)] + ['{"b": null}']
+    rows = record_forms(fixtures.feed_rows(spark, [(1, DAY[0], DAY[0], records)]).coalesce(1)).collect()
+    assert sum(r.fields is None for r in rows) == 51
+    assert sorted(r.fields for r in rows if r.fields is not None) == ['["a_field_with_a_long_name", "number"]', '["b", "null"]']

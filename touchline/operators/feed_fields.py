@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 from collections.abc import Iterator
 from functools import reduce
@@ -9,6 +10,7 @@ from functools import reduce
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 TYPES = {dict: "object", list: "array", str: "string", int: "number", float: "number", bool: "boolean", type(None): "null"}
 
@@ -36,17 +38,31 @@ def fields(record: str) -> set[tuple[str, str]]:
     return found
 
 
-def _shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        shapes = ["\n".join(json.dumps(f) for f in sorted(fields(r))) for r in batch.column("record").to_pylist()]
+        digests, rows, first, lists = {}, [], [], []
+        for at, record in enumerate(batch.column("record").to_pylist()):
+            found = frozenset(fields(record))
+            if found not in digests:
+                first.append(at)
+                lists.append("\n".join(json.dumps(f) for f in sorted(found)))
+                digests[found] = hashlib.sha256(lists[-1].encode()).digest()
+            rows.append(digests[found])
         place = batch.schema.get_field_index("record")
-        yield batch.set_column(place, "record", pa.array(shapes, pa.string()))
+        named = batch.set_column(place, "form", pa.array(rows, pa.binary()))
+        yield named.append_column("fields", pa.nulls(len(rows), pa.string()))
+        yield named.take(pa.array(first, pa.int64())).append_column("fields", pa.array(lists, pa.string()))
 
 
-def _records(feed: DataFrame) -> DataFrame:
-    """Each different row of a feed once, with the fields of its record in place of the record."""
-    named = feed.filter(F.col("record").isNotNull()).withColumn("_digest", F.sha2("record", 256))
-    return named.mapInArrow(_shapes, named.schema).distinct()
+def record_forms(feed: DataFrame) -> DataFrame:
+    """Each different row of a feed once, with a digest of its record's fields, the form, in place of the record.
+
+    The fields themselves would make the rows many times as wide. They come in the few further rows whose `fields` is
+    not NULL, at least one for each form.
+    """
+    named = feed.filter(F.col("record").isNotNull()).withColumn("_digest", F.unhex(F.sha2("record", 256)))
+    columns = [StructField("form", BinaryType()) if c.name == "record" else c for c in named.schema]
+    return named.mapInArrow(_forms, StructType([*columns, StructField("fields", StringType())])).distinct()
 
 
 def feed_fields(feeds: dict[str, DataFrame]) -> DataFrame:
@@ -56,15 +72,17 @@ def feed_fields(feeds: dict[str, DataFrame]) -> DataFrame:
     fields are counted together first, so the fields are spread out for the few different forms only.
     """
     forms = [
-        _records(feed)
-        .groupBy(F.lit(entity).alias("entity"), F.col("record").alias("form"))
-        .agg(F.count("*").alias("n"), F.min("fetched_at").alias("first"), F.max("fetched_at").alias("last"))
+        record_forms(feed)
+        .groupBy(F.lit(entity).alias("entity"), "form", "fields")
+        .agg(F.count_if(F.col("fields").isNull()).alias("n"), F.min("fetched_at").alias("first"), F.max("fetched_at").alias("last"))
         for entity, feed in feeds.items()
     ]
     spread = (
         reduce(DataFrame.unionByName, forms)
-        .filter("form != ''")
-        .withColumn("field", F.explode(F.split("form", "\n")))
+        .groupBy("entity", "form")
+        .agg(F.sum("n").alias("n"), F.min("first").alias("first"), F.max("last").alias("last"), F.max("fields").alias("fields"))
+        .filter("fields != ''")
+        .withColumn("field", F.explode(F.split("fields", "\n")))
         .withColumn("field", F.from_json("field", "array<string>"))
     )
     return spread.groupBy("entity", F.col("field")[0].alias("path"), F.col("field")[1].alias("type")).agg(
