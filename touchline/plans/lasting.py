@@ -15,9 +15,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators import feeds, quality
+from touchline.operators import feeds
 from touchline.plans import ingest
-from touchline.plans.refresh import build_marts, build_staging, concurrently, write_marts
+from touchline.plans.refresh import build_marts, build_staging, column_report, concurrently, write_marts
 from touchline.schemas import RAW_SCHEMAS
 from touchline.sources.landing import FEEDS
 from touchline.sources.warehouse import Warehouse
@@ -28,7 +28,6 @@ KEYS = {
     "raw_scorers": ["competition", "season", "player_id"],
     "raw_teams": ["team_id"],
 }
-REPORT = ["layer", "model", "column_name", "test", "failures", "passed"]
 
 
 def keep_new_rows(warehouse: Warehouse, feed: str, landed: DataFrame) -> bool:
@@ -97,9 +96,7 @@ def refresh(warehouse: Warehouse, landed: dict[str, DataFrame], initial: dict[st
             written = concurrently({name: (lambda n=name, df=df: warehouse.replace(n, df)) for name, df in tables.items()})
         raw = {t: written[t] for t in KEYS}
         marts = write_marts(warehouse, build_marts(raw))
-        report = quality.quality_report(build_staging(raw), quality.STAGING_TESTS).withColumn("layer", F.lit("staging"))
-        tested = quality.quality_report(marts, quality.MART_TESTS).withColumn("layer", F.lit("mart"))
-        warehouse.replace("quality_report", report.unionByName(tested).select(*REPORT))
+        warehouse.replace("quality_report", column_report(build_staging(raw), marts))
     changes = [table_changes(t, before[t], warehouse.table(t), warehouse.table(quarantine[t])) for t in KEYS]
     return reduce(DataFrame.unionByName, changes)
 

@@ -54,6 +54,16 @@ def write_marts(warehouse: Warehouse, built: dict[str, DataFrame]) -> dict[str,
     return concurrently({name: (lambda n=name, df=df: warehouse.replace(n, df)) for name, df in built.items()})
 
 
+def column_report(staged: dict[str, DataFrame], built: dict[str, DataFrame]) -> DataFrame:
+    """All 41 column tests of staging models and marts: layer, model, column_name, test, failures, passed.
+
+    One report, so that a table written from it keeps the order of the tests.
+    """
+    report = quality.quality_report(staged | built, [*quality.STAGING_TESTS, *quality.MART_TESTS])
+    layer = F.when(F.col("model").isin(list(staged)), "staging").otherwise("mart")
+    return report.select(layer.alias("layer"), "model", "column_name", "test", "failures", "passed")
+
+
 def ingest_all(warehouse: Warehouse, landing_folder: str, seed_folder: str | None = None) -> dict[str, DataFrame]:
     """Ingest the four feeds of ``landing_folder``; returns the raw tables as written.
 
@@ -96,9 +106,4 @@ def daily_refresh(warehouse: Warehouse, landing_folder: str, seed_folder: str |
     """Run the whole refresh and return the report of all 41 column tests."""
     raw = ingest_all(warehouse, landing_folder, seed_folder)
     written = write_marts(warehouse, build_marts(raw))
-    staging_report = quality.quality_report(build_staging(raw), quality.STAGING_TESTS)
-    mart_report = quality.quality_report(written, quality.MART_TESTS)
-    report = staging_report.withColumn("layer", F.lit("staging")).unionByName(
-        mart_report.withColumn("layer", F.lit("mart"))
-    )
-    return warehouse.replace("quality_report", report.select("layer", "model", "column_name", "test", "failures", "passed"))
+    return warehouse.replace("quality_report", column_report(build_staging(raw), written))
