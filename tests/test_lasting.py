@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 import uuid
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests import fixtures
 from touchline import jobs
 from touchline.operators.profile import column_profile
 from touchline.plans import lasting
@@ -57,6 +59,24 @@ def test_reports_count_what_changed(refreshed, table):
         assert (report[table].row_count, report[table].new_rows, report[table].updated_rows) == (len(new), len(new.keys() - old.keys()), changed)
 
 
+def test_tables_come_from_kept_checks(refreshed):
+    _, warehouse, *_ = refreshed
+    for table in ("raw_matches", "raw_scorers", "raw_teams"):
+        for df in lasting.folded_rows(warehouse)[table]:
+            assert "parsejson" not in df._jdf.queryExecution().toString().lower().replace("_", "")
+
+
+def test_rows_kept_without_checks_are_taken_over(spark, tmp_root):
+    # Records made up for the test: two were kept before, one of them lands again with a new one.
+    day = datetime(2024, 9, 1, 6)
+    batches = [(b, day, day, [f'{{"id": {b}}}']) for b in range(3)]
+    warehouse = Warehouse(spark, os.path.join(tmp_root, f"lasting-{uuid.uuid4().hex[:8]}"))
+    warehouse.add("seen_team_feed", fixtures.feed_rows(spark, batches[:2]))
+    assert lasting.keep_new_rows(warehouse, "team_feed", fixtures.feed_rows(spark, batches[1:]))
+    assert sorted(r.batch_id for r in warehouse.parts("checked_team_feed").collect()) == [0, 1, 2]
+    assert not lasting.keep_new_rows(warehouse, "team_feed", fixtures.feed_rows(spark, batches))
+
+
 def test_repeated_refresh_changes_nothing(refreshed):
     _, warehouse, late, states, reports = refreshed
     names = [*lasting.KEYS, "dim_teams", "fct_form_table", "quality_report", "quarantine_matches"]

@@ -2,16 +2,13 @@
 
 The warehouse keeps the raw tables as they were before the first run, and every feed row seen so far. A batch may land
 late, or in pieces, and then changes what earlier records gave; so each run folds all rows seen into the first state, in
-fetch order. A run without new rows writes nothing.
+fetch order. Each record is parsed and checked once, by the run that first sees it. A run without new rows writes nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,36 +26,40 @@ KEYS = {
     "raw_teams": ["team_id"],
 }
 
+# Feeds whose records are checked one by one, with the rules for them.
+CHECKED = {"match_feed": feeds.MATCH_FIELDS, "scorer_feed": feeds.SCORER_FIELDS, "team_feed": feeds.TEAM_FIELDS}
 
-def keep_new_rows(warehouse: Warehouse, feed: str, landed: DataFrame) -> bool:
-    """Add the rows of a feed that the warehouse has not seen yet; says whether there were any."""
-    seen = warehouse.parts(f"seen_{feed}")
-    new = landed.distinct() if seen is None else landed.subtract(seen)
-    return warehouse.add(f"seen_{feed}", new)
+
+def seen_table(feed: str) -> str:
+    return f"checked_{feed}" if feed in CHECKED else f"seen_{feed}"
 
 
-@contextmanager
-def folded_rows(warehouse: Warehouse) -> Iterator[dict[str, tuple[DataFrame, DataFrame]]]:
-    """Each raw table with its refused batches, from the first state and all feed rows seen.
+def keep_new_rows(warehouse: Warehouse, feed: str, landed: DataFrame) -> bool:
+    """Add the rows of a feed that the warehouse has not seen yet; says whether there were any.
 
-    Checked records are kept while the tables are written, since both results and the matchdays of the standings use them.
+    Match, scorer and team records are checked here, once, and kept with their reason codes and typed values.
     """
-    seen = {feed: warehouse.parts(f"seen_{feed}") for feed in FEEDS.values()}
+    seen = warehouse.parts(seen_table(feed))
+    if seen is None and feed in CHECKED:
+        unchecked = warehouse.parts(f"seen_{feed}")  # a warehouse from before the checks were kept
+        landed = landed if unchecked is None else landed.unionByName(unchecked)
+    new = landed.distinct() if seen is None else landed.subtract(seen.select(*landed.columns))
+    if feed in CHECKED:
+        new = feeds.checked_records(new, CHECKED[feed], with_record=True)
+    return warehouse.add(seen_table(feed), new)
+
+
+def folded_rows(warehouse: Warehouse) -> dict[str, tuple[DataFrame, DataFrame]]:
+    """Each raw table with its refused batches, from the first state and all feed rows seen."""
+    seen = {feed: warehouse.parts(seen_table(feed)) for feed in FEEDS.values()}
     first = {table: warehouse.table(f"first_{table}") for table in KEYS}
-    matches = feeds.checked_records(seen["match_feed"], feeds.MATCH_FIELDS).persist(StorageLevel.MEMORY_AND_DISK)
-    scorers = feeds.checked_records(feeds.counted_scorers(seen["scorer_feed"]), feeds.SCORER_FIELDS).persist(StorageLevel.MEMORY_AND_DISK)
-    teams = feeds.checked_records(seen["team_feed"], feeds.TEAM_FIELDS).persist(StorageLevel.MEMORY_AND_DISK)
-    matchdays = feeds.matchdays_from_checked(matches)
-    try:
-        yield {
-            "raw_matches": ingest.fold_matches(first["raw_matches"], matches),
-            "raw_standings": ingest.fold_standings(first["raw_standings"], seen["standings_feed"], None, matchdays),
-            "raw_scorers": ingest.fold_scorers(first["raw_scorers"], scorers),
-            "raw_teams": ingest.fold_teams(first["raw_teams"], teams),
-        }
-    finally:
-        for kept in (matches, scorers, teams):
-            kept.unpersist()
+    matchdays = feeds.matchdays_from_checked(seen["match_feed"])
+    return {
+        "raw_matches": ingest.fold_matches(first["raw_matches"], seen["match_feed"]),
+        "raw_standings": ingest.fold_standings(first["raw_standings"], seen["standings_feed"], None, matchdays),
+        "raw_scorers": ingest.fold_scorers(first["raw_scorers"], feeds.counted_scorers(seen["scorer_feed"])),
+        "raw_teams": ingest.fold_teams(first["raw_teams"], seen["team_feed"]),
+    }
 
 
 def table_changes(name: str, before: DataFrame, after: DataFrame, refused: DataFrame) -> DataFrame:
@@ -90,10 +91,10 @@ def refresh(warehouse: Warehouse, landed: dict[str, DataFrame], initial: dict[st
     before = {t: warehouse.table(t) if warehouse.current_path(t) else warehouse.table(f"first_{t}") for t in KEYS}
     quarantine = {t: f"quarantine_{t.removeprefix('raw_')}" for t in KEYS}
     if any(new.values()) or warehouse.current_path("quality_report") is None:
-        with folded_rows(warehouse) as folded:
-            tables = {t: table for t, (table, _) in folded.items()}
-            tables |= {quarantine[t]: refused.select(*ingest.QUARANTINE_COLUMNS) for t, (_, refused) in folded.items()}
-            written = concurrently({name: (lambda n=name, df=df: warehouse.replace(n, df)) for name, df in tables.items()})
+        folded = folded_rows(warehouse)
+        tables = {t: table for t, (table, _) in folded.items()}
+        tables |= {quarantine[t]: refused.select(*ingest.QUARANTINE_COLUMNS) for t, (_, refused) in folded.items()}
+        written = concurrently({name: (lambda n=name, df=df: warehouse.replace(n, df)) for name, df in tables.items()})
         raw = {t: written[t] for t in KEYS}
         marts = write_marts(warehouse, build_marts(raw))
         warehouse.replace("quality_report", column_report(build_staging(raw), marts))
