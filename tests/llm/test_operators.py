@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import sys
 import zlib
 from itertools import combinations
 
@@ -128,6 +129,20 @@ def test_small_caches_and_long_words_change_no_ids(monkeypatch):
         assert codec.packed(pa.array(texts)) == wanted
 
 
+def test_new_words_need_no_python_call_each():
+    """Most words of a large corpus are rare, so calls for each of them take most of the time."""
+    encoder, library, rng = token_files.LibraryEncoder(bpe.vocabulary_path()), Tokenizer.from_file(bpe.vocabulary_path()), random.Random(7)
+    texts = [" ".join("".join(rng.choices("abcdeéßÀ'Str2!,", k=9)) for _ in range(100)) for _ in range(60)]
+    calls = []
+    sys.setprofile(lambda frame, event, arg: calls.append(event))
+    try:
+        packed = encoder.packed(pa.array(texts))
+    finally:
+        sys.setprofile(None)
+    assert packed == [np.array(library.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert len(calls) < 3_000  # for more than 6,000 words
+
+
 def test_encoded_documents_lie_in_the_order_of_the_mix(spark, docs, tmp_root):
     """Files are read back by size, so the place of each row must be among its columns."""
     folder = os.path.join(tmp_root, "encoded")

@@ -7,14 +7,14 @@ rank to all its positions, ranks are taken in ascending order, every occurrence
 only the pairs next to a merged position are looked up again. That equals merging word by word, since a
 merge makes a token that only later merges use; a file for which this does not hold is refused.
 
-White space separates words in any case. Texts are cut at it as arrays, only the different chunks become Python
-strings, and their ids are copied to all their places at once. Two bounded caches keep the ids of recurring chunks
-and of recurring words.
+White space separates words in any case. Texts are cut at it as arrays, and so are the different chunks into words
+if they are Latin-1; only chunks with other signs or special tokens become Python strings. Each different word is
+merged once, and its ids are copied to all its places at once. Two bounded caches keep the ids of recurring words and
+the words of recurring chunks of the second kind.
 """
 
 from __future__ import annotations
 
-import gc
 import heapq
 import json
 import os
@@ -25,31 +25,81 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from touchline.llm.tables import extended, read_table
-from touchline.llm.words import split
+from touchline.llm.words import raw_bytes, split
 
 VOCABULARY = "word_bpe_49k.json"
-CACHED_CHUNKS = 150_000  # encoded chunks that a worker keeps, about 200 bytes each
-CACHED_WORDS = 100_000
-LONGEST_CACHED = 40  # characters; longer chunks and words rarely recur
+CACHED_CHUNKS = 100_000  # chunks beyond Latin-1 whose words a worker keeps, about 300 bytes each
+CACHED_WORDS = 500_000  # words whose ids a worker keeps, about 40 bytes each
+LONGEST_CACHED = 40  # characters of a chunk, bytes of a word; longer ones rarely recur
 TEXTS_AT_ONCE = 2_500  # texts that are cut and encoded together
 
-LETTERS = "a-zªµºß-öø-ÿ"  # of Latin-1, after lower-casing
-WORDS = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{LETTERS}]+|[0-9²³¹¼-¾]|[^{LETTERS}0-9²³¹¼-¾]+")
+GAP, LETTER, DIGIT, SIGN = range(4)
 SPACE = re.compile("[\t-\r \x85\xa0  -     　]+")
 GAPS = b"\t\n\x0b\x0c\r "
+LETTERS = "ªµº" + "".join(map(chr, [*range(97, 123), *range(223, 247), *range(248, 256)]))  # of Latin-1, in lower case
+KINDS = np.full(256, SIGN, np.uint8)  # of each Latin-1 sign in lower case
+KINDS[list(LETTERS.encode("latin-1"))] = LETTER
+KINDS[list("0123456789²³¹¼½¾".encode("latin-1"))] = DIGIT
+KINDS[[*GAPS, 0x85, 0xA0]] = GAP
+
+
+def latin_words(chunks: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
+    """The words of Latin-1 chunks in lower case, and the number of each word's chunk.
+
+    A word is a contraction such as 's, a run of letters, one digit or a run of other signs.
+    """
+    raw, offsets = raw_bytes(chunks)
+    raw = np.r_[raw, np.zeros(3, np.uint8)]  # room to look ahead
+    raw[(raw >= 65) & (raw <= 90)] += 32
+    kinds = KINDS[raw]
+    two = np.flatnonzero(raw >= 0xC2)  # signs of two bytes
+    second = raw[two + 1]
+    second[(raw[two] == 0xC3) & (second < 0x9F) & (second != 0x97)] += 32  # À to Þ without ×
+    raw[two + 1] = second
+    kinds[two] = kinds[two + 1] = KINDS[second + np.where(raw[two] == 0xC3, 64, 0).astype(np.uint8)]
+    first = np.zeros(len(raw), bool)
+    first[offsets] = True
+    starts = first | (kinds == DIGIT)
+    starts[1:] |= kinds[1:] != kinds[:-1]
+    starts[two + 1] = False
+    quotes = np.flatnonzero(starts[:-3] & (raw[:-3] == 39))
+    quotes = quotes[~first[quotes + 1]]
+    a, b = raw[quotes + 1], raw[quotes + 2]
+    short = np.isin(a, list(b"stmd"))
+    long = (((a == 114) | (a == 118)) & (b == 101) | (a == 108) & (b == 108)) & ~first[quotes + 2]  # 're, 've, 'll
+    starts[quotes[short | long] + 1] = False
+    behind = np.r_[quotes[short] + 2, quotes[long] + 3]
+    starts[behind[kinds[behind] == LETTER]] = True
+    inside = kinds[:-3] != GAP
+    starts = np.flatnonzero(starts[:-3] & inside)
+    places = np.r_[0, np.cumsum(inside, dtype=np.int32)][np.r_[starts, len(inside)]].astype(np.int32)
+    words = pa.StringArray.from_buffers(len(starts), pa.py_buffer(places), pa.py_buffer(raw[:-3][inside]))
+    return words, np.searchsorted(offsets[1:], starts, "right")
+
+
+def joined(words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all words with a line feed behind each, and the places of the line feeds."""
+    raw, offsets = raw_bytes(words)
+    return np.insert(raw, offsets[1:], 10), offsets[1:] + np.arange(len(words))
+
+
+def picked(values: np.ndarray, bounds: np.ndarray, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Some of the lists that lie one after the other in `values`, joined again, with their new bounds."""
+    counts = np.diff(bounds)[lists]
+    ends = np.r_[0, np.cumsum(counts)]
+    return values[np.repeat(bounds[lists] - ends[:-1], counts) + np.arange(ends[-1])], ends
 
 
 class ChunkEncoder:
     """Encodes texts chunk by chunk; white space separates tokens, so each chunk has the same ids in every text."""
 
     def __init__(self, path: str) -> None:
-        self.cache: dict[str, bytes] = {}
-        self.merged_words: dict[str, bytes] = {}
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
@@ -60,64 +110,77 @@ class ChunkEncoder:
         self.bytes = {sign: b for b, sign in self.signs.items()}
         self.library = Tokenizer.from_file(path)
         self.normal, self.split = self.library.normalizer.normalize_str, self.library.pre_tokenizer.pre_tokenize_str
+        self.chunks: dict[str, list[str]] = {}
+        self.words = pa.array(self.special, pa.string())  # no other word looks like a special token
+        self.ids, self.bounds = np.array([*self.special.values()], "<u4"), np.arange(len(self.special) + 1)
 
-    def merge_words(self, words: list[bytes]) -> list[bytes]:
-        """The ids of each word, packed as little-endian unsigned 32-bit integers."""
+    def merge_words(self, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words one after the other, and the end of each word."""
         raise NotImplementedError
 
-    def _words(self, part: str) -> list[str]:
-        """The words of a part without ASCII white space; the library knows the letters and spaces beyond Latin-1."""
-        if part.isascii():
-            return WORDS.findall(part.lower())
-        if max(part) <= "ÿ":
-            return [w for p in SPACE.split(part.lower()) for w in WORDS.findall(p)]
-        words = (w for p in SPACE.split(part) if p for w, _ in self.split(self.normal(p)))
-        return [bytes(map(self.bytes.__getitem__, w)).decode() for w in words]
-
-    def learn(self, new: list[str]) -> dict[str, bytes]:
-        """The ids of new chunks. Each different word is merged once."""
-        marked = [c for c in new if self.cut and "<" in c]  # may hold special tokens
-        cut = {c: self.cut.split(c) for c in marked}
-        parts = {p for found in cut.values() for p in found if p not in self.special}
-        plans = {c: self._words(c) for c in (*parts, *(c for c in new if c not in cut))}
-        words = set(chain.from_iterable(plans.values()))
-        unknown = list(words.difference(self.merged_words))
-        ids = dict(zip(unknown, self.merge_words([w.encode() for w in unknown]), strict=True))
-        if len(self.merged_words) + len(ids) > CACHED_WORDS:  # words that recur stay
-            self.merged_words = {w: self.merged_words[w] for w in words if w in self.merged_words}
-        known = self.merged_words
-        known |= ids
-        found = {c: known[plan[0]] if len(plan) == 1 else b"".join([known[w] for w in plan]) for c, plan in plans.items()}
-        for chunk, pieces in cut.items():
-            cut[chunk] = b"".join([self.special[p].to_bytes(4, "little") if p in self.special else found[p] for p in pieces])
-        for word in ids:
-            if len(word) > LONGEST_CACHED:
-                del known[word]
-        return found | cut if cut else found
+    def _words(self, chunk: str) -> list[str]:
+        """The words and special tokens of any chunk; the library knows all letters and spaces."""
+        found = []
+        for part in self.cut.split(chunk) if self.cut else [chunk]:
+            if part in self.special:
+                found.append(part)
+            elif part:
+                words = (w for p in SPACE.split(part) if p for w, _ in self.split(self.normal(p)))
+                found += [bytes(map(self.bytes.__getitem__, w)).decode() for w in words]
+        return found
+
+    def _all_words(self, chunks: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
+        """The words of all chunks in order, and where each chunk begins, with the end of the last one."""
+        other = pc.match_substring_regex(chunks, "[^\\x{00}-\\x{FF}]")
+        for token in self.special:
+            other = pc.or_(other, pc.match_substring(chunks, token))
+        words, owners = latin_words(chunks.filter(pc.invert(other)))
+        other = other.to_numpy(zero_copy_only=False)
+        if other.any():
+            known, rare = self.chunks, chunks.filter(pa.array(other)).to_pylist()
+            plans = [known[c] if c in known else self._words(c) for c in rare]
+            if len(known) + len(rare) > CACHED_CHUNKS:  # chunks that recur stay
+                known = {c: known[c] for c in rare if c in known}
+            self.chunks = known | {c: p for c, p in zip(rare, plans, strict=True) if len(c) <= LONGEST_CACHED}
+            words = pa.concat_arrays([words, pa.array(chain.from_iterable(plans), pa.string())])
+            owners = np.r_[np.flatnonzero(~other)[owners], np.repeat(np.flatnonzero(other), [len(p) for p in plans])]
+            order = np.argsort(owners, kind="stable")
+            words, owners = words.take(pa.array(order)), owners[order]
+        return words, np.searchsorted(owners, np.arange(len(chunks) + 1))
+
+    def _learn(self, words: pa.StringArray) -> np.ndarray:
+        """The place of each of these different words among the known ones. New words are merged and added."""
+        places = pc.index_in(words, value_set=self.words)
+        new = words.filter(places.is_null())
+        places = pc.fill_null(places, -1).to_numpy().astype(np.int64)
+        if len(new):
+            places[places < 0] = len(self.words) + np.arange(len(new))
+            ids, ends = self.merge_words(new)
+            self.words = pa.concat_arrays([self.words, new])
+            self.ids, self.bounds = np.r_[self.ids, ids], np.r_[self.bounds, self.bounds[-1] + ends]
+        return places
+
+    def _forget(self, used: np.ndarray) -> None:
+        """Drop long words, and if there are too many words, all that are not at the places `used`."""
+        kept = pc.less_equal(pc.binary_length(self.words), LONGEST_CACHED).to_numpy(zero_copy_only=False).copy()
+        if len(self.words) > CACHED_WORDS:
+            kept &= np.bincount(used, minlength=len(kept)) > 0
+        kept[: len(self.special)] = True
+        if not kept.all():
+            self.words = self.words.filter(pa.array(kept))
+            self.ids, self.bounds = picked(self.ids, self.bounds, np.flatnonzero(kept))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after the other, and where each text begins, with the end of the last one."""
         found = split(texts, GAPS, lower=False)
-        coded = found.words.dictionary_encode()
-        chunks = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        gc.disable()  # many small objects without cycles
-        try:
-            new = self.learn([c for c in chunks if c not in self.cache])
-            if len(self.cache) + len(new) > CACHED_CHUNKS:  # chunks that recur stay
-                self.cache = {c: self.cache[c] for c in chunks if c in self.cache}
-            self.cache |= new
-            ids = [self.cache[c] for c in chunks]
-            for chunk in new:
-                if len(chunk) > LONGEST_CACHED:
-                    del self.cache[chunk]
-        finally:
-            gc.enable()
-        places = coded.indices.to_numpy()
-        sizes = np.array([len(x) // 4 for x in ids], np.int64)
-        starts, counts = np.cumsum(sizes) - sizes, sizes[places]
-        ends = np.r_[0, np.cumsum(counts)]
-        source = np.repeat(starts[places] - ends[:-1], counts) + np.arange(ends[-1])
-        return np.frombuffer(b"".join(ids), "<u4")[source], ends[np.searchsorted(found.text, np.arange(len(texts) + 1))]
+        chunks = found.words.dictionary_encode()
+        words, bounds = self._all_words(chunks.dictionary)
+        words = words.dictionary_encode()
+        places = self._learn(words.dictionary)
+        ids, ends = picked(self.ids, self.bounds, places[words.indices.to_numpy()])
+        ids, ends = picked(ids, ends[bounds], chunks.indices.to_numpy())
+        self._forget(places)
+        return ids, ends[np.searchsorted(found.text, np.arange(len(texts) + 1))]
 
     def packed(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text, packed as little-endian unsigned 32-bit integers."""
@@ -156,13 +219,9 @@ class PairIndexBpe(ChunkEncoder):
         at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
         return np.where((self.keys[at] == keys) & (left >= 0) & (right >= 0), self.by_key[at], -1)
 
-    def merge_words(self, words: list[bytes]) -> list[bytes]:
-        """The ids of each word, as little-endian unsigned 32-bit integers."""
-        if not words:
-            return []
-        lengths = np.array([len(w) for w in words])
-        raw = np.frombuffer(b"\0".join(words) + b"\0", np.uint8)  # one place between words separates them
-        ends = np.cumsum(lengths + 1) - 1
+    def merge_words(self, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words one after the other, and the end of each word."""
+        raw, ends = joined(words)  # one place between words separates them
         symbols = self.inside[raw].astype(np.int32)
         symbols[ends - 1] = self.last[raw[ends - 1]]
         symbols[ends] = -1
@@ -208,11 +267,8 @@ class PairIndexBpe(ChunkEncoder):
             before[after[places]] = places
             left = before[places]
             add(np.concatenate([left[left >= 0], places]))
-        kept = symbols != -2
-        ids = symbols[kept].astype("<u4").tobytes()
-        stops = (np.cumsum(kept)[ends] - 1) * 4
-        starts = np.r_[0, stops[:-1] + 4]
-        return [ids[i:j] for i, j in zip(starts.tolist(), stops.tolist(), strict=True)]
+        kept = symbols >= 0
+        return symbols[kept].astype("<u4"), np.cumsum(kept)[ends]
 
     def decode(self, ids: bytes) -> str:
         """The tokens of packed ids, separated by spaces, as a vocabulary without a decoder gives them."""

@@ -8,7 +8,6 @@ documents without reading their neighbours. A reader that selects `doc_id` and `
 from __future__ import annotations
 
 import zlib
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -16,11 +15,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import CharDelimiterSplit
 
-from touchline.llm.bpe import TEXTS_AT_ONCE, ChunkEncoder, vocabulary_path
+from touchline.llm.bpe import TEXTS_AT_ONCE, ChunkEncoder, joined, vocabulary_path
 from touchline.llm.tables import read_table, running_start, shared_folder
 
 END = 1  # id that ends a document
+WORDS_AT_ONCE = 20_000  # new words that the library gets in one call
 LAYOUT = {
     "parquet.writer.version": "PARQUET_2_0",  # delta encoding for integers without a dictionary
     "parquet.enable.dictionary": "false",
@@ -31,11 +33,28 @@ LAYOUT = {
 
 
 class LibraryEncoder(ChunkEncoder):
-    """Ids from the model of the tokenizers library, which merges each different new word once."""
-
-    def merge_words(self, words: list[bytes]) -> list[bytes]:
-        merged, signs = self.library.model.tokenize, self.signs
-        return [array("I", [t.id for t in merged(w.decode("latin-1").translate(signs))]).tobytes() for w in words]
+    """Ids from the model of the tokenizers library, which gets many new words in one call."""
+
+    def __init__(self, path: str) -> None:
+        super().__init__(path)
+        self.merger = Tokenizer(self.library.model)
+        self.merger.pre_tokenizer = CharDelimiterSplit("\n")
+        self.shown = {b: sign for b, sign in self.signs.items() if b != 10}
+        suffix, vocabulary = self.library.model.end_of_word_suffix, self.library.get_vocab(with_added_tokens=False)
+        self.last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.last[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+
+    def merge_words(self, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words one after the other, and the end of each word, whose last token has the suffix."""
+        found = []
+        for start in range(0, len(words), WORDS_AT_ONCE):
+            text = joined(words.slice(start, WORDS_AT_ONCE))[0].tobytes().decode("latin-1").translate(self.shown)
+            found += [np.array(x.ids, "<u4") for x in self.merger.encode_batch_fast([text], add_special_tokens=False)]
+        ids = np.concatenate(found)
+        ends = np.flatnonzero(self.last[ids]) + 1
+        if len(ends) != len(words):
+            raise ValueError("the vocabulary has no tokens for some bytes at the end of a word")
+        return ids, ends
 
 
 @lru_cache(maxsize=1)

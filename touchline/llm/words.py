@@ -23,6 +23,15 @@ def chunks(batch: pa.RecordBatch, column: int, size: int = BYTES_AT_ONCE) -> Ite
         start = stop
 
 
+def raw_bytes(strings: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of strings without nulls one after the other, and where each begins, with the end of the last one."""
+    _, offsets, data = strings.buffers()
+    if not len(strings) or not data:
+        return np.zeros(0, np.uint8), np.zeros(len(strings) + 1, np.int32)
+    offsets = np.frombuffer(offsets, np.int32)[strings.offset : strings.offset + len(strings) + 1]
+    return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
 @dataclass
 class Words:
     """All words of some texts in order, each with the number of its text and of its piece."""
@@ -39,10 +48,7 @@ def split(texts: pa.Array, gaps: bytes, ends: bytes = b"", lower: bool = True) -
     """
     texts = pc.fill_null(texts.cast(pa.string()), "")
     texts = pc.ascii_lower(texts) if lower else texts
-    _, offsets, data = texts.buffers()
-    offsets = np.frombuffer(offsets, np.int32)[texts.offset : texts.offset + len(texts) + 1]
-    raw = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]] if data else np.zeros(0, np.uint8)
-    offsets = offsets - offsets[0]
+    raw, offsets = raw_bytes(texts)
     kinds = np.zeros(256, np.uint8)
     kinds[list(gaps)], kinds[list(ends)] = 1, 2
     kinds = kinds[raw]
